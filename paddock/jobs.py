@@ -487,3 +487,208 @@ def drivers_in_id_ranges(
 ) -> DataFrame:
     """One day's driver changes for inclusive id ranges, names upper-cased."""
     return driver_master.merge_source(_t(spark, root, "driver_updates"), day, list(ranges))
+
+
+# --- reference SQL -----------------------------------------------------------------
+# DuckDB statements over the raw tables that state what the jobs above return with
+# their default parameters (latest delivery, LOAD_TIME, DATA_SOURCE).
+
+_T = "TIMESTAMP '2024-05-01 00:00:00'"
+_S = "'Ergast API'"
+_START = analytics.RACE_START_SQL
+
+_CURRENT_ALL = """
+cur AS (
+    SELECT r.* FROM results r
+    JOIN (SELECT raceId, max(file_date) AS fd FROM results GROUP BY raceId) m
+      ON r.raceId IS NOT DISTINCT FROM m.raceId AND r.file_date = m.fd
+)
+"""
+
+_PROCESSED_RESULTS = f"""
+processed AS (
+    SELECT resultId AS result_id, driverId AS driver_id, constructorId AS constructor_id,
+           number, grid, position, positionText AS position_text, positionOrder AS position_order,
+           points, laps, time, milliseconds, fastestLap AS fastest_lap, rank,
+           fastestLapTime AS fastest_lap_time, fastestLapSpeed AS fastest_lap_speed,
+           {_T} AS ingestion_date, {_S} AS data_source, file_date, raceId AS race_id
+    FROM cur
+)
+"""
+
+INGEST_RESULTS_SQL = f"WITH {_CURRENT_ALL}, {_PROCESSED_RESULTS} SELECT * FROM processed"
+
+RESCORE_TOP_TEN_21_SQL = f"""
+WITH {_CURRENT_ALL}, {_PROCESSED_RESULTS}
+SELECT * REPLACE (CASE WHEN position <= 10 THEN (21 - position)::FLOAT ELSE points END AS points) FROM processed
+"""
+
+RESCORE_TOP_TEN_30_SQL = f"""
+WITH {_CURRENT_ALL}, {_PROCESSED_RESULTS}
+SELECT * REPLACE (CASE WHEN position <= 10 THEN (30 - position)::FLOAT ELSE points END AS points) FROM processed
+"""
+
+DELETE_RESULTS_BEYOND_TENTH_SQL = f"""
+WITH {_CURRENT_ALL}, {_PROCESSED_RESULTS}
+SELECT * FROM processed WHERE NOT coalesce(position > 10, false)
+"""
+
+DELETE_POINTLESS_RESULTS_SQL = f"""
+WITH {_CURRENT_ALL}, {_PROCESSED_RESULTS}
+SELECT * FROM processed WHERE NOT coalesce(points = 0, false)
+"""
+
+RESULTS_POSITION_AT_MOST_10_SQL = f"""
+WITH {_CURRENT_ALL}, {_PROCESSED_RESULTS}
+SELECT * FROM processed WHERE position <= 10
+"""
+
+RESULTS_PARTITION_PROFILE_SQL = f"""
+WITH {_CURRENT_ALL}
+SELECT raceId AS race_id, count(*) AS row_count FROM cur GROUP BY raceId
+"""
+
+RESULTS_ROWS_PER_RACE_SQL = """
+SELECT raceId AS race_id, count(*) AS row_count FROM results
+WHERE file_date = (SELECT max(file_date) FROM results)
+GROUP BY raceId
+"""
+
+_LATEST = "file_date = (SELECT max(file_date) FROM {t})"
+
+INGEST_CIRCUITS_SQL = f"""
+SELECT circuitId AS circuit_id, circuitRef AS circuit_ref, name, location, country AS race_country,
+       lat AS latitude, lng AS longitude, alt AS altitude, {_S} AS data_source, file_date,
+       {_T} AS ingestion_date
+FROM circuits WHERE {_LATEST.format(t="circuits")}
+"""
+
+INGEST_RACES_SQL = f"""
+SELECT raceId AS race_id, round, circuitId AS circuit_id, name, {_T} AS ingestion_date,
+       {_START.format(d="date", t="time")} AS race_timestamp, {_S} AS data_source, file_date,
+       year AS race_year
+FROM races WHERE {_LATEST.format(t="races")}
+"""
+
+INGEST_CONSTRUCTORS_SQL = f"""
+SELECT constructorId AS constructor_id, constructorRef AS constructor_ref, name, nationality,
+       {_T} AS ingestion_date, {_S} AS data_source, file_date
+FROM constructors WHERE {_LATEST.format(t="constructors")}
+"""
+
+INGEST_DRIVERS_SQL = f"""
+SELECT driverId AS driver_id, driverRef AS driver_ref, number, code,
+       name.forename || ' ' || name.surname AS name, dob, nationality,
+       {_T} AS ingestion_date, {_S} AS data_source, file_date
+FROM drivers WHERE {_LATEST.format(t="drivers")}
+"""
+
+INGEST_PIT_STOPS_SQL = f"""
+SELECT raceId AS race_id, driverId AS driver_id, stop, lap, time, duration, milliseconds,
+       {_T} AS ingestion_date, {_S} AS data_source
+FROM pit_stops
+"""
+
+INGEST_LAP_TIMES_SQL = f"""
+SELECT raceId AS race_id, driverId AS driver_id, lap, position, time, milliseconds,
+       {_T} AS ingestion_date, {_S} AS data_source
+FROM lap_times
+"""
+
+INGEST_QUALIFYING_SQL = f"""
+SELECT qualifyId AS qualify_id, raceId AS race_id, driverId AS driver_id, constructorId AS constructor_id,
+       number, position, q1, q2, q3, {_T} AS ingestion_date, {_S} AS data_source
+FROM qualifying
+"""
+
+INGEST_DELIVERY_SQL = """
+WITH d AS (SELECT max(file_date) AS fd FROM results)
+SELECT 'circuits' AS table_name, count(*) AS rows_loaded FROM circuits WHERE file_date = (SELECT fd FROM d)
+UNION ALL SELECT 'races', count(*) FROM races WHERE file_date = (SELECT fd FROM d)
+UNION ALL SELECT 'constructors', count(*) FROM constructors WHERE file_date = (SELECT fd FROM d)
+UNION ALL SELECT 'drivers', count(*) FROM drivers WHERE file_date = (SELECT fd FROM d)
+UNION ALL SELECT 'results', count(*) FROM results WHERE file_date = (SELECT fd FROM d)
+UNION ALL SELECT 'pit_stops', count(*) FROM pit_stops
+UNION ALL SELECT 'lap_times', count(*) FROM lap_times
+UNION ALL SELECT 'qualifying', count(*) FROM qualifying
+"""
+
+_RACE_RESULTS_COLUMNS = f"""
+    r.year AS race_year, r.name AS race_name, {_START.format(d="r.date", t="r.time")} AS race_date,
+    c.location AS circuit_location, d.name.forename || ' ' || d.name.surname AS driver_name,
+    d.number AS driver_number, d.nationality AS driver_nationality, t.name AS team,
+    res.grid, res.fastestLap AS fastest_lap, res.time AS race_time, res.points, res.position,
+    res.file_date, {_T} AS created_date, res.raceId AS race_id
+"""
+
+RACE_RESULTS_REBUILT_SQL = f"""
+WITH per_delivery AS (
+    SELECT {_RACE_RESULTS_COLUMNS}
+    FROM results res
+    JOIN races r ON res.raceId = r.raceId AND r.file_date = res.file_date
+    JOIN circuits c ON r.circuitId = c.circuitId AND c.file_date = res.file_date
+    JOIN drivers d ON res.driverId = d.driverId AND d.file_date = res.file_date
+    JOIN constructors t ON res.constructorId = t.constructorId AND t.file_date = res.file_date
+),
+last AS (SELECT race_id, max(file_date) AS fd FROM per_delivery GROUP BY race_id)
+SELECT p.* FROM per_delivery p JOIN last ON p.race_id = last.race_id AND p.file_date = last.fd
+"""
+
+RACE_RESULTS_ALL_SQL = f"""
+WITH {_CURRENT_ALL}
+SELECT {_RACE_RESULTS_COLUMNS}
+FROM cur res
+JOIN (SELECT * FROM races WHERE {_LATEST.format(t="races")}) r ON res.raceId = r.raceId
+JOIN (SELECT * FROM circuits WHERE {_LATEST.format(t="circuits")}) c ON r.circuitId = c.circuitId
+JOIN (SELECT * FROM drivers WHERE {_LATEST.format(t="drivers")}) d ON res.driverId = d.driverId
+JOIN (SELECT * FROM constructors WHERE {_LATEST.format(t="constructors")}) t ON res.constructorId = t.constructorId
+"""
+
+RACE_RESULTS_FOR_LATEST_DELIVERY_SQL = f"""
+WITH dd AS (SELECT max(file_date) AS fd FROM results)
+SELECT {_RACE_RESULTS_COLUMNS}
+FROM results res
+JOIN races r ON res.raceId = r.raceId AND r.file_date = res.file_date
+JOIN circuits c ON r.circuitId = c.circuitId AND c.file_date = res.file_date
+JOIN drivers d ON res.driverId = d.driverId AND d.file_date = res.file_date
+JOIN constructors t ON res.constructorId = t.constructorId AND t.file_date = res.file_date
+WHERE res.file_date = (SELECT fd FROM dd)
+"""
+
+DRIVER_STANDINGS_SQL = f"""
+WITH rr AS ({RACE_RESULTS_REBUILT_SQL}),
+t AS (
+    SELECT race_year, driver_name, driver_nationality, team, sum(points::DOUBLE) AS total_points,
+           count(*) FILTER (WHERE position = 1) AS wins
+    FROM rr GROUP BY race_year, driver_name, driver_nationality, team
+)
+SELECT *, (rank() OVER (PARTITION BY race_year ORDER BY total_points DESC NULLS LAST, wins DESC))::INTEGER AS rank
+FROM t
+"""
+
+CONSTRUCTOR_STANDINGS_SQL = f"""
+WITH rr AS ({RACE_RESULTS_REBUILT_SQL}),
+t AS (
+    SELECT race_year, team, sum(points::DOUBLE) AS total_points,
+           count(*) FILTER (WHERE position = 1) AS wins
+    FROM rr GROUP BY race_year, team
+)
+SELECT *, (rank() OVER (PARTITION BY race_year ORDER BY total_points DESC NULLS LAST, wins DESC))::INTEGER AS rank
+FROM t
+"""
+
+SEASON_2020_STANDINGS_BY_WINS_SQL = f"""
+SELECT * FROM ({DRIVER_STANDINGS_SQL}) WHERE race_year = 2020 ORDER BY wins DESC
+"""
+
+RACE_RESULTS_ROW_COUNT_SQL = f"SELECT count(*) AS row_count FROM ({RACE_RESULTS_REBUILT_SQL})"
+
+RACE_RESULTS_2020_SQL = f"SELECT * FROM ({RACE_RESULTS_REBUILT_SQL}) WHERE race_year = 2020"
+RACE_RESULTS_2019_SQL = f"SELECT * FROM ({RACE_RESULTS_REBUILT_SQL}) WHERE race_year = 2019"
+RACE_RESULTS_2000_SQL = f"SELECT * FROM ({RACE_RESULTS_REBUILT_SQL}) WHERE race_year = 2000"
+
+RACE_RESULTS_ARCHIVE_SQL = f"""
+SELECT race_year, race_name, race_date, circuit_location, driver_name, driver_number,
+       driver_nationality, team, grid, fastest_lap, race_time, points, position, created_date
+FROM ({RACE_RESULTS_REBUILT_SQL})
+"""

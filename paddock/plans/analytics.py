@@ -373,3 +373,211 @@ def delivery_race_ids(results: DataFrame, file_date: str) -> DataFrame:
         .select(F.col("raceId").alias("race_id"))
         .distinct()
     )
+
+
+# --- reference SQL -----------------------------------------------------------------
+# DuckDB statements over the raw tables (registered as views under their dataset
+# names) that state what each job above returns; the tests compare the two.
+
+CURRENT_RESULTS_CTE = """
+cur_all AS (
+    SELECT r.* FROM results r
+    JOIN (SELECT raceId, max(file_date) AS fd FROM results GROUP BY raceId) m
+      ON r.raceId IS NOT DISTINCT FROM m.raceId AND r.file_date = m.fd
+),
+cur AS (SELECT DISTINCT * FROM cur_all),
+rl AS (SELECT * FROM races WHERE file_date = (SELECT max(file_date) FROM races))
+"""
+
+LAP_TIME_SUMMARY_SQL = """
+SELECT raceId AS race_id, driverId AS driver_id, count(*) AS laps,
+       min(milliseconds) AS best_ms, avg(milliseconds::DOUBLE) AS mean_ms,
+       sum(milliseconds)::BIGINT AS total_ms
+FROM (SELECT DISTINCT * FROM lap_times)
+GROUP BY raceId, driverId
+"""
+
+FASTEST_LAPS_PER_RACE_SQL = """
+WITH l AS (SELECT DISTINCT * FROM lap_times)
+SELECT l.raceId AS race_id, l.driverId AS driver_id, l.lap, l.milliseconds, l.time AS lap_time
+FROM l JOIN (SELECT raceId, min(milliseconds) AS m FROM l GROUP BY raceId) b
+  ON l.raceId = b.raceId AND l.milliseconds = b.m
+"""
+
+RACE_LAP_LEADERS_SQL = """
+SELECT raceId AS race_id, driverId AS driver_id, count(*) AS laps_led
+FROM (SELECT DISTINCT * FROM lap_times) WHERE position = 1
+GROUP BY raceId, driverId
+"""
+
+LAP_POSITION_CHANGES_SQL = """
+WITH l AS (SELECT DISTINCT * FROM lap_times),
+d AS (
+    SELECT a.raceId, a.driverId, a.position - b.position AS delta
+    FROM l a JOIN l b ON a.raceId = b.raceId AND a.driverId = b.driverId AND b.lap = a.lap + 1
+    WHERE a.position IS NOT NULL AND b.position IS NOT NULL
+),
+k AS (SELECT DISTINCT raceId, driverId FROM l)
+SELECT k.raceId AS race_id, k.driverId AS driver_id,
+       coalesce(sum(CASE WHEN d.delta > 0 THEN d.delta END), 0)::BIGINT AS places_gained,
+       coalesce(sum(CASE WHEN d.delta < 0 THEN -d.delta END), 0)::BIGINT AS places_lost
+FROM k LEFT JOIN d ON k.raceId = d.raceId AND k.driverId = d.driverId
+GROUP BY k.raceId, k.driverId
+"""
+
+PIT_STOP_SUMMARY_SQL = """
+SELECT raceId AS race_id, driverId AS driver_id, count(DISTINCT stop) AS stops,
+       sum(milliseconds)::BIGINT AS total_ms, max(milliseconds) AS longest_ms,
+       arg_max(duration, milliseconds) AS longest_duration
+FROM (SELECT DISTINCT * FROM pit_stops)
+GROUP BY raceId, driverId
+"""
+
+_LAP_MS = (
+    "CASE WHEN regexp_matches({c}, '^[0-9]+:[0-9]{{2}}[.][0-9]{{3}}$') THEN TRY_CAST("
+    "TRY_CAST(regexp_extract({c}, '^([0-9]+):', 1) AS BIGINT) * 60000"
+    " + TRY_CAST(regexp_extract({c}, ':([0-9]{{2}})[.]', 1) AS BIGINT) * 1000"
+    " + TRY_CAST(regexp_extract({c}, '[.]([0-9]{{3}})$', 1) AS BIGINT) AS INTEGER) END"
+)
+
+QUALIFYING_BEST_TIMES_SQL = f"""
+WITH q AS (
+    SELECT qualifyId AS qualify_id, raceId AS race_id, driverId AS driver_id,
+           {_LAP_MS.format(c="q1")} AS q1_ms,
+           {_LAP_MS.format(c="q2")} AS q2_ms,
+           {_LAP_MS.format(c="q3")} AS q3_ms
+    FROM qualifying
+)
+SELECT *, least(q1_ms, q2_ms, q3_ms) AS best_ms FROM q
+"""
+
+QUALIFYING_VS_RACE_SQL = f"""
+WITH {CURRENT_RESULTS_CTE}
+SELECT c.resultId AS result_id, c.raceId AS race_id, c.driverId AS driver_id,
+       q.position AS quali_position, c.grid, c.positionOrder AS position_order,
+       CASE WHEN c.grid > 0 THEN c.grid - c.positionOrder END AS places_gained
+FROM cur c LEFT JOIN qualifying q ON c.raceId = q.raceId AND c.driverId = q.driverId
+WHERE c.raceId IS NOT NULL
+"""
+
+DRIVER_CAREER_SUMMARY_SQL = f"""
+WITH {CURRENT_RESULTS_CTE}
+SELECT c.driverId AS driver_id, count(*) AS starts,
+       count(*) FILTER (WHERE c.position = 1) AS wins,
+       count(*) FILTER (WHERE c.position <= 3) AS podiums,
+       sum(c.points::DOUBLE) AS total_points,
+       min(rl.year) AS first_season, max(rl.year) AS last_season
+FROM cur c JOIN rl ON c.raceId = rl.raceId
+GROUP BY c.driverId
+"""
+
+CUMULATIVE_POINTS_PROGRESSION_SQL = f"""
+WITH {CURRENT_RESULTS_CTE},
+pr AS (
+    SELECT c.raceId, c.driverId, rl.year AS race_year, rl.round, rl.date,
+           sum(coalesce(c.points::DOUBLE, 0)) AS points
+    FROM cur c JOIN rl ON c.raceId = rl.raceId
+    GROUP BY c.raceId, c.driverId, rl.year, rl.round, rl.date
+)
+SELECT raceId AS race_id, driverId AS driver_id, race_year, round, points,
+       sum(points) OVER (PARTITION BY driverId, race_year ORDER BY date ASC NULLS LAST, raceId
+                         ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS cumulative_points
+FROM pr
+"""
+
+CONSTRUCTOR_POINTS_SHARE_SQL = f"""
+WITH {CURRENT_RESULTS_CTE},
+t AS (
+    SELECT rl.year AS race_year, c.constructorId AS constructor_id,
+           sum(coalesce(c.points::DOUBLE, 0)) AS team_points
+    FROM cur c JOIN rl ON c.raceId = rl.raceId
+    GROUP BY rl.year, c.constructorId
+)
+SELECT race_year, constructor_id, team_points,
+       CASE WHEN sum(team_points) OVER (PARTITION BY race_year) <> 0
+            THEN team_points / sum(team_points) OVER (PARTITION BY race_year) END AS share
+FROM t
+"""
+
+DRIVER_STANDINGS_BY_ID_SQL = f"""
+WITH {CURRENT_RESULTS_CTE},
+t AS (
+    SELECT rl.year AS race_year, c.driverId AS driver_id,
+           sum(c.points::DOUBLE) AS total_points,
+           count(*) FILTER (WHERE c.position = 1) AS wins
+    FROM cur_all c JOIN rl ON c.raceId = rl.raceId
+    GROUP BY rl.year, c.driverId
+)
+SELECT race_year, driver_id, total_points, wins,
+       (rank() OVER (PARTITION BY race_year ORDER BY total_points DESC NULLS LAST, wins DESC))::INTEGER AS rank
+FROM t
+"""
+
+TEAMMATE_HEAD_TO_HEAD_SQL = f"""
+WITH {CURRENT_RESULTS_CTE},
+c2 AS (
+    SELECT c.*, rl.year FROM cur c JOIN rl ON c.raceId = rl.raceId
+    WHERE c.constructorId IS NOT NULL
+),
+place AS (SELECT raceId, driverId, min(positionOrder) AS p FROM c2 GROUP BY raceId, driverId),
+mem AS (SELECT DISTINCT year, raceId, constructorId, driverId FROM c2)
+SELECT a.year AS race_year, a.constructorId AS constructor_id, a.driverId AS driver_a, b.driverId AS driver_b,
+       count(*) AS races_together,
+       count(*) FILTER (WHERE pa.p < pb.p) AS a_ahead,
+       count(*) FILTER (WHERE pb.p < pa.p) AS b_ahead
+FROM mem a
+JOIN mem b ON a.raceId = b.raceId AND a.constructorId = b.constructorId AND a.driverId < b.driverId
+JOIN place pa ON pa.raceId = a.raceId AND pa.driverId = a.driverId
+JOIN place pb ON pb.raceId = b.raceId AND pb.driverId = b.driverId
+GROUP BY a.year, a.constructorId, a.driverId, b.driverId
+"""
+
+CIRCUIT_RACE_COUNTS_SQL = """
+WITH rl AS (SELECT * FROM races WHERE file_date = (SELECT max(file_date) FROM races)),
+cl AS (SELECT * FROM circuits WHERE file_date = (SELECT max(file_date) FROM circuits))
+SELECT r.circuitId AS circuit_id, r.year AS race_year, cl.name AS circuit_name, count(*) AS races
+FROM rl r LEFT JOIN cl ON r.circuitId = cl.circuitId
+GROUP BY r.circuitId, r.year, cl.name
+"""
+
+RACES_AWAITING_RESULTS_SQL = """
+WITH rl AS (SELECT * FROM races WHERE file_date = (SELECT max(file_date) FROM races))
+SELECT raceId AS race_id, year AS race_year, date AS race_date, name AS race_name
+FROM rl
+WHERE date IS NOT NULL AND date < CAST(file_date AS DATE)
+  AND NOT EXISTS (SELECT 1 FROM results r WHERE r.raceId = rl.raceId)
+"""
+
+DRIVER_FULL_NAMES_SQL = """
+SELECT driverId AS driver_id, name.forename AS forename, name.surname AS surname,
+       name.forename || ' ' || name.surname AS driver_name
+FROM drivers WHERE file_date = (SELECT max(file_date) FROM drivers)
+"""
+
+RACE_START_SQL = (
+    "CASE WHEN {d} IS NOT NULL AND regexp_matches({t}, '^[0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}$')"
+    " AND TRY_CAST(substr({t}, 1, 2) AS INTEGER) < 24"
+    " AND TRY_CAST(substr({t}, 4, 2) AS INTEGER) < 60"
+    " AND TRY_CAST(substr({t}, 7, 2) AS INTEGER) < 60"
+    " THEN {d} + TRY_CAST({t} AS TIME) END"
+)
+
+RACE_START_TIMESTAMPS_SQL = f"""
+SELECT raceId AS race_id, date AS race_date, time AS race_time,
+       {RACE_START_SQL.format(d="date", t="time")} AS race_timestamp
+FROM races WHERE file_date = (SELECT max(file_date) FROM races)
+"""
+
+JOIN_RACE_CIRCUITS_SQL = f"""
+WITH d AS (SELECT max(file_date) AS fd FROM races)
+SELECT r.raceId AS race_id, r.year AS race_year, r.name AS race_name,
+       {RACE_START_SQL.format(d="r.date", t="r.time")} AS race_date,
+       c.location AS circuit_location
+FROM races r JOIN circuits c ON r.circuitId = c.circuitId AND c.file_date = r.file_date
+WHERE r.file_date = (SELECT fd FROM d)
+"""
+
+DELIVERY_RACE_IDS_SQL = """
+SELECT DISTINCT raceId AS race_id FROM results
+WHERE file_date = (SELECT max(file_date) FROM results)
+"""

@@ -170,3 +170,68 @@ def as_of_time(spark: SparkSession, master: DriverMaster, ts: datetime) -> DataF
 
 def change_history(spark: SparkSession, master: DriverMaster) -> DataFrame:
     return hist.change_history(master.history(spark), master.batches(spark))
+
+
+# --- reference SQL -----------------------------------------------------------------
+# DuckDB statements over the raw change feed that state the replayed table and its
+# history in closed form: each day a driver appears opens a new row state (every
+# match sets updatedDate), valid until the driver's next day in the feed.
+
+_FEED_HISTORY_CTE = """
+f AS (SELECT DISTINCT update_date, driverId, dob, name.forename AS forename, name.surname AS surname FROM driver_updates),
+days AS (SELECT update_date, row_number() OVER (ORDER BY update_date) AS v FROM (SELECT DISTINCT update_date FROM f)),
+fv AS (SELECT f.*, days.v FROM f JOIN days ON f.update_date = days.update_date),
+h AS (
+    SELECT driverId, dob, forename, surname,
+           min(update_date) OVER (PARTITION BY driverId) AS createdDate,
+           CASE WHEN row_number() OVER (PARTITION BY driverId ORDER BY v) > 1 THEN update_date END AS updatedDate,
+           v::INTEGER AS valid_from_version,
+           (lead(v) OVER (PARTITION BY driverId ORDER BY v))::INTEGER AS valid_to_version
+    FROM fv
+)
+"""
+
+UPSERT_DRIVER_UPDATES_SQL = f"""
+WITH {_FEED_HISTORY_CTE}
+SELECT driverId, dob, forename, surname, createdDate, updatedDate FROM h WHERE valid_to_version IS NULL
+"""
+
+DRIVER_MERGE_HISTORY_SQL = f"""
+WITH {_FEED_HISTORY_CTE}
+SELECT * FROM h
+"""
+
+DRIVERS_AS_OF_VERSION_1_SQL = f"""
+WITH {_FEED_HISTORY_CTE}
+SELECT driverId, dob, forename, surname, createdDate, updatedDate FROM h
+WHERE valid_from_version <= 1 AND (valid_to_version IS NULL OR valid_to_version > 1)
+"""
+
+DRIVERS_AS_OF_MIDDAY_2024_05_03_SQL = f"""
+WITH {_FEED_HISTORY_CTE},
+t AS (SELECT max(v) AS v FROM days WHERE update_date <= DATE '2024-05-03')
+SELECT driverId, dob, forename, surname, createdDate, updatedDate FROM h, t
+WHERE valid_from_version <= t.v AND (valid_to_version IS NULL OR valid_to_version > t.v)
+"""
+
+DRIVER_CHANGE_HISTORY_SQL = f"""
+WITH {_FEED_HISTORY_CTE},
+o AS (SELECT valid_from_version AS v, count(*) AS n FROM h GROUP BY 1),
+c AS (SELECT valid_to_version AS v, count(*) AS n FROM h WHERE valid_to_version IS NOT NULL GROUP BY 1)
+SELECT 0 AS version, NULL::TIMESTAMP AS applied_at, 'CREATE TABLE' AS operation, 0::BIGINT AS rows_opened, 0::BIGINT AS rows_closed
+UNION ALL
+SELECT days.v::INTEGER, days.update_date::TIMESTAMP, 'MERGE', coalesce(o.n, 0)::BIGINT, coalesce(c.n, 0)::BIGINT
+FROM days LEFT JOIN o ON o.v = days.v LEFT JOIN c ON c.v = days.v
+"""
+
+EXPIRE_DRIVER_HISTORY_SQL = f"""
+WITH {_FEED_HISTORY_CTE}
+SELECT h.* FROM h LEFT JOIN days d ON d.v = h.valid_to_version
+WHERE h.valid_to_version IS NULL OR d.update_date::TIMESTAMP >= now()::TIMESTAMP - INTERVAL 168 HOUR
+"""
+
+DRIVERS_IN_ID_RANGES_SQL = """
+SELECT DISTINCT driverId, dob, upper(name.forename) AS forename, upper(name.surname) AS surname
+FROM driver_updates
+WHERE update_date = DATE '2024-05-03' AND (driverId BETWEEN 1 AND 5 OR driverId BETWEEN 16 AND 20)
+"""

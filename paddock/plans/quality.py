@@ -225,3 +225,132 @@ def driver_dimension_history(drivers: DataFrame) -> DataFrame:
         "valid_from",
         "valid_to",
     )
+
+
+# --- reference SQL -----------------------------------------------------------------
+# DuckDB statements over the raw tables that state what each report returns.
+
+DELIVERY_QUALITY_REPORT_SQL = """
+WITH base AS (
+    SELECT file_date, count(*) AS n, count(*) FILTER (WHERE raceId IS NULL) AS null_race_rows
+    FROM results GROUP BY file_date
+),
+dr AS (SELECT file_date, count(*) AS dn FROM (SELECT DISTINCT * FROM results) GROUP BY file_date),
+u AS (
+    SELECT r.file_date, count(*) AS unknown_rows FROM results r
+    WHERE NOT EXISTS (SELECT 1 FROM drivers d WHERE d.driverId = r.driverId AND d.file_date = r.file_date)
+    GROUP BY r.file_date
+),
+rd AS (SELECT DISTINCT raceId, file_date FROM results WHERE raceId IS NOT NULL),
+f AS (SELECT raceId, min(file_date) AS first_date FROM rd GROUP BY raceId),
+re AS (
+    SELECT rd.file_date, count(*) AS n FROM rd JOIN f ON rd.raceId = f.raceId
+    WHERE rd.file_date > f.first_date GROUP BY rd.file_date
+)
+SELECT b.file_date, b.n AS rows, b.n - dr.dn AS repeated_rows, b.null_race_rows,
+       coalesce(u.unknown_rows, 0)::BIGINT AS unknown_driver_rows,
+       coalesce(re.n, 0)::BIGINT AS redelivered_races
+FROM base b JOIN dr ON b.file_date = dr.file_date
+LEFT JOIN u ON b.file_date = u.file_date
+LEFT JOIN re ON b.file_date = re.file_date
+"""
+
+_CURRENT_ALL_CTE = """
+cur AS (
+    SELECT r.* FROM results r
+    JOIN (SELECT raceId, max(file_date) AS fd FROM results GROUP BY raceId) m
+      ON r.raceId IS NOT DISTINCT FROM m.raceId AND r.file_date = m.fd
+)
+"""
+
+ORPHAN_RESULTS_SQL = f"""
+WITH {_CURRENT_ALL_CTE},
+rl AS (SELECT * FROM races WHERE file_date = (SELECT max(file_date) FROM races)),
+cl AS (SELECT * FROM circuits WHERE file_date = (SELECT max(file_date) FROM circuits)),
+dl AS (SELECT * FROM drivers WHERE file_date = (SELECT max(file_date) FROM drivers)),
+tl AS (SELECT * FROM constructors WHERE file_date = (SELECT max(file_date) FROM constructors)),
+x AS (
+    SELECT c.resultId AS result_id, c.raceId AS race_id, c.driverId AS driver_id,
+           c.constructorId AS constructor_id, c.file_date,
+           CASE WHEN r.raceId IS NULL THEN 'race'
+                WHEN ci.circuitId IS NULL THEN 'circuit'
+                WHEN d.driverId IS NULL THEN 'driver'
+                WHEN t.constructorId IS NULL THEN 'constructor' END AS reason
+    FROM cur c
+    LEFT JOIN rl r ON c.raceId = r.raceId
+    LEFT JOIN cl ci ON r.circuitId = ci.circuitId
+    LEFT JOIN dl d ON c.driverId = d.driverId
+    LEFT JOIN tl t ON c.constructorId = t.constructorId
+)
+SELECT * FROM x WHERE reason IS NOT NULL
+"""
+
+RESULTS_LAP_RECONCILIATION_SQL = f"""
+WITH {_CURRENT_ALL_CTE},
+res AS (SELECT raceId, driverId, max(laps) AS result_laps FROM cur WHERE raceId IS NOT NULL GROUP BY raceId, driverId),
+lt AS (SELECT raceId, driverId, count(DISTINCT lap) AS lap_rows FROM lap_times WHERE raceId IS NOT NULL GROUP BY raceId, driverId),
+j AS (
+    SELECT coalesce(res.raceId, lt.raceId) AS race_id, coalesce(res.driverId, lt.driverId) AS driver_id,
+           res.result_laps, coalesce(lt.lap_rows, 0)::BIGINT AS lap_rows
+    FROM res FULL OUTER JOIN lt ON res.raceId = lt.raceId AND res.driverId = lt.driverId
+)
+SELECT * FROM j WHERE result_laps IS DISTINCT FROM lap_rows
+"""
+
+REDELIVERY_CHANGES_SQL = """
+WITH rws AS (
+    SELECT raceId, file_date, resultId, any_value(points) AS points
+    FROM (SELECT DISTINCT * FROM results WHERE raceId IS NOT NULL)
+    GROUP BY raceId, file_date, resultId
+),
+pairs AS (SELECT DISTINCT raceId, file_date FROM rws),
+steps AS (
+    SELECT raceId, file_date AS earlier,
+           lead(file_date) OVER (PARTITION BY raceId ORDER BY file_date) AS later
+    FROM pairs
+),
+s AS (SELECT * FROM steps WHERE later IS NOT NULL),
+e AS (SELECT s.raceId, s.earlier, s.later, r.resultId, r.points FROM s JOIN rws r ON r.raceId = s.raceId AND r.file_date = s.earlier),
+l AS (SELECT s.raceId, s.earlier, s.later, r.resultId, r.points FROM s JOIN rws r ON r.raceId = s.raceId AND r.file_date = s.later),
+x AS (
+    SELECT coalesce(e.raceId, l.raceId) AS race_id, coalesce(e.resultId, l.resultId) AS result_id,
+           coalesce(e.earlier, l.earlier) AS earlier_file_date, coalesce(e.later, l.later) AS later_file_date,
+           CASE WHEN l.resultId IS NULL THEN 'withdrawn'
+                WHEN e.resultId IS NULL THEN 'added'
+                WHEN e.points IS DISTINCT FROM l.points THEN 'points' END AS change,
+           e.points AS old_points, l.points AS new_points
+    FROM e FULL OUTER JOIN l
+      ON e.raceId = l.raceId AND e.earlier = l.earlier AND e.later = l.later AND e.resultId = l.resultId
+)
+SELECT * FROM x WHERE change IS NOT NULL
+"""
+
+DRIVER_DIMENSION_HISTORY_SQL = """
+WITH dates AS (
+    SELECT file_date, row_number() OVER (ORDER BY file_date) AS idx
+    FROM (SELECT DISTINCT file_date FROM drivers)
+),
+s AS (SELECT d.*, dt.idx FROM drivers d JOIN dates dt ON d.file_date = dt.file_date),
+m AS (
+    SELECT *,
+           CASE WHEN lag(idx) OVER w = idx - 1
+                 AND driverRef IS NOT DISTINCT FROM lag(driverRef) OVER w
+                 AND number IS NOT DISTINCT FROM lag(number) OVER w
+                 AND code IS NOT DISTINCT FROM lag(code) OVER w
+                 AND (name IS NULL) = (lag(name) OVER w IS NULL)
+                 AND name.forename IS NOT DISTINCT FROM lag(name.forename) OVER w
+                 AND name.surname IS NOT DISTINCT FROM lag(name.surname) OVER w
+                 AND dob IS NOT DISTINCT FROM lag(dob) OVER w
+                 AND nationality IS NOT DISTINCT FROM lag(nationality) OVER w
+                 AND url IS NOT DISTINCT FROM lag(url) OVER w
+                THEN 0 ELSE 1 END AS st
+    FROM s WINDOW w AS (PARTITION BY driverId ORDER BY idx)
+),
+g AS (SELECT *, sum(st) OVER (PARTITION BY driverId ORDER BY idx ROWS UNBOUNDED PRECEDING) AS run FROM m),
+agg AS (SELECT driverId, run, min(idx) AS first_idx, max(idx) AS last_idx FROM g GROUP BY driverId, run)
+SELECT g.driverId AS driver_id, g.driverRef AS driver_ref, g.number, g.code,
+       g.name.forename AS forename, g.name.surname AS surname, g.dob, g.nationality, g.url,
+       g.file_date AS valid_from, nx.file_date AS valid_to
+FROM agg JOIN g ON g.driverId = agg.driverId AND g.idx = agg.first_idx
+LEFT JOIN dates nx ON nx.idx = agg.last_idx + 1
+"""

@@ -143,9 +143,9 @@ def replace_partitions(
             aligned.write.insertInto(name, overwrite=True)
         spark.catalog.refreshTable(name)
         return
+    # A first load creates a managed table: the layer database's location decides
+    # where its files go, and dropping a partition or the table deletes them.
     w = _balanced(align_columns(df, keys), keys).write.mode("overwrite").format("parquet")
-    if path is not None:
-        w = w.option("path", path)
     w.partitionBy(*keys).saveAsTable(name)
 
 
