@@ -692,3 +692,28 @@ SELECT race_year, race_name, race_date, circuit_location, driver_name, driver_nu
        driver_nationality, team, grid, fastest_lap, race_time, points, position, created_date
 FROM ({RACE_RESULTS_REBUILT_SQL})
 """
+
+
+# --- ratings and the finishing-order model ------------------------------------------
+
+
+def driver_elo_ratings(spark: SparkSession, root: str) -> DataFrame:
+    """Pairwise (Elo) rating per driver, updated race after race in date order."""
+    from .plans import ratings
+
+    return ratings.elo_ratings(_t(spark, root, "results"), _t(spark, root, "races"))
+
+
+def driver_head_to_head_rank(spark: SparkSession, root: str) -> DataFrame:
+    """Link-analysis score over the graph of who finished ahead of whom."""
+    from .plans import ratings
+
+    return ratings.head_to_head_rank(_t(spark, root, "results"))
+
+
+def finishing_position_model(spark: SparkSession, root: str) -> DataFrame:
+    """Predicted finishing order for the last two seasons, trained on earlier ones."""
+    from .plans import model
+
+    feats = model.finishing_features(_t(spark, root, "results"), _t(spark, root, "races"), _t(spark, root, "qualifying"))
+    return model.train_and_predict(feats, new_workspace(spark, "finishing-model"))
