@@ -1,9 +1,11 @@
 """Joins of the reporting model.
 
-Fact rows join small dimensions. A dimension is broadcast only after its size has
-been checked against a row bound; beyond the bound the join is left to the planner,
-where adaptive execution still turns it into a broadcast when the shuffled side
-proves small at run time and splits skewed partitions otherwise.
+Fact rows join dimensions with no join hints. The planner broadcasts a side whose
+estimated size is under ``spark.sql.autoBroadcastJoinThreshold``, and adaptive
+execution re-checks the measured size of each shuffled side at run time: it turns
+a sort-merge join into a broadcast when a side proves small (a latest-snapshot
+dimension, one delivery's races) and splits skewed partitions when it does not.
+``broadcast_if_small`` is for callers that want an explicit, counted bound instead.
 """
 
 from __future__ import annotations
@@ -24,7 +26,7 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> Da
     return F.broadcast(df) if n <= max_rows else df
 
 
-def join_race_circuits(races: DataFrame, circuits: DataFrame, check_size: bool = True) -> DataFrame:
+def join_race_circuits(races: DataFrame, circuits: DataFrame, check_size: bool = False) -> DataFrame:
     """Processed races with their circuit's location; NULL or unknown circuits drop.
 
     Output: race_id, race_year, race_name, race_date, circuit_location.
@@ -46,7 +48,7 @@ def join_star(
     race_circuits: DataFrame,
     drivers: DataFrame,
     constructors: DataFrame,
-    check_size: bool = True,
+    check_size: bool = False,
 ) -> DataFrame:
     """Processed results joined to races-with-circuits, drivers and teams (inner joins).
 

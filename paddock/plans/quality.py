@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..operators.joins import broadcast_if_small
 from ..operators.snapshots import current_results, latest_snapshot
 
 
@@ -75,9 +74,9 @@ def orphan_results(
     t = latest_snapshot(constructors).select(F.col("constructorId").alias("_t"), F.lit(True).alias("_has_t"))
     joined = (
         cur.join(r, F.col("raceId") == F.col("_race"), "left")
-        .join(broadcast_if_small(c), F.col("_circuit") == F.col("_c"), "left")
+        .join(c, F.col("_circuit") == F.col("_c"), "left")
         .join(d, F.col("driverId") == F.col("_d"), "left")
-        .join(broadcast_if_small(t), F.col("constructorId") == F.col("_t"), "left")
+        .join(t, F.col("constructorId") == F.col("_t"), "left")
     )
     reason = (
         F.when(F.col("_race").isNull(), F.lit("race"))
@@ -196,7 +195,6 @@ def driver_dimension_history(drivers: DataFrame) -> DataFrame:
     numbered = dates.select(
         "file_date", F.row_number().over(Window.orderBy("file_date")).alias("idx")
     )
-    numbered = broadcast_if_small(numbered)
     snap = drivers.join(numbered, "file_date", "inner")
     w = Window.partitionBy("driverId").orderBy("idx")
     same = F.lit(True)

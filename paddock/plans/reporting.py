@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from ..config import Lake
 from ..functions.columns import audit_time, full_name
 from ..operators.aggregates import standings
-from ..operators.joins import broadcast_if_small, join_race_circuits, join_star
+from ..operators.joins import join_race_circuits, join_star
 from ..operators.snapshots import current_results, latest_snapshot
 from ..sinks import tables
 from .ingest import race_start
@@ -134,7 +134,7 @@ def race_results_from_raw(
     c = latest_snapshot(circuits).select(
         F.col("circuitId").alias("circuit_id"), F.col("location").alias("circuit_location")
     )
-    rc = r.join(broadcast_if_small(c), "circuit_id", "inner").drop("circuit_id")
+    rc = r.join(c, "circuit_id", "inner").drop("circuit_id")
     d = latest_snapshot(drivers).select(
         F.col("driverId").alias("driverId"),
         full_name("name.forename", "name.surname").alias("driver_name"),
@@ -145,9 +145,9 @@ def race_results_from_raw(
         F.col("constructorId").alias("constructorId"), F.col("name").alias("team")
     )
     joined = (
-        cur.join(broadcast_if_small(rc), cur.raceId == rc.race_id, "inner")
-        .join(broadcast_if_small(d), "driverId", "inner")
-        .join(broadcast_if_small(t), "constructorId", "inner")
+        cur.join(rc, cur.raceId == rc.race_id, "inner")
+        .join(d, "driverId", "inner")
+        .join(t, "constructorId", "inner")
     )
     return joined.select(
         "race_year",
@@ -181,7 +181,7 @@ def race_results_all(
     """Rebuild the whole race_results table from raw deliveries; returns the table."""
     spark = results.sparkSession
     out = race_results_from_raw(results, races, circuits, drivers, constructors, created)
-    tables.write_partitioned(out, lake.presentation("race_results"), "race_id")
+    tables.write_partitioned(out, lake.presentation("race_results"), "race_id", small_groups=True)
     return spark.table(lake.presentation("race_results"))
 
 

@@ -28,13 +28,19 @@ def _keys(by: str | Sequence[str]) -> list[str]:
     return [by] if isinstance(by, str) else list(by)
 
 
-def _balanced(df: DataFrame, by: Sequence[str]) -> DataFrame:
+def _balanced(df: DataFrame, by: Sequence[str], small_groups: bool = False) -> DataFrame:
     """Cluster rows by partition value before a partitioned write.
 
-    The rebalance hint lets adaptive execution split a partition value that holds
-    many rows over several tasks and merge small ones, so a hot value does not
-    become one huge task and cold ones do not become many tiny files.
+    For coarse keys (a season) the rebalance hint lets adaptive execution split a
+    value that holds many rows over several tasks and merge small ones, so a hot
+    value does not become one huge task. For fine keys whose groups are bounded by
+    nature (the starters of one race), hash-partitioning into the session's shuffle
+    partition count keeps every task busy: adaptive execution would otherwise merge
+    small inputs into a single task that writes every partition folder in turn.
     """
+    if small_groups:
+        n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        return df.repartition(n, *by)
     return df.hint("rebalance", *by)
 
 
@@ -52,10 +58,10 @@ def write_table(df: DataFrame, name: str) -> None:
     df.write.mode("overwrite").format("parquet").saveAsTable(name)
 
 
-def write_partitioned(df: DataFrame, name: str, by: str | Sequence[str]) -> None:
+def write_partitioned(df: DataFrame, name: str, by: str | Sequence[str], small_groups: bool = False) -> None:
     """Replace a whole partitioned table; no partition of the old table survives."""
     keys = _keys(by)
-    _balanced(align_columns(df, keys), keys).write.mode("overwrite").format(
+    _balanced(align_columns(df, keys), keys, small_groups).write.mode("overwrite").format(
         "parquet"
     ).partitionBy(*keys).saveAsTable(name)
 
@@ -121,6 +127,7 @@ def replace_partitions(
     by: str | Sequence[str],
     path: str | None = None,
     register: bool = True,
+    small_groups: bool = True,
 ) -> None:
     """Create the table from ``df`` if absent; otherwise replace only ``df``'s partitions.
 
@@ -138,14 +145,14 @@ def replace_partitions(
         register_existing(df, name, keys, path)
     if spark.catalog.tableExists(name):
         target = spark.table(name).columns
-        aligned = _balanced(align_columns(df, keys, order=target), keys)
+        aligned = _balanced(align_columns(df, keys, order=target), keys, small_groups)
         with session_conf(spark, OVERWRITE_MODE, "dynamic"):
             aligned.write.insertInto(name, overwrite=True)
         spark.catalog.refreshTable(name)
         return
     # A first load creates a managed table: the layer database's location decides
     # where its files go, and dropping a partition or the table deletes them.
-    w = _balanced(align_columns(df, keys), keys).write.mode("overwrite").format("parquet")
+    w = _balanced(align_columns(df, keys), keys, small_groups).write.mode("overwrite").format("parquet")
     w.partitionBy(*keys).saveAsTable(name)
 
 
@@ -174,7 +181,7 @@ def reload_partitions(
     for spec in specs:
         spark.sql(f"ALTER TABLE {name} DROP IF EXISTS {spec}")
     target = spark.table(name).columns
-    _balanced(align_columns(df, [by], order=target), [by]).write.insertInto(name, overwrite=False)
+    _balanced(align_columns(df, [by], order=target), [by], True).write.insertInto(name, overwrite=False)
     spark.catalog.refreshTable(name)
 
 
