@@ -114,13 +114,15 @@ class FileDeliveries(DeliveryStore):
         raise KeyError(dataset)
 
     def file_dates(self, dataset: str = "results") -> list[str]:
-        # The dates are the names of the folders that hold the dataset's file.
+        # The dates are the names of the folders that hold the dataset's file (which
+        # may itself be a folder of part files).
         pattern = self.path(dataset, "*")
+        name = self.path(dataset, "x").rsplit("/", 1)[-1].replace(".", "[.]")
         found = (
             self.spark.read.format("binaryFile")
             .load(pattern)
             .select(F.col("path"))
-            .select(F.regexp_extract("path", r"/(\d{4}-\d{2}-\d{2})/[^/]+$", 1).alias("d"))
+            .select(F.regexp_extract("path", r"/(\d{4}-\d{2}-\d{2})/" + name + "(/|$)", 1).alias("d"))
             .distinct()
             .collect()
         )
