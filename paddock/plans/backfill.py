@@ -13,6 +13,7 @@ import threading
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..config import Batch, Lake, checkpoint_root
 from ..sources.deliveries import DeliveryStore
@@ -29,7 +30,10 @@ def rebuild_lake(
     for file_date in deliveries.file_dates("results"):
         batch = Batch(data_source, file_date, load_time)
         ingest_delivery(deliveries, lake, batch)
-        race_results_for_delivery(spark, lake, file_date, load_time)
+        delivered = (
+            deliveries.read("results", file_date).select(F.col("raceId").alias("race_id")).distinct()
+        )
+        race_results_for_delivery(spark, lake, file_date, load_time, delivered)
     write_standings(spark, lake)
     return spark.table(lake.presentation("race_results"))
 

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from ..config import Lake
 from ..functions.columns import audit_time, full_name
-from ..operators.aggregates import standings
+from ..operators.aggregates import rank_within, standings
 from ..operators.joins import join_race_circuits, join_star
 from ..operators.snapshots import current_results, latest_snapshot
 from ..sinks import tables
@@ -85,15 +85,27 @@ def denormalize_results(
 
 
 def race_results_for_delivery(
-    spark: SparkSession, lake: Lake, file_date: str, created: datetime | None = None
+    spark: SparkSession,
+    lake: Lake,
+    file_date: str,
+    created: datetime | None = None,
+    delivered_races: DataFrame | None = None,
 ) -> DataFrame:
     """Denormalize one delivery's results into race_results, replacing only its races.
 
     Reads the processed layer as the delivery left it: the results of ``file_date``
-    (a filter on the results table) and the dimension tables, which hold that
-    delivery's snapshot. Creates race_results, partitioned by race, on first run.
+    and the dimension tables, which hold that delivery's snapshot. Creates
+    race_results, partitioned by race, on first run.
+
+    ``delivered_races`` (one ``race_id`` column, e.g. the distinct race ids of the raw
+    delivery) lets the results scan read only those race partitions: the semi join
+    on the partition column turns into dynamic partition pruning, so a delivery of a
+    few races does not scan every race ever loaded.
     """
-    results = spark.table(lake.processed("results")).where(F.col("file_date") == F.lit(file_date))
+    results = spark.table(lake.processed("results"))
+    if delivered_races is not None:
+        results = results.join(delivered_races, "race_id", "left_semi")
+    results = results.where(F.col("file_date") == F.lit(file_date))
     out = denormalize_results(
         results,
         spark.table(lake.processed("races")),
@@ -203,11 +215,29 @@ def constructor_standings(race_results: DataFrame) -> DataFrame:
     )
 
 
+def constructor_standings_from_drivers(driver_rows: DataFrame) -> DataFrame:
+    """Team standings re-aggregated from driver standings rows.
+
+    Sums and counts compose, so summing the per-driver totals of a team gives the
+    team's totals (NULL only when every driver's total is NULL) without scanning
+    race_results a second time.
+    """
+    totals = driver_rows.groupBy("race_year", "team").agg(
+        F.sum("total_points").alias("total_points"), F.sum("wins").cast("bigint").alias("wins")
+    )
+    return rank_within(
+        totals,
+        ["race_year"],
+        [F.col("total_points").desc_nulls_last(), F.col("wins").desc_nulls_last()],
+    ).select("race_year", "team", "total_points", "wins", "rank")
+
+
 def write_standings(spark: SparkSession, lake: Lake) -> tuple[DataFrame, DataFrame]:
-    """Recompute both standings from race_results and overwrite their folders."""
+    """Recompute both standings from one scan of race_results; overwrite their folders."""
     rr = spark.table(lake.presentation("race_results"))
     ds_path = lake.presentation_folder("driver_standings")
     cs_path = lake.presentation_folder("constructor_standings")
     tables.write_path(driver_standings(rr), ds_path)
-    tables.write_path(constructor_standings(rr), cs_path)
-    return spark.read.parquet(ds_path), spark.read.parquet(cs_path)
+    drivers = spark.read.parquet(ds_path)
+    tables.write_path(constructor_standings_from_drivers(drivers), cs_path)
+    return drivers, spark.read.parquet(cs_path)
