@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from .config import Batch, Lake, checkpoint_root, new_lake, new_workspace
 from .operators import aggregates
+from .functions.columns import rescore
 from .operators.changes import delete_where, update_where
 from .plans import analytics, driver_master, publishing, quality, reporting
 from .plans import ingest as ing
@@ -189,7 +190,7 @@ def rescore_top_ten_api(spark: SparkSession, root: str) -> DataFrame:
     return _changed_results(
         spark,
         root,
-        lambda df: update_where(df, F.col("position") <= 10, {"points": F.lit(30) - F.col("position")}),
+        lambda df: update_where(df, F.col("position") <= 10, {"points": rescore(30, "position")}),
     )
 
 

@@ -70,45 +70,72 @@ def archive_insert(spark: SparkSession, race_results: DataFrame, name: str, path
     return spark.table(name)
 
 
+def query_temp_view(spark: SparkSession, df: DataFrame, name: str, sql: str, args: dict | None = None) -> DataFrame:
+    """Run ``sql`` (which names the view ``name``) over ``df`` registered as a
+    session-scoped view; other sessions cannot see it."""
+    df.createOrReplaceTempView(name)
+    return spark.sql(sql, args=args)
+
+
+def query_with_params(spark: SparkSession, sql: str, args: dict, **frames: DataFrame) -> DataFrame:
+    """Run ``sql`` with named parameters bound as arguments (``:name``), never pasted
+    into the text; DataFrames passed as keywords are referenced as ``{keyword}``."""
+    return spark.sql(sql, args=args, **frames)
+
+
+def query_global_view(spark: SparkSession, df: DataFrame, name: str, sql: str, args: dict | None = None) -> DataFrame:
+    """Register ``df`` as an application-wide view ``global_temp.<name>`` and run ``sql``.
+
+    Fails unless a second session of the application can read the view.
+    """
+    df.createOrReplaceGlobalTempView(name)
+    shared = spark.newSession().table(f"global_temp.{name}")
+    if shared.columns != df.columns:
+        raise RuntimeError(f"global view {name} is not visible from another session")
+    return spark.sql(sql, args=args)
+
+
+def query_permanent_view(spark: SparkSession, name: str, sql: str) -> DataFrame:
+    """Store ``sql`` as a catalog view ``name`` (CREATE OR REPLACE VIEW) and read it.
+
+    A permanent view cannot refer to a temporary view, and it outlives the session.
+    """
+    spark.sql(f"CREATE OR REPLACE VIEW {name} AS {sql}")
+    return spark.table(name)
+
+
 SEASON_QUERY = "SELECT * FROM {view} WHERE race_year = :season"
 
 
 def season_via_temp_view(spark: SparkSession, race_results: DataFrame, view: str, season: int) -> DataFrame:
     """One season through a session-scoped view; other sessions cannot see it."""
-    race_results.createOrReplaceTempView(view)
-    return spark.sql(SEASON_QUERY.format(view=view), args={"season": season})
+    return query_temp_view(spark, race_results, view, SEASON_QUERY.format(view=view), {"season": season})
 
 
 def season_via_param_query(spark: SparkSession, race_results: DataFrame, view: str, season: int) -> DataFrame:
     """One season with the season passed as a bound named argument."""
-    return spark.sql(
-        "SELECT * FROM {rr} WHERE race_year = :season",
-        args={"season": season},
-        rr=race_results,
+    return query_with_params(
+        spark, "SELECT * FROM {rr} WHERE race_year = :season", {"season": season}, rr=race_results
     )
 
 
 def season_via_global_view(spark: SparkSession, race_results: DataFrame, view: str, season: int) -> DataFrame:
     """One season through an application-wide view, read back from a second session."""
-    race_results.createOrReplaceGlobalTempView(view)
-    shared = spark.newSession().table(f"global_temp.{view}")
-    if shared.columns != race_results.columns:
-        raise RuntimeError(f"global view {view} is not visible from another session")
-    return spark.sql(SEASON_QUERY.format(view=f"global_temp.{view}"), args={"season": season})
+    return query_global_view(
+        spark, race_results, view, SEASON_QUERY.format(view=f"global_temp.{view}"), {"season": season}
+    )
 
 
 def season_permanent_view(spark: SparkSession, view: str, race_results_table: str, season: int) -> DataFrame:
     """Store a catalog view over the stored race_results table filtered to ``season``.
 
-    A permanent view cannot refer to a temporary view, and it outlives the session.
-    The season is validated as an integer before it becomes part of the stored
-    view text.
+    Stored views keep their text, so the season is validated as an integer before
+    it becomes part of it.
     """
     season = int(season)
-    spark.sql(
-        f"CREATE OR REPLACE VIEW {view} AS SELECT * FROM {race_results_table} WHERE race_year = {season}"
+    return query_permanent_view(
+        spark, view, f"SELECT * FROM {race_results_table} WHERE race_year = {season}"
     )
-    return spark.table(view)
 
 
 def season_rows(race_results: DataFrame, season: int) -> DataFrame:
