@@ -17,6 +17,8 @@ from datetime import datetime, timezone
 from pyspark.sql import SparkSession
 
 _CONF_LOCK = threading.Lock()
+# Layer databases created by this process, the only ones a rebuild may drop.
+_CREATED_LAYERS: set[str] = set()
 
 
 @dataclass(frozen=True)
@@ -53,15 +55,25 @@ class Lake:
         """Create both layer databases at their folders; ``replace`` drops them first.
 
         Dropping with CASCADE removes the managed tables and their files, so a
-        replay that starts here starts from empty layers.
+        replay that starts here starts from empty layers. Only layers this process
+        created are dropped: layers holding another run's files are left alone and
+        the call fails, so the caller decides about those files (or uses a new root).
         """
         for db, path in (
             (self.processed_db, self.processed_path),
             (self.presentation_db, self.presentation_path),
         ):
-            if replace:
-                spark.sql(f"DROP DATABASE IF EXISTS {db} CASCADE")
-            spark.sql(f"CREATE DATABASE IF NOT EXISTS {db} LOCATION '{path}'")
+            key = f"{spark.sparkContext.applicationId}|{db}|{path}"
+            if replace and spark.catalog.databaseExists(db):
+                if key not in _CREATED_LAYERS:
+                    raise RuntimeError(
+                        f"database {db} holds tables this run did not create; "
+                        "drop it yourself or rebuild into a new lake root"
+                    )
+                spark.sql(f"DROP DATABASE {db} CASCADE")
+            if not spark.catalog.databaseExists(db):
+                spark.sql(f"CREATE DATABASE {db} LOCATION '{path}'")
+                _CREATED_LAYERS.add(key)
 
 
 @dataclass(frozen=True)

@@ -104,8 +104,15 @@ class DriverMaster:
 def build_driver_master(
     spark: SparkSession, driver_updates: DataFrame, workspace: str, table: str
 ) -> DriverMaster:
-    """Declare the empty master table, then apply every day of the feed as a version."""
-    feed = feed_rows(driver_updates)
+    """Declare the empty master table, then apply every day of the feed as a version.
+
+    The de-duplicated feed is written once, partitioned by day, so each day's merge
+    reads only that day's folder instead of scanning and de-duplicating the feed again.
+    """
+    feed_path = f"{workspace}/feed"
+    rows = feed_rows(driver_updates)
+    rows.write.mode("errorifexists").partitionBy("update_date").parquet(feed_path)
+    feed = spark.read.schema(rows.schema).parquet(feed_path)
     # One value per day of the feed reaches the driver.
     days = [r.update_date for r in feed.select("update_date").distinct().orderBy("update_date").collect()]
     v0 = f"{workspace}/table/v0"

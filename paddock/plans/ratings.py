@@ -151,7 +151,7 @@ def elo_ratings(results: DataFrame, races: DataFrame, chunk_races: int = 5000, k
 def head_to_head_rank(
     results: DataFrame,
     damping: float = 0.85,
-    tol: float = 1e-10,
+    tol: float = 1e-9,
     max_iter: int = 200,
 ) -> DataFrame:
     """Link-analysis score of every driver over the "finished behind" graph."""
