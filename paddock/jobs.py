@@ -490,7 +490,7 @@ def drivers_in_id_ranges(
     return driver_master.merge_source(_t(spark, root, "driver_updates"), day, list(ranges))
 
 
-# --- reference SQL -----------------------------------------------------------------
+# --- expected-result SQL -----------------------------------------------------------------
 # DuckDB statements over the raw tables that state what the jobs above return with
 # their default parameters (latest delivery, LOAD_TIME, DATA_SOURCE).
 

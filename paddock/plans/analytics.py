@@ -375,7 +375,7 @@ def delivery_race_ids(results: DataFrame, file_date: str) -> DataFrame:
     )
 
 
-# --- reference SQL -----------------------------------------------------------------
+# --- expected-result SQL -----------------------------------------------------------------
 # DuckDB statements over the raw tables (registered as views under their dataset
 # names) that state what each job above returns; the tests compare the two.
 

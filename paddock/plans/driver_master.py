@@ -179,7 +179,7 @@ def change_history(spark: SparkSession, master: DriverMaster) -> DataFrame:
     return hist.change_history(master.history(spark), master.batches(spark))
 
 
-# --- reference SQL -----------------------------------------------------------------
+# --- expected-result SQL -----------------------------------------------------------------
 # DuckDB statements over the raw change feed that state the replayed table and its
 # history in closed form: each day a driver appears opens a new row state (every
 # match sets updatedDate), valid until the driver's next day in the feed.

@@ -225,7 +225,7 @@ def driver_dimension_history(drivers: DataFrame) -> DataFrame:
     )
 
 
-# --- reference SQL -----------------------------------------------------------------
+# --- expected-result SQL -----------------------------------------------------------------
 # DuckDB statements over the raw tables that state what each report returns.
 
 DELIVERY_QUALITY_REPORT_SQL = """

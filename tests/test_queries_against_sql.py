@@ -1,4 +1,4 @@
-"""Every job with a reference statement returns exactly the statement's rows."""
+"""Every job with a expected-result statement returns exactly the statement's rows."""
 
 from __future__ import annotations
 
@@ -84,6 +84,6 @@ def scale(request):
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[j.__name__ for j, _ in CASES])
-def test_job_matches_reference_sql(spark, scale, job, sql):
+def test_job_matches_expected_result_sql(spark, scale, job, sql):
     folder = data_dir(scale)
     assert_same(job(spark, folder), duck(folder), sql)
