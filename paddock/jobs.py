@@ -371,6 +371,14 @@ def constructor_points_share(spark: SparkSession, root: str) -> DataFrame:
     return analytics.constructor_points_share(_t(spark, root, "results"), _t(spark, root, "races"))
 
 
+def driver_points_by_circuit(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.driver_points_by_circuit(_t(spark, root, "results"), _t(spark, root, "races"))
+
+
+def results_by_status(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.results_by_status(_t(spark, root, "results"), _t(spark, root, "races"))
+
+
 def driver_standings_by_id(spark: SparkSession, root: str) -> DataFrame:
     return analytics.driver_standings_by_id(_t(spark, root, "results"), _t(spark, root, "races"))
 

@@ -375,6 +375,29 @@ def delivery_race_ids(results: DataFrame, file_date: str) -> DataFrame:
     )
 
 
+def driver_points_by_circuit(results: DataFrame, races: DataFrame) -> DataFrame:
+    """Per driver and circuit over all current results: starts, wins, best finish and
+    points (NULL points count as 0), to compare circuit specialists."""
+    cur = current_with_season(results, races)
+    return cur.groupBy(F.col("driverId").alias("driver_id"), F.col("circuitId").alias("circuit_id")).agg(
+        F.count(F.lit(1)).alias("starts"),
+        F.count_if(F.col("position") == 1).alias("wins"),
+        F.min("positionOrder").alias("best_finish"),
+        F.sum(F.coalesce(F.col("points").cast("double"), F.lit(0.0))).alias("total_points"),
+    )
+
+
+def results_by_status(results: DataFrame, races: DataFrame) -> DataFrame:
+    """Per season and status code over current results: starts, classified finishes
+    (a known position) and retirements (position text ``R``)."""
+    cur = current_with_season(results, races)
+    return cur.groupBy("race_year", F.col("statusId").alias("status_id")).agg(
+        F.count(F.lit(1)).alias("starts"),
+        F.count_if(F.col("position").isNotNull()).alias("classified"),
+        F.count_if(F.col("positionText") == "R").alias("retired"),
+    )
+
+
 # --- expected-result SQL -----------------------------------------------------------------
 # DuckDB statements over the raw tables (registered as views under their dataset
 # names) that state what each job above returns; the tests compare the two.
@@ -581,3 +604,21 @@ DELIVERY_RACE_IDS_SQL = """
 SELECT DISTINCT raceId AS race_id FROM results
 WHERE file_date = (SELECT max(file_date) FROM results)
 """
+
+DRIVER_POINTS_BY_CIRCUIT_SQL = f"""
+WITH {CURRENT_RESULTS_CTE}
+SELECT c.driverId AS driver_id, rl.circuitId AS circuit_id, count(*) AS starts,
+       count(*) FILTER (WHERE c.position = 1) AS wins, min(c.positionOrder) AS best_finish,
+       sum(coalesce(c.points::DOUBLE, 0)) AS total_points
+FROM cur c JOIN rl ON c.raceId = rl.raceId
+GROUP BY c.driverId, rl.circuitId
+"""
+
+RESULTS_BY_STATUS_SQL = f"""
+WITH {CURRENT_RESULTS_CTE}
+SELECT rl.year AS race_year, c.statusId AS status_id, count(*) AS starts,
+       count(*) FILTER (WHERE c.position IS NOT NULL) AS classified,
+       count(*) FILTER (WHERE c.positionText = 'R') AS retired
+FROM cur c JOIN rl ON c.raceId = rl.raceId
+GROUP BY rl.year, c.statusId
+"""

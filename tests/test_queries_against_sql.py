@@ -28,6 +28,8 @@ CASES = [
     (jobs.race_start_timestamps, analytics.RACE_START_TIMESTAMPS_SQL),
     (jobs.join_race_circuits, analytics.JOIN_RACE_CIRCUITS_SQL),
     (jobs.delivery_race_ids, analytics.DELIVERY_RACE_IDS_SQL),
+    (jobs.driver_points_by_circuit, analytics.DRIVER_POINTS_BY_CIRCUIT_SQL),
+    (jobs.results_by_status, analytics.RESULTS_BY_STATUS_SQL),
     (jobs.delivery_quality_report, quality.DELIVERY_QUALITY_REPORT_SQL),
     (jobs.orphan_results, quality.ORPHAN_RESULTS_SQL),
     (jobs.results_lap_reconciliation, quality.RESULTS_LAP_RECONCILIATION_SQL),
