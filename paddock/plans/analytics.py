@@ -209,8 +209,11 @@ def driver_career_summary(results: DataFrame, races: DataFrame) -> DataFrame:
 def cumulative_points_progression(results: DataFrame, races: DataFrame) -> DataFrame:
     """Each driver's running points total through the season, race by race.
 
-    Races order by date (undated last), then race id. The running sum is a window
-    over one row per (race, driver), partitioned by driver and season.
+    Races order by date (undated last), then race id. The running sum is a
+    two-level prefix sum so no single window holds a whole driver-season: totals per
+    (driver, season, date) get an exclusive prefix over the season's race dates
+    (bounded by the calendar), and a running sum within each date, ordered by race
+    id, adds that offset.
     """
     cur = current_results(results).distinct()
     r = _races_latest(races)
@@ -219,18 +222,37 @@ def cumulative_points_progression(results: DataFrame, races: DataFrame) -> DataF
         .groupBy("raceId", "driverId", "race_year", "round", "date")
         .agg(F.sum(F.coalesce(F.col("points").cast("double"), F.lit(0.0))).alias("points"))
     )
-    w = (
+    by_date = per_race.groupBy("driverId", "race_year", "date").agg(F.sum("points").alias("_day"))
+    before = (
         Window.partitionBy("driverId", "race_year")
-        .orderBy(F.col("date").asc_nulls_last(), F.col("raceId").asc())
+        .orderBy(F.col("date").asc_nulls_last())
+        .rowsBetween(Window.unboundedPreceding, -1)
+    )
+    offsets = by_date.select(
+        F.col("driverId").alias("_d"),
+        F.col("race_year").alias("_y"),
+        F.col("date").alias("_dt"),
+        F.coalesce(F.sum("_day").over(before), F.lit(0.0)).alias("_offset"),
+    )
+    within = (
+        Window.partitionBy("driverId", "race_year", "date")
+        .orderBy(F.col("raceId").asc())
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    return per_race.select(
+    keyed = per_race.join(
+        offsets,
+        (F.col("driverId") == F.col("_d"))
+        & (F.col("race_year") == F.col("_y"))
+        & F.col("date").eqNullSafe(F.col("_dt")),
+        "inner",
+    )
+    return keyed.select(
         F.col("raceId").alias("race_id"),
         F.col("driverId").alias("driver_id"),
         "race_year",
         "round",
         "points",
-        F.sum("points").over(w).alias("cumulative_points"),
+        (F.col("_offset") + F.sum("points").over(within)).alias("cumulative_points"),
     )
 
 
