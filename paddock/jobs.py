@@ -19,7 +19,7 @@ from datetime import date, datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .config import Batch, Lake, checkpoint_root, new_lake, new_workspace
+from .config import Batch, Lake, new_lake, new_workspace
 from .operators import aggregates
 from .functions.columns import rescore
 from .operators.changes import delete_where, update_where
