@@ -19,7 +19,7 @@ import threading
 from dataclasses import dataclass
 from datetime import date, datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType
 
@@ -142,6 +142,62 @@ def build_driver_master(
     return DriverMaster(table, history_path, batches_path, len(days))
 
 
+def backfill_driver_master(
+    spark: SparkSession, driver_updates: DataFrame, workspace: str, table: str
+) -> DriverMaster:
+    """The same master table, history and versions as ``build_driver_master``, in one pass.
+
+    Replaying a long feed day by day costs one job chain per day. Because every
+    MERGE sets ``updatedDate``, each day a driver appears opens a new row state that
+    holds until the driver's next day in the feed, so the whole history is a window
+    over each driver's days: values from that day, ``createdDate`` the first day,
+    ``updatedDate`` the day itself from the second appearance on, and the version
+    closing it the driver's next day. Work grows with the feed, not with the number
+    of days times the table. A day holding two different rows for one driver fails
+    the job, as the MERGE would.
+    """
+    feed = feed_rows(driver_updates)
+    per_day = Window.partitionBy("update_date", "driverId")
+    # The check rides on the key column itself, so the optimizer cannot prune it.
+    checked = feed.withColumn(
+        "driverId",
+        F.when(
+            F.count(F.lit(1)).over(per_day) > 1,
+            F.raise_error(F.lit("upsert: several source rows match one target row")),
+        ).otherwise(F.col("driverId")),
+    )
+    days = checked.select("update_date").distinct()
+    numbered = days.select("update_date", F.row_number().over(Window.orderBy("update_date")).alias("_v"))
+    rows = checked.join(numbered, "update_date", "inner")
+    w = Window.partitionBy("driverId").orderBy("_v")
+    hist_rows = rows.select(
+        "driverId",
+        "dob",
+        "forename",
+        "surname",
+        F.min("update_date").over(Window.partitionBy("driverId")).alias("createdDate"),
+        F.when(F.row_number().over(w) > 1, F.col("update_date")).alias("updatedDate"),
+        F.col("_v").cast("int").alias(hist.FROM),
+        F.lead("_v").over(w).cast("int").alias(hist.TO),
+    )
+    history_path = f"{workspace}/history/backfill"
+    hist_rows.write.mode("errorifexists").parquet(history_path)
+    history = spark.read.parquet(history_path)
+    current = history.where(F.col(hist.TO).isNull()).select(*MASTER_SCHEMA.fieldNames())
+    table_path = f"{workspace}/table/backfill"
+    current.write.mode("errorifexists").parquet(table_path)
+    spark.catalog.createTable(table, path=table_path, source="parquet", schema=MASTER_SCHEMA)
+    # One row per day of the feed reaches the driver to list the versions.
+    applied = [
+        (int(r["_v"]), datetime(r.update_date.year, r.update_date.month, r.update_date.day, tzinfo=timezone.utc))
+        for r in numbered.orderBy("_v").collect()
+    ]
+    batches = [(0, None, "CREATE TABLE", True)] + [(v, t, "MERGE", True) for v, t in applied]
+    batches_path = f"{workspace}/batches"
+    spark.createDataFrame(batches, hist.BATCHES_DDL).write.mode("errorifexists").parquet(batches_path)
+    return DriverMaster(table, history_path, batches_path, len(applied))
+
+
 def expire(spark: SparkSession, master: DriverMaster, retain_hours: float, now: datetime, workspace: str) -> DriverMaster:
     """Remove superseded row states older than the retention; writes new folders."""
     kept, marked = hist.expire_history(master.history(spark), master.batches(spark), retain_hours, now)

@@ -135,3 +135,30 @@ def test_record_version_closes_changed_and_missing_rows(spark):
     h2 = history.record_version(h1, s2, ["k"], 2)
     got = sorted((r.k, r.v, r.valid_from_version, r.valid_to_version) for r in h2.collect())
     assert got == [(1, "a", 1, 2), (2, None, 1, None), (3, "c", 2, None)]
+
+
+def test_one_pass_backfill_equals_the_daily_replay(spark, master, tmp_path):
+    one_pass = driver_master.backfill_driver_master(spark, _feed(spark), str(tmp_path / "bf"), "drivers_merge_backfill")
+    assert sorted(one_pass.history(spark).collect()) == sorted(master.history(spark).collect())
+    assert sorted(one_pass.current(spark).collect()) == sorted(master.current(spark).collect())
+    assert sorted(one_pass.batches(spark).collect()) == sorted(master.batches(spark).collect())
+
+
+def test_backfill_fails_on_two_rows_for_a_driver_in_one_day(spark, tmp_path):
+    rows = [(date(2024, 5, 1), 1, None, ("a", "b")), (date(2024, 5, 1), 1, None, ("c", "d"))]
+    feed = spark.createDataFrame(rows, "update_date DATE, driverId BIGINT, dob DATE, name STRUCT<forename: STRING, surname: STRING>")
+    with pytest.raises(Exception, match="several source rows"):
+        driver_master.backfill_driver_master(spark, feed, str(tmp_path / "dup"), "drivers_merge_dup")
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_backfill_matches_expected_result_sql(spark, tmp_path, scale):
+    from conftest import data_dir
+    from oracle import assert_same, duck
+    from paddock.sources.deliveries import TableDeliveries
+
+    folder = data_dir(scale)
+    feed = TableDeliveries(spark, folder).table("driver_updates")
+    m = driver_master.backfill_driver_master(spark, feed, str(tmp_path / scale), f"drivers_merge_bf_{scale.replace('.', '_')}")
+    assert_same(m.history(spark), duck(folder), driver_master.DRIVER_MERGE_HISTORY_SQL)
+    assert_same(m.current(spark), duck(folder), driver_master.UPSERT_DRIVER_UPDATES_SQL)
