@@ -448,16 +448,21 @@ def driver_dimension_history(spark: SparkSession, root: str) -> DataFrame:
 # --- the driver master table --------------------------------------------------------
 
 
-def _master(spark: SparkSession, root: str) -> driver_master.DriverMaster:
+def _master(spark: SparkSession, root: str, one_pass: bool = True) -> driver_master.DriverMaster:
+    """The driver master and its history, built once per application and root.
+
+    Readers of the history use the one-pass build, which equals the daily replay.
+    """
     key = f"{spark.sparkContext.applicationId}|{root}"
     return driver_master.shared_driver_master(
-        spark, _t(spark, root, "driver_updates"), key, new_workspace(spark, "driver-master")
+        spark, _t(spark, root, "driver_updates"), key, new_workspace(spark, "driver-master"), one_pass
     )
 
 
 def upsert_driver_updates(spark: SparkSession, root: str) -> DataFrame:
-    """The driver master table after applying every day of the change feed."""
-    return _master(spark, root).current(spark)
+    """The driver master table after applying every day of the change feed as its own
+    MERGE, in date order, each recorded as a version."""
+    return _master(spark, root, one_pass=False).current(spark)
 
 
 def driver_merge_history(spark: SparkSession, root: str) -> DataFrame:

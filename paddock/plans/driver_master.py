@@ -211,14 +211,22 @@ _BUILT: dict[str, DriverMaster] = {}
 _LOCK = threading.Lock()
 
 
-def shared_driver_master(spark: SparkSession, driver_updates: DataFrame, key: str, workspace: str) -> DriverMaster:
-    """A driver master replayed once per application and source, then reused."""
+def shared_driver_master(
+    spark: SparkSession, driver_updates: DataFrame, key: str, workspace: str, one_pass: bool = False
+) -> DriverMaster:
+    """A driver master built once per application, source and method, then reused.
+
+    ``one_pass`` builds it with ``backfill_driver_master``; otherwise every day of
+    the feed is applied as its own MERGE.
+    """
+    key = f"{key}|{'backfill' if one_pass else 'daily'}"
     with _LOCK:
         m = _BUILT.get(key)
         if m is not None and spark.catalog.tableExists(m.table):
             return m
         tag = workspace.rstrip("/").rsplit("/", 1)[-1].replace("-", "_")
-        m = build_driver_master(spark, driver_updates, workspace, f"drivers_merge_{tag}")
+        build = backfill_driver_master if one_pass else build_driver_master
+        m = build(spark, driver_updates, workspace, f"drivers_merge_{tag}")
         _BUILT[key] = m
         return m
 
