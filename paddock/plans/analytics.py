@@ -321,7 +321,8 @@ def teammate_head_to_head(results: DataFrame, races: DataFrame) -> DataFrame:
     return pairs.groupBy(
         "race_year", F.col("constructorId").alias("constructor_id"), "driver_a", "driver_b"
     ).agg(
-        F.countDistinct("raceId").alias("races_together"),
+        # Members are distinct per (race, team, driver), so each pair row is one race.
+        F.count(F.lit(1)).alias("races_together"),
         F.count_if(F.col("pa") < F.col("pb")).alias("a_ahead"),
         F.count_if(F.col("pb") < F.col("pa")).alias("b_ahead"),
     )
