@@ -44,10 +44,16 @@ class TableDeliveries(DeliveryStore):
         self.root = root.rstrip("/")
 
     def table(self, dataset: str) -> DataFrame:
-        """Every delivery of a dataset, typed by its raw schema (plus ``file_date`` if dated)."""
-        schema = schemas.RAW[dataset]
-        if dataset in schemas.DATED:
-            schema = schemas.with_file_date(schema)
+        """Every delivery of a dataset, typed by its raw schema (plus ``file_date`` if dated).
+
+        Teams are typed by their DDL string, the other datasets by a ``StructType``.
+        """
+        if dataset == "constructors":
+            schema = schemas.CONSTRUCTORS_DDL + ", file_date STRING"
+        else:
+            schema = schemas.RAW[dataset]
+            if dataset in schemas.DATED:
+                schema = schemas.with_file_date(schema)
         return self.spark.read.schema(schema).parquet(f"{self.root}/{dataset}.parquet")
 
     def read(self, dataset: str, file_date: str | None = None) -> DataFrame:
