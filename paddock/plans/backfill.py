@@ -27,13 +27,14 @@ def rebuild_lake(
     """Replay every delivery into empty layers; returns the final race_results table."""
     spark = deliveries.spark
     lake.create_layers(spark, replace=True)
+    # The layers were just created empty, so no load needs to look for older files.
     for file_date in deliveries.file_dates("results"):
         batch = Batch(data_source, file_date, load_time)
-        ingest_delivery(deliveries, lake, batch)
+        ingest_delivery(deliveries, lake, batch, register_existing=False)
         delivered = (
             deliveries.read("results", file_date).select(F.col("raceId").alias("race_id")).distinct()
         )
-        race_results_for_delivery(spark, lake, file_date, load_time, delivered)
+        race_results_for_delivery(spark, lake, file_date, load_time, delivered, register_existing=False)
     write_standings(spark, lake)
     return spark.table(lake.presentation("race_results"))
 

@@ -295,12 +295,15 @@ def ingest_delivery(
     lake: Lake,
     batch: Batch,
     datasets: Sequence[str] = DATED_ORDER + FULL_LOAD_ORDER,
+    register_existing: bool = True,
 ) -> DataFrame:
     """Load one whole delivery; returns rows read per dataset.
 
     The datasets load in order and the first failure stops the run, naming the
     dataset. Each count is observed while the write runs, so it is the number of
     rows the load read (exact repeats included) at no cost of a second scan.
+    ``register_existing=False`` skips looking for files an earlier process left,
+    for layers the caller has just created empty.
     """
     spark = deliveries.spark
     counts: list[tuple[str, int]] = []
@@ -309,7 +312,8 @@ def ingest_delivery(
         try:
             raw = deliveries.read(dataset, batch.file_date if spec.dated else None)
             out = transform(raw, dataset, batch)
-            prepare(out, lake, dataset)
+            if register_existing:
+                prepare(out, lake, dataset)
             seen = Observation(f"rows_{dataset}")
             store(out.observe(seen, F.count(F.lit(1)).alias("rows")), lake, dataset)
             counts.append((dataset, int(seen.get["rows"])))

@@ -90,6 +90,7 @@ def race_results_for_delivery(
     file_date: str,
     created: datetime | None = None,
     delivered_races: DataFrame | None = None,
+    register_existing: bool = True,
 ) -> DataFrame:
     """Denormalize one delivery's results into race_results, replacing only its races.
 
@@ -116,7 +117,8 @@ def race_results_for_delivery(
     )
     name = lake.presentation("race_results")
     path = lake.presentation_folder("race_results")
-    tables.register_existing(out, name, "race_id", path)
+    if register_existing:
+        tables.register_existing(out, name, "race_id", path)
     tables.replace_partitions(out, name, "race_id", path, register=False)
     return spark.table(name)
 
