@@ -34,12 +34,13 @@ def _balanced(df: DataFrame, by: Sequence[str], small_groups: bool = False) -> D
     For coarse keys (a season) the rebalance hint lets adaptive execution split a
     value that holds many rows over several tasks and merge small ones, so a hot
     value does not become one huge task. For fine keys whose groups are bounded by
-    nature (the starters of one race), hash-partitioning into the session's shuffle
-    partition count keeps every task busy: adaptive execution would otherwise merge
-    small inputs into a single task that writes every partition folder in turn.
+    nature (the starters of one race), hash-partitioning over the cluster's cores
+    keeps every core writing: adaptive execution would otherwise merge small inputs
+    into a single task that writes every partition folder in turn. Each group still
+    lands in one task, so the file count is set by the groups, not by the tasks.
     """
     if small_groups:
-        n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        n = df.sparkSession.sparkContext.defaultParallelism
         return df.repartition(n, *by)
     return df.hint("rebalance", *by)
 
