@@ -157,7 +157,8 @@ def head_to_head_rank(
     """Link-analysis score of every driver over the "finished behind" graph."""
     spark: SparkSession = results.sparkSession
     ensure_checkpoint_dir(spark)
-    places = race_places(results).cache()
+    cores = spark.sparkContext.defaultParallelism
+    places = race_places(results).repartition(cores, "raceId").cache()
     # Out-weight of a driver: over their races, how many drivers finished strictly ahead.
     ahead = (
         places.groupBy("raceId", "pos")
@@ -200,8 +201,9 @@ def head_to_head_rank(
             "driverId", "w", (F.lit(base) + damping * F.coalesce("inc", F.lit(0.0))).alias("r")
         )
         # Each iteration reads the previous ranks twice, so the plan would double
-        # every iteration; a reliable checkpoint cuts it back to a scan.
-        new = new.checkpoint()
+        # every iteration; a reliable checkpoint cuts it back to a scan. One row per
+        # driver: kept in as many partitions as the cluster has cores.
+        new = new.coalesce(cores).checkpoint()
         # Two numbers per iteration reach the driver: the change, and the next
         # iteration's dangling mass.
         stats = (
