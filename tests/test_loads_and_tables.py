@@ -185,3 +185,11 @@ def test_create_table_as_fails_if_it_exists(spark):
     assert publishing.create_season_table(spark, name, lake.presentation("rr2"), 2020).count() == 1
     with pytest.raises(AnalysisException):
         publishing.create_season_table(spark, name, lake.presentation("rr2"), 2020)
+
+
+def test_landing_dates_are_listed_in_order(spark, tmp_path):
+    landing = str(tmp_path / "raw")
+    rows = [r[:-1] for r in golden_season()["results"]][:2]
+    for d in ("2021-04-18", "2021-03-21", "2021-03-28"):
+        spark.createDataFrame(rows, schemas.RESULTS).write.json(f"{landing}/{d}/results.json")
+    assert FileDeliveries(spark, landing).file_dates("results") == ["2021-03-21", "2021-03-28", "2021-04-18"]
