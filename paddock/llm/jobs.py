@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paddock.llm import lexicon, prefix_counts, token_files
+from paddock.llm import lexicon, multiset_fingerprint, prefix_counts, token_files
 from paddock.llm.shared import read_table
 
 TOKEN_LIMIT = 512
@@ -49,3 +49,8 @@ def token_file_contents(spark: SparkSession, root: str) -> DataFrame:
     return token_files.read_token_files(spark, folder).select(
         "doc_id", "start", "n_tokens", F.crc32("token_ids").alias("ids_crc32")
     )
+
+
+def fingerprinted_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Fingerprints of every document and of an edited version, and how alike they are."""
+    return multiset_fingerprint.fingerprint_edits(spark, read_table(spark, root, "documents"))
