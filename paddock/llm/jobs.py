@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paddock.llm import lexicon, multiset_fingerprint, prefix_counts, token_files
+from paddock.llm import lexicon, multiset_fingerprint, prefix_counts, repeated_windows, token_files
 from paddock.llm.shared import read_table
 
 TOKEN_LIMIT = 512
@@ -54,3 +54,8 @@ def token_file_contents(spark: SparkSession, root: str) -> DataFrame:
 def fingerprinted_documents(spark: SparkSession, root: str) -> DataFrame:
     """Fingerprints of every document and of an edited version, and how alike they are."""
     return multiset_fingerprint.fingerprint_edits(spark, read_table(spark, root, "documents"))
+
+
+def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:
+    """How many words of every document repeat earlier passages, and a digest of what is left."""
+    return repeated_windows.remove_repeats(spark, read_table(spark, root, "documents")).select("doc_id", "n_words", "n_removed", "kept_sha256")
