@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paddock.llm import lexicon, multiset_fingerprint, prefix_counts, repeated_windows, token_files
+from paddock.llm import lexicon, multiset_fingerprint, near_duplicates, prefix_counts, repeated_windows, token_files
 from paddock.llm.shared import read_table
 
 TOKEN_LIMIT = 512
@@ -59,3 +59,8 @@ def fingerprinted_documents(spark: SparkSession, root: str) -> DataFrame:
 def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:
     """How many words of every document repeat earlier passages, and a digest of what is left."""
     return repeated_windows.remove_repeats(spark, read_table(spark, root, "documents")).select("doc_id", "n_words", "n_removed", "kept_sha256")
+
+
+def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The group of near-duplicates that every document belongs to."""
+    return near_duplicates.near_duplicate_groups(spark, read_table(spark, root, "documents"))
