@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paddock.llm import lexicon, multiset_fingerprint, near_duplicates, prefix_counts, repeated_windows, token_files
+from paddock.llm import decontamination, lexicon, multiset_fingerprint, near_duplicates, prefix_counts, quality, repeated_windows, token_files
 from paddock.llm.shared import read_table
 
 TOKEN_LIMIT = 512
@@ -64,3 +64,14 @@ def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
     """The group of near-duplicates that every document belongs to."""
     return near_duplicates.near_duplicate_groups(spark, read_table(spark, root, "documents"))
+
+
+def scored_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The chance that every document is good, and whether it is worth keeping."""
+    scored = quality.score_quality(spark, read_table(spark, root, "documents"), read_table(spark, root, "labels"))
+    return scored.select("doc_id", "quality_score", "keep")
+
+
+def leaked_benchmark_items(spark: SparkSession, root: str) -> DataFrame:
+    """The benchmark items that documents hold, with where they stand."""
+    return decontamination.find_leaks(spark, read_table(spark, root, "documents"), read_table(spark, root, "benchmark"))

@@ -8,7 +8,7 @@ then grouped exactly by their hash of 96 bits, to find which document has the fi
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from itertools import compress
 
 import numpy as np
@@ -101,7 +101,7 @@ def _removed_words(chunks: int, length: int, replies: pa.Table, windows: Windows
     return covered.cumsum()[:-1] > 0
 
 
-def remove_repeats(spark: SparkSession, documents: DataFrame, window: int = WINDOW) -> DataFrame:
+def remove_repeats(spark: SparkSession, documents: DataFrame, window: int = WINDOW, carried: Sequence[str] = ()) -> DataFrame:
     """Each document without the words of windows that start earlier too: doc_id, n_words, n_removed, kept, kept_sha256.
 
     Earlier means in a document of smaller doc_id, or before in the same one. Windows are
@@ -111,9 +111,10 @@ def remove_repeats(spark: SparkSession, documents: DataFrame, window: int = WIND
 
     A null text counts as empty and stays null; a null doc_id counts as the smallest. Rows
     with the same doc_id stand at the same place: neither is earlier, so repeated rows are
-    treated alike. Texts shorter than a window stay whole. Other columns are left out.
+    treated alike. Texts shorter than a window stay whole. Columns named in ``carried``, which
+    must be none of the above, follow unchanged; others are left out.
     """
-    chunked, chunks = in_chunks(spark, documents)
+    chunked, chunks = in_chunks(spark, documents, carried)
     shared = estimate_shared(chunked, chunks, lambda table: Windows(table, window).hashes)
     by_chunk = chunked.groupBy("chunk")
     candidates = by_chunk.cogroup(shared.groupBy("chunk")).applyInArrow(_candidates(chunks, window), CANDIDATES)
@@ -131,6 +132,8 @@ def remove_repeats(spark: SparkSession, documents: DataFrame, window: int = WIND
             digests.append(hashlib.sha256(left).hexdigest())
             kept.append(left.decode() if removed[-1] else text.as_py())
         columns = [windows.table["doc_id"], np.diff(windows.edges), pa.array(removed, pa.int64()), pa.array(kept, pa.string()), pa.array(digests, pa.string())]
-        return pa.table(columns, ["doc_id", "n_words", "n_removed", "kept", "kept_sha256"])
+        columns += [windows.table[f"carried_{i}"] for i in range(len(carried))]
+        return pa.table(columns, ["doc_id", "n_words", "n_removed", "kept", "kept_sha256", *carried])
 
-    return by_chunk.cogroup(later.groupBy("chunk")).applyInArrow(remove, "doc_id long, n_words long, n_removed long, kept string, kept_sha256 string")
+    kinds = "".join(f", `{name}` {documents.schema[name].dataType.simpleString()}" for name in carried)
+    return by_chunk.cogroup(later.groupBy("chunk")).applyInArrow(remove, f"doc_id long, n_words long, n_removed long, kept string, kept_sha256 string{kinds}")

@@ -10,7 +10,7 @@ keys is ever in one place.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -24,11 +24,15 @@ COUNTER_BITS = 27  # counters of a range
 SENT = "chunk int, part int, counters binary, sizes binary"
 
 
-def in_chunks(spark: SparkSession, documents: DataFrame, key: str = "doc_id", text: str = "text") -> tuple[DataFrame, int]:
-    """Chunk, key and text of each document, and how many chunks there are. Rows of a key share a chunk."""
-    chunks = max(text_bytes(documents, text) // CHUNK_BYTES + 1, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    chunk = F.pmod(F.xxhash64(F.col(key)), F.lit(chunks)).cast("int").alias("chunk")
-    return documents.select(chunk, F.col(key).cast("long").alias("doc_id"), F.col(text).alias("text")), chunks
+def in_chunks(spark: SparkSession, documents: DataFrame, carried: Sequence[str] = ()) -> tuple[DataFrame, int]:
+    """Chunk, doc_id and text of each document, and how many chunks there are. Rows of a doc_id share a chunk.
+
+    Columns in ``carried`` come along as carried_0, carried_1 and so on.
+    """
+    chunks = max(text_bytes(documents) // CHUNK_BYTES + 1, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    chunk = F.pmod(F.xxhash64("doc_id"), F.lit(chunks)).cast("int").alias("chunk")
+    others = (documents[name].alias(f"carried_{i}") for i, name in enumerate(carried))
+    return documents.select(chunk, F.col("doc_id").cast("long"), "text", *others), chunks
 
 
 def planes(numbers: np.ndarray) -> bytes:

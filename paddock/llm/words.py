@@ -59,14 +59,16 @@ def bytes_of(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]
     return data[starts[0] : starts[-1]], starts - starts[0]
 
 
-def word_hashes(texts: pa.Array | pa.ChunkedArray, lower: bool = False) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(
+    texts: pa.Array | pa.ChunkedArray, lower: bool = False, separators: tuple[int, ...] = SEPARATORS
+) -> tuple[np.ndarray, np.ndarray]:
     """The hashes of all words in order, and the number of the first word of each text, with the total at the end.
 
-    ``lower`` takes A-Z as a-z.
+    ``lower`` takes A-Z as a-z. ``separators`` are the bytes between words.
     """
     data, edges = bytes_of(texts)
     apart = np.zeros(256, bool)
-    apart[list(SEPARATORS)] = True
+    apart[list(separators)] = True
     inside = ~apart[data]
     begins = inside.copy()
     begins[1:] &= ~inside[:-1]
