@@ -180,8 +180,8 @@ def _sample(documents: DataFrame) -> tuple[list[np.ndarray], np.ndarray, np.ndar
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "good", "words", "row"])
 
     found = documents.select(F.col("doc_id").cast("long"), *DESCRIBED[1:], "good").mapInArrow(extract, "doc_id long, good int, words binary, row binary").collect()
-    found.sort(key=lambda r: (r.doc_id, bytes(r.words)))
-    rows = np.array([np.frombuffer(r.row) for r in found]).reshape(len(found), -1)
+    found.sort(key=lambda r: (r.doc_id is not None, r.doc_id or 0, bytes(r.words)))
+    rows = np.array([np.frombuffer(r.row) for r in found])
     return [np.frombuffer(r.words, np.uint32) for r in found], rows, np.array([r.good or 0 for r in found])
 
 
@@ -201,7 +201,7 @@ def train(spark: SparkSession, documents: DataFrame, labels: DataFrame) -> Quali
     one_in = documents.count() // SAMPLE_UNLABELLED + 1
     others = documents.select(*DESCRIBED, F.lit(None).cast("int").alias("good")).where(F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(one_in)) == 0)
     more_words, more_rows, _ = _sample(others.join(F.broadcast(chosen.select("doc_id")), "doc_id", "left_anti"))
-    return co_train(words, rows, good, more_words, more_rows)
+    return co_train(words, rows, good, more_words, more_rows.reshape(-1, rows.shape[1]))
 
 
 def score_quality(spark: SparkSession, documents: DataFrame, labels: DataFrame) -> DataFrame:

@@ -146,9 +146,9 @@ class ByteLevelTokenizer:
             for i, ids in zip(group, self._merge_rows([encoded[i] for i in group])):
                 merged[i] = ids
             start = end
-        for special, token_id in self.special.items():
-            if special in pieces:
-                merged[pieces.index(special)] = token_id.to_bytes(4, "little")
+        for i, piece in enumerate(pieces):
+            if piece in self.special:
+                merged[i] = self.special[piece].to_bytes(4, "little")
         return merged
 
     def _merge_rows(self, pieces: list[bytes]) -> list[bytes]:
