@@ -10,9 +10,9 @@ from paddock.llm.tokenizer import BREAK, SPAN_CHARS, UNKNOWN, ByteLevelTokenizer
 
 # Pieces of up to this many bytes are remembered, by their bytes as three integers.
 KEY_BYTES = 24
-SLOT_BITS = 22
+SLOT_BITS = 21
 # Ids held for remembered pieces before the memory starts afresh.
-POOL_IDS = 8_000_000
+POOL_IDS = 4_000_000
 # Odd numbers that spread the three integers of a key over the slots.
 SPREAD = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9], np.uint64)
 # Of a number of bytes, the part of a little-endian integer that holds them.

@@ -24,8 +24,7 @@ def tokenizer_file(name: str = "byte_bpe_50k.json") -> str:
 def encoded_documents(spark: SparkSession, root: str) -> DataFrame:
     """Digests of every document's token ids and of the text that they decode to."""
     documents = read_table(spark, root, "documents")
-    encoded = lexicon.encode_texts(spark, documents, tokenizer_file())
-    return lexicon.decode_ids(spark, encoded, tokenizer_file()).select(
+    return lexicon.encode_texts(spark, documents, tokenizer_file(), decode=True).select(
         "doc_id",
         "n_tokens",
         F.sha2("token_ids", 256).alias("ids_sha256"),

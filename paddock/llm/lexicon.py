@@ -27,7 +27,7 @@ from paddock.llm.tokenizer import ByteLevelTokenizer, share_tokenizer, tokenizer
 
 LEXICON_WORDS = 65_536
 # Distinct words that a task counts before it hands them on.
-COUNTED_WORDS = 500_000
+COUNTED_WORDS = 150_000
 PARTS = ("edges", "targets", "skips", "final", "starts", "ids")
 
 
@@ -141,12 +141,21 @@ class Lexicon:
         return found
 
 
-def frequent_words(counts: DataFrame, tokenizer: ByteLevelTokenizer, limit: int) -> dict[bytes, bytes]:
+def frequent_words(spark: SparkSession, counts: DataFrame, tokenizer: ByteLevelTokenizer, limit: int) -> dict[bytes, bytes]:
     """The most frequent words that are one piece with the space before them, and their ids.
 
-    ``limit`` bounds what reaches the driver; a word beyond it is merged, not lost.
+    ``limit`` bounds what reaches the driver: words are taken down to a count, in steps of a
+    twelfth, above which no more than ``limit`` are left. The others are merged, not lost.
     """
-    rows = counts.orderBy(F.desc("count"), "word").limit(limit).collect()
+    folder = new_workspace(spark, "words")
+    counts.where("count > 1").withColumn("level", F.floor(F.log2("count") * 8)).write.parquet(folder)
+    counted, total, least = spark.read.parquet(folder), 0, None
+    for row in counted.groupBy("level").agg(F.count("*").alias("words")).orderBy(F.desc("level")).collect():
+        total += row.words
+        if total > limit:
+            break
+        least = row.level
+    rows = counted.where(F.col("level") >= least).select("word").collect() if least is not None else []
     words = [word for row in rows if tokenizer.pieces(word := f" {row.word}") == [word]]
     return {w.encode(): ids for w, ids in zip(words, tokenizer.merge(words))}
 
@@ -174,18 +183,31 @@ def _encoder(model_json: str, lexicon_name: str) -> TextEncoder:
     return TextEncoder(tokenizer, look_up_or_merge)
 
 
+def decode_batch(tokenizer: ByteLevelTokenizer, ids: list[np.ndarray | None]) -> list[str | None]:
+    """The text of each array of ids. Bytes that are no UTF-8 become U+FFFD."""
+    token = tokenizer.bytes_of_id.__getitem__
+    return [None if i is None else b"".join(map(token, i.tolist())).decode(errors="replace") for i in ids]
+
+
 def encode_texts(
-    spark: SparkSession, documents: DataFrame, tokenizer_path: str, text: str = "text", key: str = "doc_id", lexicon_words: int = LEXICON_WORDS
+    spark: SparkSession,
+    documents: DataFrame,
+    tokenizer_path: str,
+    text: str = "text",
+    key: str = "doc_id",
+    lexicon_words: int = LEXICON_WORDS,
+    decode: bool = False,
 ) -> DataFrame:
-    """The token ids of every whole text: ``key``, n_tokens, token_ids.
+    """The token ids of every whole text: ``key``, n_tokens, token_ids, decoded.
 
-    token_ids holds little-endian unsigned 32-bit integers. A null text counts as empty and
-    has no tokens. A special token written in a text gets its own id, as the ``tokenizers``
-    library does. There is one row for each row of ``documents``, whatever its key; other
-    columns are left out. An empty table gives an empty result.
+    token_ids holds little-endian unsigned 32-bit integers. decoded is null, or with
+    ``decode`` the text that the ids give, made in the same pass. A null text counts as empty
+    and has no tokens. A special token written in a text gets its own id, as the
+    ``tokenizers`` library does. There is one row for each row of ``documents``, whatever its
+    key; other columns are left out. An empty table gives an empty result.
     """
     model = share_tokenizer(spark, tokenizer_path)
-    lexicon = share_lexicon(spark, frequent_words(count_words(documents, text), tokenizer_of(model.value), lexicon_words))
+    lexicon = share_lexicon(spark, frequent_words(spark, count_words(documents, text), tokenizer_of(model.value), lexicon_words))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(model.value, lexicon)
@@ -193,29 +215,34 @@ def encode_texts(
             for start in range(0, len(whole), 500):
                 batch = whole.slice(start, 500)
                 ids = list(encoder.encode(texts_of(batch.column(1))))
-                columns = [batch.column(0), pa.array([len(i) for i in ids], pa.int64()), pa.array([i.astype("<u4", copy=False).tobytes() for i in ids], pa.binary())]
-                yield pa.RecordBatch.from_arrays(columns, [key, "n_tokens", "token_ids"])
+                columns = [
+                    batch.column(0),
+                    pa.array([len(i) for i in ids], pa.int64()),
+                    pa.array([i.astype("<u4", copy=False).tobytes() for i in ids], pa.binary()),
+                    pa.array(decode_batch(encoder.tokenizer, ids) if decode else [None] * len(ids), pa.string()),
+                ]
+                yield pa.RecordBatch.from_arrays(columns, [key, "n_tokens", "token_ids", "decoded"])
 
     kind = documents.schema[key].dataType.simpleString()
-    return documents.select(key, text).mapInArrow(encode, f"`{key}` {kind}, n_tokens long, token_ids binary")
+    return documents.select(key, text).mapInArrow(encode, f"`{key}` {kind}, n_tokens long, token_ids binary, decoded string")
 
 
 def decode_ids(spark: SparkSession, encoded: DataFrame, tokenizer_path: str, column: str = "token_ids") -> DataFrame:
     """``encoded`` with the column ``decoded``: the text of each row's ids, special tokens included.
 
     Bytes that are no UTF-8, which only ids from elsewhere can give, become U+FFFD. Null ids
-    give a null text.
+    give a null text. A column that is already called decoded is replaced.
     """
     model = share_tokenizer(spark, tokenizer_path)
+    plain = encoded.drop("decoded")
 
-    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        token = tokenizer_of(model.value).bytes_of_id.__getitem__
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
             for start in range(0, len(whole), 500):
                 batch = whole.slice(start, 500)
-                ids = (None if v is None else np.frombuffer(v, "<u4").tolist() for v in batch.column(column).to_pylist())
-                texts = [None if i is None else b"".join(map(token, i)).decode(errors="replace") for i in ids]
-                yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], [*batch.schema.names, "decoded"])
+                ids = [None if v is None else np.frombuffer(v, "<u4") for v in batch.column(column).to_pylist()]
+                texts = pa.array(decode_batch(tokenizer_of(model.value), ids), pa.string())
+                yield pa.RecordBatch.from_arrays([*batch.columns, texts], [*batch.schema.names, "decoded"])
 
-    kinds = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in encoded.schema)
-    return encoded.mapInArrow(decode, f"{kinds}, decoded string")
+    kinds = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in plain.schema)
+    return plain.mapInArrow(run, f"{kinds}, decoded string")
