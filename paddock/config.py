@@ -14,9 +14,10 @@ import uuid
 from dataclasses import dataclass, field
 from datetime import datetime, timezone
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, SparkSession
 
 _CONF_LOCK = threading.Lock()
+LAYER_PROPERTY = "racing.lake.layer"
 # Layer databases created by this process, the only ones a rebuild may drop.
 _CREATED_LAYERS: set[str] = set()
 
@@ -52,27 +53,25 @@ class Lake:
         return f"{self.presentation_path}/{name}"
 
     def create_layers(self, spark: SparkSession, replace: bool = False) -> None:
-        """Create both layer databases at their folders; ``replace`` drops them first.
+        """Create both layer databases at their folders; ``replace`` starts a backfill.
 
-        Dropping with CASCADE removes the managed tables and their files, so a
-        replay that starts here starts from empty layers. Only layers this process
-        created are dropped: layers holding another run's files are left alone and
-        the call fails, so the caller decides about those files (or uses a new root).
+        A backfill drops layers that this process created. Those of an earlier process
+        stay, and the backfill overwrites their tables one by one. A database that no
+        lake made is never taken over: the call fails.
         """
         for db, path in (
             (self.processed_db, self.processed_path),
             (self.presentation_db, self.presentation_path),
         ):
             key = f"{spark.sparkContext.applicationId}|{db}|{path}"
-            if replace and spark.catalog.databaseExists(db):
-                if key not in _CREATED_LAYERS:
-                    raise RuntimeError(
-                        f"database {db} holds tables this run did not create; "
-                        "drop it yourself or rebuild into a new lake root"
-                    )
+            if spark.catalog.databaseExists(db) and key not in _CREATED_LAYERS:
+                described = spark.sql(f"DESCRIBE DATABASE EXTENDED {db}").collect()
+                if not any(LAYER_PROPERTY in str(row[1]) for row in described):
+                    raise RuntimeError(f"database {db} was not made by a lake; choose another name")
+            elif replace and spark.catalog.databaseExists(db):
                 spark.sql(f"DROP DATABASE {db} CASCADE")
             if not spark.catalog.databaseExists(db):
-                spark.sql(f"CREATE DATABASE {db} LOCATION '{path}'")
+                spark.sql(f"CREATE DATABASE {db} LOCATION '{path}' WITH DBPROPERTIES ('{LAYER_PROPERTY}' = 'true')")
                 _CREATED_LAYERS.add(key)
 
 
@@ -81,11 +80,12 @@ class Batch:
     """One load: where the data came from, which delivery, and the load time.
 
     ``load_time`` of None stamps rows with the query's ``current_timestamp()``; a fixed
-    value makes the audit columns reproducible.
+    value makes the audit columns reproducible. Where rows of several deliveries load
+    together, ``file_date`` is the column that tells them apart.
     """
 
     data_source: str
-    file_date: str | None = None
+    file_date: str | Column | None = None
     load_time: datetime | None = field(default=None)
 
     def for_date(self, file_date: str | None) -> "Batch":

@@ -114,6 +114,21 @@ def _results_through(spark: SparkSession, root: str, file_date: str | None, by_d
     return lake, file_date
 
 
+_LOADED_RESULTS: dict[str, Lake] = {}
+
+
+def _loaded_results(spark: SparkSession, root: str) -> Lake:
+    """A lake with every results delivery loaded, shared by the jobs that only read it.
+
+    New or rewritten files under ``root`` give a new one.
+    """
+    key = f"{spark.sparkContext.applicationId}|{root}|{_store(spark, root).version('results')}"
+    lake = _LOADED_RESULTS.get(key)
+    if lake is None or not spark.catalog.tableExists(lake.processed("results")):
+        lake = _LOADED_RESULTS[key] = _results_through(spark, root, None)[0]
+    return lake
+
+
 def ingest_results(spark: SparkSession, root: str, file_date: str | None = None) -> DataFrame:
     """The results table after loading every delivery up to ``file_date`` in order,
     each replacing only the races it carries."""
@@ -139,20 +154,22 @@ def ingest_delivery(spark: SparkSession, root: str, file_date: str | None = None
 
 def read_processed_results_by_path(spark: SparkSession, root: str) -> DataFrame:
     """The processed results folder read by path, race_id kept as BIGINT."""
-    lake, _ = _results_through(spark, root, None)
+    lake = _loaded_results(spark, root)
     schema = spark.table(lake.processed("results")).schema
     return spark.read.schema(schema).parquet(lake.processed_folder("results"))
 
 
 def results_partition_profile(spark: SparkSession, root: str) -> DataFrame:
     """Stored race partitions of the processed results table with their row counts."""
-    lake, _ = _results_through(spark, root, None)
+    lake = _loaded_results(spark, root)
     return tables.partition_profile(spark, lake.processed("results"), "race_id")
 
 
 def results_rows_per_race(spark: SparkSession, root: str, file_date: str | None = None) -> DataFrame:
     """Load check: rows per race delivered by ``file_date``, newest race first."""
-    lake, d = _results_through(spark, root, file_date)
+    store = _store(spark, root)
+    d = file_date or _latest(store)
+    lake = _loaded_results(spark, root) if d == _latest(store) else _results_through(spark, root, d)[0]
     delivered = analytics.delivery_race_ids(_store(spark, root).table("results"), d)
     counts = aggregates.group_count(spark.table(lake.processed("results")), ["race_id"])
     joined = delivered.join(counts, delivered.race_id.eqNullSafe(counts.race_id), "left").select(
@@ -163,7 +180,7 @@ def results_rows_per_race(spark: SparkSession, root: str, file_date: str | None
 
 def _changed_results(spark: SparkSession, root: str, change) -> DataFrame:
     """Apply ``change`` to the loaded results and write it to a new location."""
-    lake, _ = _results_through(spark, root, None)
+    lake = _loaded_results(spark, root)
     changed = change(spark.table(lake.processed("results")))
     path = new_workspace(spark, "results-changed")
     changed.write.mode("errorifexists").parquet(path)
@@ -206,7 +223,7 @@ def delete_pointless_results(spark: SparkSession, root: str) -> DataFrame:
 
 def results_position_at_most(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
     """Loaded results placed at or above ``n``."""
-    lake, _ = _results_through(spark, root, None)
+    lake = _loaded_results(spark, root)
     return spark.table(lake.processed("results")).where(F.col("position") <= F.lit(n))
 
 
@@ -453,7 +470,7 @@ def _master(spark: SparkSession, root: str, one_pass: bool = True) -> driver_mas
 
     Readers of the history use the one-pass build, which equals the daily replay.
     """
-    key = f"{spark.sparkContext.applicationId}|{root}"
+    key = f"{spark.sparkContext.applicationId}|{root}|{_store(spark, root).version('driver_updates')}"
     return driver_master.shared_driver_master(
         spark, _t(spark, root, "driver_updates"), key, new_workspace(spark, "driver-master"), one_pass
     )

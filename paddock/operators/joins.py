@@ -5,7 +5,6 @@ estimated size is under ``spark.sql.autoBroadcastJoinThreshold``, and adaptive
 execution re-checks the measured size of each shuffled side at run time: it turns
 a sort-merge join into a broadcast when a side proves small (a latest-snapshot
 dimension, one delivery's races) and splits skewed partitions when it does not.
-``broadcast_if_small`` is for callers that want an explicit, counted bound instead.
 """
 
 from __future__ import annotations
@@ -13,27 +12,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Broadcast a side only when it holds at most this many rows.
-BROADCAST_ROW_LIMIT = 200_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """``broadcast(df)`` when ``df`` has at most ``max_rows`` rows, else ``df`` unchanged.
-
-    The check reads at most ``max_rows + 1`` rows, so it stays cheap for a large side.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
-def join_race_circuits(races: DataFrame, circuits: DataFrame, check_size: bool = False) -> DataFrame:
+def join_race_circuits(races: DataFrame, circuits: DataFrame) -> DataFrame:
     """Processed races with their circuit's location; NULL or unknown circuits drop.
 
     Output: race_id, race_year, race_name, race_date, circuit_location.
     """
     c = circuits.select("circuit_id", F.col("location").alias("circuit_location"))
-    if check_size:
-        c = broadcast_if_small(c)
     return races.join(c, "circuit_id", "inner").select(
         "race_id",
         "race_year",
@@ -48,7 +32,6 @@ def join_star(
     race_circuits: DataFrame,
     drivers: DataFrame,
     constructors: DataFrame,
-    check_size: bool = False,
 ) -> DataFrame:
     """Processed results joined to races-with-circuits, drivers and teams (inner joins).
 
@@ -62,11 +45,8 @@ def join_star(
         F.col("nationality").alias("driver_nationality"),
     )
     t = constructors.select("constructor_id", F.col("name").alias("team"))
-    rc = race_circuits
-    if check_size:
-        d, t, rc = broadcast_if_small(d), broadcast_if_small(t), broadcast_if_small(rc)
     return (
-        results.join(rc, "race_id", "inner")
+        results.join(race_circuits, "race_id", "inner")
         .join(d, "driver_id", "inner")
         .join(t, "constructor_id", "inner")
     )

@@ -214,14 +214,19 @@ def prepare(df: DataFrame, lake: Lake, dataset: str) -> None:
         )
 
 
-def store(df: DataFrame, lake: Lake, dataset: str) -> None:
-    """Write processed rows the way the dataset is kept (call ``prepare`` first)."""
+def store(df: DataFrame, lake: Lake, dataset: str, afresh: bool = False) -> None:
+    """Write processed rows the way the dataset is kept (call ``prepare`` first).
+
+    ``afresh`` replaces a table whole that otherwise keeps what the rows don't cover.
+    """
     spec = SPECS[dataset]
     name = lake.processed(dataset)
     if spec.store == "table":
-        tables.write_table(df, name)
+        tables.write_table(df, name, lake.processed_folder(dataset))
     elif spec.store == "partitioned":
-        tables.write_partitioned(df, name, spec.partition_by)
+        tables.write_partitioned(df, name, spec.partition_by, lake.processed_folder(dataset))
+    elif spec.store == "partitions" and afresh:
+        tables.write_partitioned(df, name, spec.partition_by, lake.processed_folder(dataset), small_groups=True)
     elif spec.store == "partitions":
         tables.replace_partitions(
             df, name, spec.partition_by, lake.processed_folder(dataset), register=False
@@ -295,15 +300,14 @@ def ingest_delivery(
     lake: Lake,
     batch: Batch,
     datasets: Sequence[str] = DATED_ORDER + FULL_LOAD_ORDER,
-    register_existing: bool = True,
+    afresh: bool = False,
 ) -> DataFrame:
     """Load one whole delivery; returns rows read per dataset.
 
     The datasets load in order and the first failure stops the run, naming the
     dataset. Each count is observed while the write runs, so it is the number of
     rows the load read (exact repeats included) at no cost of a second scan.
-    ``register_existing=False`` skips looking for files an earlier process left,
-    for layers the caller has just created empty.
+    ``afresh`` lets nothing of earlier deliveries survive, for the first one of a backfill.
     """
     spark = deliveries.spark
     counts: list[tuple[str, int]] = []
@@ -312,10 +316,10 @@ def ingest_delivery(
         try:
             raw = deliveries.read(dataset, batch.file_date if spec.dated else None)
             out = transform(raw, dataset, batch)
-            if register_existing:
+            if not afresh:
                 prepare(out, lake, dataset)
             seen = Observation(f"rows_{dataset}")
-            store(out.observe(seen, F.count(F.lit(1)).alias("rows")), lake, dataset)
+            store(out.observe(seen, F.count(F.lit(1)).alias("rows")), lake, dataset, afresh)
             counts.append((dataset, int(seen.get["rows"])))
         except Exception as exc:
             raise RuntimeError(f"loading {dataset} for delivery {batch.file_date} failed") from exc

@@ -217,8 +217,8 @@ def head_to_head_rank(
         ranks = new
         dangling = stats["dangling"] or 0.0
         if stats["delta"] is not None and stats["delta"] < tol:
-            break
-    return ranks.select(F.col("driverId").alias("driver_id"), F.col("r").alias("score"))
+            return ranks.select(F.col("driverId").alias("driver_id"), F.col("r").alias("score"))
+    raise RuntimeError(f"the scores still change by more than {tol} after {max_iter} rounds")
 
 
 def brute_force_head_to_head(places: pd.DataFrame, damping: float = 0.85, iters: int = 1000) -> dict[int, float]:

@@ -90,7 +90,7 @@ def race_results_for_delivery(
     file_date: str,
     created: datetime | None = None,
     delivered_races: DataFrame | None = None,
-    register_existing: bool = True,
+    afresh: bool = False,
 ) -> DataFrame:
     """Denormalize one delivery's results into race_results, replacing only its races.
 
@@ -101,7 +101,7 @@ def race_results_for_delivery(
     ``delivered_races`` (one ``race_id`` column, e.g. the distinct race ids of the raw
     delivery) lets the results scan read only those race partitions: the semi join
     on the partition column turns into dynamic partition pruning, so a delivery of a
-    few races does not scan every race ever loaded.
+    few races does not scan every race ever loaded. ``afresh`` replaces the whole table.
     """
     results = spark.table(lake.processed("results"))
     if delivered_races is not None:
@@ -117,8 +117,10 @@ def race_results_for_delivery(
     )
     name = lake.presentation("race_results")
     path = lake.presentation_folder("race_results")
-    if register_existing:
-        tables.register_existing(out, name, "race_id", path)
+    if afresh:
+        tables.write_partitioned(out, name, "race_id", path, small_groups=True)
+        return spark.table(name)
+    tables.register_existing(out, name, "race_id", path)
     tables.replace_partitions(out, name, "race_id", path, register=False)
     return spark.table(name)
 
@@ -195,7 +197,8 @@ def race_results_all(
     """Rebuild the whole race_results table from raw deliveries; returns the table."""
     spark = results.sparkSession
     out = race_results_from_raw(results, races, circuits, drivers, constructors, created)
-    tables.write_partitioned(out, lake.presentation("race_results"), "race_id", small_groups=True)
+    path = lake.presentation_folder("race_results")
+    tables.write_partitioned(out, lake.presentation("race_results"), "race_id", path, small_groups=True)
     return spark.table(lake.presentation("race_results"))
 
 

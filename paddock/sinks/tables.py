@@ -12,6 +12,7 @@ location.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.errors import AnalysisException
@@ -22,6 +23,7 @@ from ..config import session_conf
 from ..functions.columns import align_columns
 
 OVERWRITE_MODE = "spark.sql.sources.partitionOverwriteMode"
+DROPPED_AT_ONCE = 500
 
 
 def _keys(by: str | Sequence[str]) -> list[str]:
@@ -40,8 +42,11 @@ def _balanced(df: DataFrame, by: Sequence[str], small_groups: bool = False) -> D
     lands in one task, so the file count is set by the groups, not by the tasks.
     """
     if small_groups:
-        n = df.sparkSession.sparkContext.defaultParallelism
-        return df.repartition(n, *by)
+        spark = df.sparkSession
+        n = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+        # Rows without a key are no small group; they are spread by their content.
+        unkeyed = F.greatest(*(F.col(c).isNull() for c in by), F.lit(False))
+        return df.repartition(n, *by, F.when(unkeyed, F.xxhash64(*df.columns)))
     return df.hint("rebalance", *by)
 
 
@@ -54,17 +59,18 @@ def write_path(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> No
     w.parquet(path)
 
 
-def write_table(df: DataFrame, name: str) -> None:
-    """Replace a managed table."""
-    df.write.mode("overwrite").format("parquet").saveAsTable(name)
+def write_table(df: DataFrame, name: str, path: str) -> None:
+    """Replace the table kept at ``path``, whether or not this process's catalog knows it yet."""
+    df.write.mode("overwrite").format("parquet").option("path", path).saveAsTable(name)
 
 
-def write_partitioned(df: DataFrame, name: str, by: str | Sequence[str], small_groups: bool = False) -> None:
-    """Replace a whole partitioned table; no partition of the old table survives."""
+def write_partitioned(
+    df: DataFrame, name: str, by: str | Sequence[str], path: str, small_groups: bool = False
+) -> None:
+    """Replace the whole partitioned table kept at ``path``; no partition of the old table survives."""
     keys = _keys(by)
-    _balanced(align_columns(df, keys), keys, small_groups).write.mode("overwrite").format(
-        "parquet"
-    ).partitionBy(*keys).saveAsTable(name)
+    balanced = _balanced(align_columns(df, keys), keys, small_groups)
+    balanced.write.mode("overwrite").format("parquet").option("path", path).partitionBy(*keys).saveAsTable(name)
 
 
 def _has_files(spark: SparkSession, path: str) -> bool:
@@ -166,23 +172,23 @@ def reload_partitions(
     """Drop the partitions ``df`` holds, then append ``df``.
 
     Ends in the same state as ``replace_partitions`` but is not atomic: a failure
-    between the two steps leaves the delivered partitions missing. The partition
-    values to drop are distinct keys of the delivery (one per race), collected to
-    the driver to build the DROP statement.
+    between the two steps leaves the delivered partitions missing. Dropping a partition
+    of a table over an outside folder keeps its files, so the rows are written in
+    dynamic overwrite mode, which replaces whatever a delivered partition's folder holds.
+    The partition values to drop are distinct keys of the delivery (one per race); they
+    reach the driver in turn and are dropped many at a time.
     """
     spark = df.sparkSession
     if not spark.catalog.tableExists(name):
         replace_partitions(df, name, by, path)
         return
-    values = [r[0] for r in df.select(by).distinct().collect()]
-    specs = []
-    for v in values:
-        literal = "NULL" if v is None else (f"'{v}'" if isinstance(v, str) else str(v))
-        specs.append(f"PARTITION ({by} = {literal})")
-    for spec in specs:
-        spark.sql(f"ALTER TABLE {name} DROP IF EXISTS {spec}")
+    for some in batched(df.select(by).distinct().toLocalIterator(), DROPPED_AT_ONCE):
+        literals = ("NULL" if v is None else f"'{v}'" if isinstance(v, str) else str(v) for (v,) in some)
+        specs = ", ".join(f"PARTITION ({by} = {literal})" for literal in literals)
+        spark.sql(f"ALTER TABLE {name} DROP IF EXISTS {specs}")
     target = spark.table(name).columns
-    _balanced(align_columns(df, [by], order=target), [by], True).write.insertInto(name, overwrite=False)
+    with session_conf(spark, OVERWRITE_MODE, "dynamic"):
+        _balanced(align_columns(df, [by], order=target), [by], True).write.insertInto(name, overwrite=True)
     spark.catalog.refreshTable(name)
 
 

@@ -24,6 +24,13 @@ from pyspark.sql.types import IntegerType, StructField, StructType
 from . import readers, schemas
 
 
+def files_version(spark: SparkSession, paths: list[str]) -> str:
+    """A digest of the names, sizes and times of the files at some paths; no file is read."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(paths)
+    count, digest = files.agg(F.count("path"), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()
+    return f"{count}-{digest}"
+
+
 class DeliveryStore:
     """Interface: read one dataset of one delivery, and list delivery dates."""
 
@@ -35,6 +42,14 @@ class DeliveryStore:
     def file_dates(self, dataset: str = "results") -> list[str]:
         raise NotImplementedError
 
+    def version(self, *datasets: str) -> str:
+        """A value that changes when a file of the datasets is added, removed or rewritten."""
+        return files_version(self.spark, [self.pattern(dataset) for dataset in datasets])
+
+    def pattern(self, dataset: str) -> str:
+        """A path pattern of all files of a dataset."""
+        raise NotImplementedError
+
 
 class TableDeliveries(DeliveryStore):
     """Deliveries kept as ``<root>/<dataset>.parquet`` tables with a ``file_date`` column."""
@@ -43,6 +58,9 @@ class TableDeliveries(DeliveryStore):
         self.spark = spark
         self.root = root.rstrip("/")
 
+    def pattern(self, dataset: str) -> str:
+        return f"{self.root}/{dataset}.parquet"
+
     def table(self, dataset: str) -> DataFrame:
         """Every delivery of a dataset, typed by its raw schema (plus ``file_date`` if dated).
 
@@ -77,6 +95,9 @@ class FileDeliveries(DeliveryStore):
         self.spark = spark
         self.root = root.rstrip("/")
 
+    def pattern(self, dataset: str) -> str:
+        return self.path(dataset, "*" if dataset in schemas.DATED else None)
+
     def path(self, dataset: str, file_date: str | None = None) -> str:
         names = {
             "circuits": "circuits.csv",

@@ -19,6 +19,7 @@ def data_dir(scale: str) -> str:
 
 @pytest.fixture(scope="session")
 def spark():
+    from pyspark import SparkConf
     from pyspark.sql import SparkSession
 
     scratch = tempfile.mkdtemp(prefix="paddock-tests-")
@@ -31,12 +32,10 @@ def spark():
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.sources.parallelPartitionDiscovery.parallelism", "16")
         .config("spark.sql.warehouse.dir", os.path.join(scratch, "warehouse"))
+        # One machine, so a local folder can stand in for the shared one where none is set.
+        .config("spark.checkpoint.dir", SparkConf().get("spark.checkpoint.dir", os.path.join(scratch, "checkpoints")))
         .getOrCreate()
     )
-    # Tests run on one machine, so a local folder stands in for the shared one
-    # when the session does not name a checkpoint folder.
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", os.path.join(scratch, "checkpoints"))
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

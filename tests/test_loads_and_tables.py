@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
+import dataclasses
 import os
+import uuid
+from collections import Counter
 
 import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
+from conftest import data_dir
 from fixtures import golden_season, write_tables
 from paddock.config import Batch, new_lake, utc
 from paddock.plans import ingest as ing
+from paddock.plans.backfill import load_new_delivery, rebuild_lake
 from paddock.plans import publishing
 from paddock.sinks import tables
 from paddock.sources import raw_scans, readers, schemas
@@ -193,3 +198,43 @@ def test_landing_dates_are_listed_in_order(spark, tmp_path):
     for d in ("2021-04-18", "2021-03-21", "2021-03-28"):
         spark.createDataFrame(rows, schemas.RESULTS).write.json(f"{landing}/{d}/results.json")
     assert FileDeliveries(spark, landing).file_dates("results") == ["2021-03-21", "2021-03-28", "2021-04-18"]
+
+
+def as_next_process(spark, lake):
+    """The same folders under names that the catalog doesn't know, as a new process finds them."""
+    return dataclasses.replace(lake, processed_db=f"{lake.processed_db}_next", presentation_db=f"{lake.presentation_db}_next")
+
+
+def rows_of(table):
+    return Counter(map(tuple, table.drop("created_date").select(sorted(set(table.columns) - {"created_date"})).collect()))
+
+
+def test_second_process_loads_a_delivery_and_rebuilds(spark):
+    store = TableDeliveries(spark, data_dir("sf0.001"))
+    latest = store.file_dates("results")[-1]
+    lake = new_lake(spark)
+    rebuild_lake(store, lake, "s", before=latest)
+    daily = as_next_process(spark, lake)
+    batch = Batch("s", latest, utc(2024, 5, 1))
+    loaded = rows_of(load_new_delivery(store, daily, batch))
+    assert rows_of(load_new_delivery(store, daily, batch)) == loaded
+    assert rows_of(rebuild_lake(store, new_lake(spark), "s")) == loaded
+    assert rows_of(rebuild_lake(store, as_next_process(spark, daily), "s")) == loaded
+
+
+def test_reload_by_drop_leaves_no_old_rows_in_outside_folders(spark, tmp_path):
+    path, name = str(tmp_path / "t"), f"reload_{uuid.uuid4().hex[:8]}"
+    old = spark.createDataFrame([(1, 1), (2, 1), (3, 2), (4, None)], "x int, race_id int")
+    tables.write_partitioned(old, name, "race_id", path)
+    for _ in range(2):
+        tables.reload_partitions(spark.createDataFrame([(9, 1), (8, None)], "x int, race_id int"), name, "race_id", path)
+        assert {(r.x, r.race_id) for r in spark.table(name).collect()} == {(9, 1), (8, None), (3, 2)}
+    spark.sql(f"DROP TABLE {name}")
+
+
+def test_rows_without_a_race_are_spread_over_tasks(spark):
+    df = spark.range(8000).select("id", F.when(F.col("id") % 2 == 0, F.col("id") % 50).alias("race_id"))
+    parts = tables._balanced(df, ["race_id"], small_groups=True).withColumn("task", F.spark_partition_id())
+    unkeyed = [r["count"] for r in parts.where("race_id is null").groupBy("task").count().collect()]
+    assert len(unkeyed) > 4 and max(unkeyed) < 2 * 4000 / len(unkeyed)
+    assert parts.where("race_id is not null").groupBy("race_id").agg(F.countDistinct("task").alias("n")).where("n > 1").count() == 0

@@ -39,6 +39,23 @@ def test_results_stream_replaces_races_and_survives_restart(spark, tmp_path):
     assert streams.fresh_table(spark, lake.processed("results")).count() == 8
 
 
+@pytest.mark.parametrize("files_per_batch", [1, 1000])
+def test_results_stream_keeps_a_delivery_in_several_files_and_ignores_late_ones(spark, tmp_path, files_per_batch):
+    rows = [r[:-1] + ("2021-03-28",) for r in golden_season("2021-03-21")["results"]]
+    old = [r[:-1] + ("2021-03-01",) for r in rows[:2]]
+    lake = new_lake(spark)
+    lake.create_layers(spark)
+    landing, ckpt = str(tmp_path / "in"), str(tmp_path / "ckpt")
+    for name, some in (("a", rows[::2]), ("b", rows[1::2]), ("late", old)):
+        _land(spark, some, f"{landing}/{name}")
+        streams.run_to_end(
+            streams.start_results_stream(spark, f"{landing}/*", lake, ckpt, "s", files_per_batch=files_per_batch)
+        )
+    table = streams.fresh_table(spark, lake.processed("results"))
+    assert table.count() == len(rows)
+    assert {r.file_date for r in table.select("file_date").collect()} == {"2021-03-28"}
+
+
 def test_lap_times_stream_appends_each_file_once(spark, tmp_path):
     landing, out, ckpt = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "ckpt")
     rows = [(1, 1, lap, 1, "1:30.000", 90000) for lap in range(1, 11)]
