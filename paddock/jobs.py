@@ -23,7 +23,7 @@ from .config import Batch, Lake, new_lake, new_workspace
 from .operators import aggregates
 from .functions.columns import rescore
 from .operators.changes import delete_where, update_where
-from .plans import analytics, driver_master, publishing, quality, reporting
+from .plans import analytics, driver_master, publishing, quality, race_pace, reporting
 from .plans import ingest as ing
 from .plans.backfill import rebuild_lake, shared_lake
 from .sinks import tables
@@ -462,6 +462,41 @@ def driver_dimension_history(spark: SparkSession, root: str) -> DataFrame:
     return quality.driver_dimension_history(_t(spark, root, "drivers"))
 
 
+def lap_time_consistency(spark: SparkSession, root: str) -> DataFrame:
+    """How evenly each driver lapped in each race."""
+    return race_pace.lap_time_consistency(_t(spark, root, "lap_times"), _t(spark, root, "pit_stops"), _t(spark, root, "flag_periods"))
+
+
+def stint_pace(spark: SparkSession, root: str) -> DataFrame:
+    """Length, pace and slowdown of every driver's stints."""
+    return race_pace.stint_pace(_t(spark, root, "lap_times"), _t(spark, root, "pit_stops"), _t(spark, root, "flag_periods"))
+
+
+def race_gap_chart(spark: SparkSession, root: str) -> DataFrame:
+    """Elapsed times, gaps and intervals of every lap."""
+    return race_pace.race_gap_chart(_t(spark, root, "lap_times"))
+
+
+def pit_stop_undercut(spark: SparkSession, root: str) -> DataFrame:
+    """Pit stops that gained the place of the car ahead."""
+    return race_pace.pit_stop_undercut(_t(spark, root, "lap_times"), _t(spark, root, "pit_stops"))
+
+
+def pit_stop_lap_windows(spark: SparkSession, root: str) -> DataFrame:
+    """When in each race drivers stopped."""
+    return race_pace.pit_stop_lap_windows(_t(spark, root, "pit_stops"), _t(spark, root, "results"))
+
+
+def circuit_lap_records(spark: SparkSession, root: str) -> DataFrame:
+    """How each circuit's race lap record fell."""
+    return race_pace.circuit_lap_records(_t(spark, root, "lap_times"), _t(spark, root, "races"))
+
+
+def constructor_reliability(spark: SparkSession, root: str) -> DataFrame:
+    """Teams' retirements against their starts, season by season."""
+    return race_pace.constructor_reliability(_t(spark, root, "results"), _t(spark, root, "races"))
+
+
 # --- the driver master table --------------------------------------------------------
 
 

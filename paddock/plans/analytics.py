@@ -45,10 +45,18 @@ def current_with_season(results: DataFrame, races: DataFrame, distinct: bool = T
 # --- laps -----------------------------------------------------------------------
 
 
+def distinct_by_driver(rows: DataFrame) -> DataFrame:
+    """Rows without exact repeats, dealt out by race and driver.
+
+    Both the removal of repeats and a later grouping by race and driver use this one shuffle.
+    """
+    return rows.repartition("raceId", "driverId").distinct()
+
+
 def lap_time_summary(lap_times: DataFrame) -> DataFrame:
     """Per race and driver: laps, best, mean and total lap time (exact repeats once)."""
     return (
-        lap_times.distinct()
+        distinct_by_driver(lap_times)
         .groupBy(F.col("raceId").alias("race_id"), F.col("driverId").alias("driver_id"))
         .agg(
             F.count(F.lit(1)).alias("laps"),
@@ -61,11 +69,11 @@ def lap_time_summary(lap_times: DataFrame) -> DataFrame:
 
 def fastest_laps_per_race(lap_times: DataFrame) -> DataFrame:
     """Every lap that set its race's fastest time; ties all appear."""
-    laps = lap_times.distinct()
-    best = laps.groupBy(F.col("raceId").alias("_race")).agg(F.min("milliseconds").alias("_best"))
-    hit = laps.join(
+    best = lap_times.groupBy(F.col("raceId").alias("_race")).agg(F.min("milliseconds").alias("_best"))
+    # Repeats are removed among the few laps that are left.
+    hit = lap_times.join(
         best, (F.col("raceId") == F.col("_race")) & (F.col("milliseconds") == F.col("_best")), "inner"
-    )
+    ).distinct()
     return hit.select(
         F.col("raceId").alias("race_id"),
         F.col("driverId").alias("driver_id"),
@@ -92,7 +100,7 @@ def lap_position_changes(lap_times: DataFrame) -> DataFrame:
     and the aggregate share the (race, driver) partitioning, so one shuffle serves
     both.
     """
-    laps = lap_times.distinct()
+    laps = distinct_by_driver(lap_times)
     w = Window.partitionBy("raceId", "driverId").orderBy("lap")
     step = laps.select(
         "raceId",
@@ -146,7 +154,7 @@ def distinct_drivers_per_season_approx(lap_times: DataFrame, races: DataFrame, r
 def pit_stop_summary(pit_stops: DataFrame) -> DataFrame:
     """Stops, total and longest stop time per race and driver (exact repeats once)."""
     return (
-        pit_stops.distinct()
+        distinct_by_driver(pit_stops)
         .groupBy(F.col("raceId").alias("race_id"), F.col("driverId").alias("driver_id"))
         .agg(
             F.countDistinct("stop").alias("stops"),
@@ -209,50 +217,27 @@ def driver_career_summary(results: DataFrame, races: DataFrame) -> DataFrame:
 def cumulative_points_progression(results: DataFrame, races: DataFrame) -> DataFrame:
     """Each driver's running points total through the season, race by race.
 
-    Races order by date (undated last), then race id. The running sum is a
-    two-level prefix sum so no single window holds a whole driver-season: totals per
-    (driver, season, date) get an exclusive prefix over the season's race dates
-    (bounded by the calendar), and a running sum within each date, ordered by race
-    id, adds that offset.
+    Races order by date (undated last), then race id. A window holds one driver's races of
+    one season.
     """
     cur = current_results(results).distinct()
-    r = _races_latest(races)
     per_race = (
-        cur.join(r, "raceId", "inner")
+        cur.join(_races_latest(races), "raceId", "inner")
         .groupBy("raceId", "driverId", "race_year", "round", "date")
         .agg(F.sum(F.coalesce(F.col("points").cast("double"), F.lit(0.0))).alias("points"))
     )
-    by_date = per_race.groupBy("driverId", "race_year", "date").agg(F.sum("points").alias("_day"))
-    before = (
+    so_far = (
         Window.partitionBy("driverId", "race_year")
-        .orderBy(F.col("date").asc_nulls_last())
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
-    offsets = by_date.select(
-        F.col("driverId").alias("_d"),
-        F.col("race_year").alias("_y"),
-        F.col("date").alias("_dt"),
-        F.coalesce(F.sum("_day").over(before), F.lit(0.0)).alias("_offset"),
-    )
-    within = (
-        Window.partitionBy("driverId", "race_year", "date")
-        .orderBy(F.col("raceId").asc())
+        .orderBy(F.col("date").asc_nulls_last(), "raceId")
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    keyed = per_race.join(
-        offsets,
-        (F.col("driverId") == F.col("_d"))
-        & (F.col("race_year") == F.col("_y"))
-        & F.col("date").eqNullSafe(F.col("_dt")),
-        "inner",
-    )
-    return keyed.select(
+    return per_race.select(
         F.col("raceId").alias("race_id"),
         F.col("driverId").alias("driver_id"),
         "race_year",
         "round",
         "points",
-        (F.col("_offset") + F.sum("points").over(within)).alias("cumulative_points"),
+        F.sum("points").over(so_far).alias("cumulative_points"),
     )
 
 

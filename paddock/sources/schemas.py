@@ -156,6 +156,15 @@ CONSTRUCTORS = StructType(
 )
 
 # Dataset name -> raw schema, and which datasets arrive as dated deliveries.
+FLAG_PERIODS = StructType(
+    [
+        StructField("raceId", LongType()),
+        StructField("flag", StringType()),
+        StructField("startLap", IntegerType()),
+        StructField("endLap", IntegerType()),
+    ]
+)
+
 RAW = {
     "circuits": CIRCUITS,
     "races": RACES,
@@ -165,6 +174,7 @@ RAW = {
     "pit_stops": PIT_STOPS,
     "lap_times": LAP_TIMES,
     "qualifying": QUALIFYING,
+    "flag_periods": FLAG_PERIODS,
     "driver_updates": DRIVER_UPDATES,
 }
 DATED = ("circuits", "races", "constructors", "drivers", "results")
