@@ -522,8 +522,11 @@ def driver_merge_history(spark: SparkSession, root: str) -> DataFrame:
     return _master(spark, root).history(spark)
 
 
-def drivers_as_of_version(spark: SparkSession, root: str, version: int = 1) -> DataFrame:
-    return driver_master.as_of_version(spark, _master(spark, root), version)
+def drivers_as_of_version(
+    spark: SparkSession, root: str, version: int = 1, master: driver_master.DriverMaster | None = None
+) -> DataFrame:
+    """The table as one version left it; ``master`` may be one whose history has expired in part."""
+    return driver_master.as_of_version(spark, master or _master(spark, root), version)
 
 
 def drivers_as_of_time(
@@ -536,13 +539,19 @@ def driver_change_history(spark: SparkSession, root: str) -> DataFrame:
     return driver_master.change_history(spark, _master(spark, root))
 
 
+def expired_driver_master(
+    spark: SparkSession, root: str, retain_hours: float = 168, now: datetime | None = None
+) -> driver_master.DriverMaster:
+    """The driver master without old history; reading an expired version of it fails."""
+    now = now or datetime.now(timezone.utc)
+    return driver_master.expire(spark, _master(spark, root), retain_hours, now, new_workspace(spark, "driver-history"))
+
+
 def expire_driver_history(
     spark: SparkSession, root: str, retain_hours: float = 168, now: datetime | None = None
 ) -> DataFrame:
     """History rows that survive expiry; the expired versions become unreadable."""
-    now = now or datetime.now(timezone.utc)
-    m = driver_master.expire(spark, _master(spark, root), retain_hours, now, new_workspace(spark, "driver-history"))
-    return m.history(spark)
+    return expired_driver_master(spark, root, retain_hours, now).history(spark)
 
 
 def drivers_in_id_ranges(

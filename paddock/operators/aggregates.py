@@ -13,16 +13,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def group_sum(df: DataFrame, keys: Sequence[str], value: str, alias: str | None = None) -> DataFrame:
-    """Sum per group, as DOUBLE; an all-NULL group sums to NULL."""
-    return df.groupBy(*keys).agg(F.sum(F.col(value).cast("double")).alias(alias or f"sum_{value}"))
-
-
-def group_count_if(df: DataFrame, keys: Sequence[str], condition: Column, alias: str = "n") -> DataFrame:
-    """Rows per group where ``condition`` is TRUE; 0 when none is."""
-    return df.groupBy(*keys).agg(F.count_if(condition).alias(alias))
-
-
 def group_count(df: DataFrame, keys: Sequence[str], alias: str = "row_count") -> DataFrame:
     """Rows per group, NULL keys forming one group."""
     return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(alias))
@@ -33,11 +23,6 @@ def count_rows(df: DataFrame, alias: str = "row_count") -> DataFrame:
     return df.agg(F.count(F.lit(1)).alias(alias))
 
 
-def distinct_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Distinct values of ``keys`` (NULL as one value)."""
-    return df.select(*keys).distinct()
-
-
 def points_and_wins(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Season totals: ``total_points`` (DOUBLE, NULL if all NULL) and ``wins`` per group."""
     return df.groupBy(*keys).agg(

@@ -8,47 +8,18 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def filter_equals(df: DataFrame, column: str, value) -> DataFrame:
-    """Rows whose ``column`` equals ``value`` (a season, a delivery date)."""
-    return df.where(F.col(column) == F.lit(value))
-
-
-def filter_compare(df: DataFrame, column: str, op: str, value) -> DataFrame:
-    """Rows where ``column <op> value`` for ``op`` in ``< <= > >= = !=``."""
-    c, v = F.col(column), F.lit(value)
-    ops = {
-        "<": c < v,
-        "<=": c <= v,
-        ">": c > v,
-        ">=": c >= v,
-        "=": c == v,
-        "!=": c != v,
-    }
-    return df.where(ops[op])
-
-
 def between(column: str, lo, hi) -> Column:
     """Inclusive range test; NULL for a NULL value."""
     return F.col(column).between(F.lit(lo), F.lit(hi))
 
 
-def filter_between(df: DataFrame, column: str, lo, hi) -> DataFrame:
-    """Rows with ``lo <= column <= hi``."""
-    return df.where(between(column, lo, hi))
-
-
 def any_range(column: str, ranges: Iterable[tuple]) -> Column:
     """OR of inclusive ranges; FALSE for an empty list."""
     cond = F.lit(False)
     for lo, hi in ranges:
         cond = cond | between(column, lo, hi)
     return cond
-
-
-def filter_any_range(df: DataFrame, column: str, ranges: Iterable[tuple]) -> DataFrame:
-    """Rows whose ``column`` lies in any of the inclusive ``ranges``."""
-    return df.where(any_range(column, ranges))

@@ -67,17 +67,12 @@ def empty_history(schema_df: DataFrame) -> DataFrame:
     )
 
 
-def _batch_rows(batches: DataFrame) -> list:
-    # One row per version: a handful of rows reach the driver.
-    return batches.orderBy("version").collect()
-
-
 def check_readable(batches: DataFrame, version: int) -> None:
     """Raise unless ``version`` exists and has not been made unreadable by expiry."""
-    rows = {r.version: r for r in _batch_rows(batches)}
-    if version not in rows:
-        raise ValueError(f"version {version} does not exist (versions 0..{max(rows) if rows else -1})")
-    if not rows[version].readable:
+    row = batches.where(F.col("version") == version).first()
+    if row is None:
+        raise ValueError(f"version {version} does not exist")
+    if not row.readable:
         raise ValueError(f"version {version} was expired and can no longer be read")
 
 

@@ -255,46 +255,6 @@ def ingest(
     return read_processed(spark, lake, dataset)
 
 
-def ingest_circuits(deliveries: DeliveryStore, lake: Lake, batch: Batch) -> DataFrame:
-    """Circuits of one delivery into the processed circuits table."""
-    return ingest(deliveries, lake, "circuits", batch)
-
-
-def ingest_races(deliveries: DeliveryStore, lake: Lake, batch: Batch) -> DataFrame:
-    """The race calendar of one delivery, with start timestamps, partitioned by season."""
-    return ingest(deliveries, lake, "races", batch)
-
-
-def ingest_constructors(deliveries: DeliveryStore, lake: Lake, batch: Batch) -> DataFrame:
-    """Teams of one delivery into the processed constructors table."""
-    return ingest(deliveries, lake, "constructors", batch)
-
-
-def ingest_drivers(deliveries: DeliveryStore, lake: Lake, batch: Batch) -> DataFrame:
-    """Drivers of one delivery, the name struct replaced by the full name."""
-    return ingest(deliveries, lake, "drivers", batch)
-
-
-def ingest_results(deliveries: DeliveryStore, lake: Lake, batch: Batch) -> DataFrame:
-    """Results of one delivery, replacing only the races it carries."""
-    return ingest(deliveries, lake, "results", batch)
-
-
-def ingest_pit_stops(deliveries: DeliveryStore, lake: Lake, batch: Batch) -> DataFrame:
-    """Full load of all pit stops."""
-    return ingest(deliveries, lake, "pit_stops", batch)
-
-
-def ingest_lap_times(deliveries: DeliveryStore, lake: Lake, batch: Batch) -> DataFrame:
-    """Full load of all lap times."""
-    return ingest(deliveries, lake, "lap_times", batch)
-
-
-def ingest_qualifying(deliveries: DeliveryStore, lake: Lake, batch: Batch) -> DataFrame:
-    """Full load of all qualifying sessions."""
-    return ingest(deliveries, lake, "qualifying", batch)
-
-
 def ingest_delivery(
     deliveries: DeliveryStore,
     lake: Lake,

@@ -1,22 +1,17 @@
 """Finishing-order model: learn a race's finishing order from the starting grid and
 the qualifying place.
 
-A linear model scores each starter from the grid slot and the qualifying place; the
-scores are then ranked within the race, because a finishing order is a permutation
-of 1..n. Training uses only seasons before ``test_from``; the fitted pipeline is
-saved, then applied to the current results of the later seasons. Fitting and
-scoring are Spark ML stages, and the ranking is a window over each race's starters.
-
-Team and circuit are kept as inputs (``team``, ``circuit``), but indexed or one-hot
-encoded they made held-out error worse than the grid alone at every data size
-tried, so the default pipeline leaves them out; ``finishing_pipeline(with_team=True)``
-adds them back.
+A linear model scores each starter from the grid slot, the qualifying place, and the places
+that the team and starters at the circuit gained on average in the training seasons, pulled
+towards zero where there are few starts. The scores are then ranked within the race, because
+a finishing order is a permutation of 1..n. Training uses only seasons before ``test_from``;
+the fitted pipeline is saved, then applied to the current results of the later seasons.
 """
 
 from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -50,24 +45,24 @@ def finishing_features(results: DataFrame, races: DataFrame, qualifying: DataFra
     )
 
 
-def finishing_pipeline(with_team: bool = False, reg: float = 1.0) -> Pipeline:
+def places_gained(train: DataFrame, features: DataFrame, pull: float = 50.0) -> DataFrame:
+    """``features`` with the mean places gained in ``train`` by team and by circuit, as if
+    ``pull`` more starts had gained none."""
+    for key in ("team", "circuit"):
+        mean = F.sum(F.col("grid_slot") - F.col("label")) / (F.count(F.lit(1)) + pull)
+        features = features.join(train.groupBy(key).agg(mean.alias(f"{key}_gain")), key, "left").fillna(0.0, [f"{key}_gain"])
+    return features
+
+
+def finishing_pipeline(reg: float = 1.0) -> Pipeline:
     """Features, then a ridge-regularized linear score of the finishing place."""
-    inputs = ["grid_slot", "quali_slot", "quali_missing"]
-    stages = []
-    if with_team:
-        stages += [
-            StringIndexer(inputCol="team", outputCol="team_ix", handleInvalid="keep"),
-            StringIndexer(inputCol="circuit", outputCol="circuit_ix", handleInvalid="keep"),
-            OneHotEncoder(
-                inputCols=["team_ix", "circuit_ix"], outputCols=["team_oh", "circuit_oh"], handleInvalid="keep"
-            ),
+    inputs = ["grid_slot", "quali_slot", "quali_missing", "team_gain", "circuit_gain"]
+    return Pipeline(
+        stages=[
+            VectorAssembler(inputCols=inputs, outputCol="features"),
+            LinearRegression(featuresCol="features", labelCol="label", regParam=reg, elasticNetParam=0.0),
         ]
-        inputs += ["team_oh", "circuit_oh"]
-    stages += [
-        VectorAssembler(inputCols=inputs, outputCol="features"),
-        LinearRegression(featuresCol="features", labelCol="label", regParam=reg, elasticNetParam=0.0),
-    ]
-    return Pipeline(stages=stages)
+    )
 
 
 def rank_in_race(scored: DataFrame, score: str = "prediction") -> DataFrame:
@@ -80,6 +75,7 @@ def train_and_predict(
     features: DataFrame, model_path: str, test_from: int = 2023
 ) -> DataFrame:
     """Fit on seasons before ``test_from``, save the model, predict the later seasons."""
+    features = places_gained(features.where(F.col("race_year") < test_from), features)
     train = features.where(F.col("race_year") < test_from)
     model = finishing_pipeline().fit(train)
     model.write().overwrite().save(model_path)

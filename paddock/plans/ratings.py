@@ -90,11 +90,6 @@ def _elo_functions(k: float, start: float):
     return update, replay
 
 
-def elo_update(frame: pd.DataFrame, ratings: dict, counts: dict, k: float = K_FACTOR) -> None:
-    """Apply the races of ``frame`` to ``ratings`` and ``counts`` (see ``elo_ratings``)."""
-    _elo_functions(k, START_RATING)[0](frame, ratings, counts)
-
-
 def _chunk_dates(per_date: list[tuple], chunk_races: int) -> list[tuple]:
     """Consecutive date ranges holding at most ``chunk_races`` races (a busier single
     date forms a chunk of its own)."""

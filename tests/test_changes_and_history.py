@@ -7,6 +7,8 @@ from datetime import date, datetime, timezone
 import pytest
 from pyspark.sql import functions as F
 
+from conftest import data_dir
+from paddock import jobs
 from paddock.operators import changes, history
 from paddock.plans import driver_master
 
@@ -162,3 +164,11 @@ def test_backfill_matches_expected_result_sql(spark, tmp_path, scale):
     m = driver_master.backfill_driver_master(spark, feed, str(tmp_path / scale), f"drivers_merge_bf_{scale.replace('.', '_')}")
     assert_same(m.history(spark), duck(folder), driver_master.DRIVER_MERGE_HISTORY_SQL)
     assert_same(m.current(spark), duck(folder), driver_master.UPSERT_DRIVER_UPDATES_SQL)
+
+
+def test_expired_versions_fail_through_the_jobs(spark):
+    folder = data_dir("sf0.001")
+    expired = jobs.expired_driver_master(spark, folder, retain_hours=0)
+    with pytest.raises(ValueError):
+        jobs.drivers_as_of_version(spark, folder, 1, expired)
+    assert jobs.drivers_as_of_version(spark, folder, 1).count() > 0
