@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from paddock.llm.shared import slices
 from paddock.llm.words import run_hashes, word_hashes
 
 SHINGLE_WORDS = 5
@@ -153,7 +154,7 @@ def _leaks_of(spark: SparkSession, texts: DataFrame, items: Benchmark) -> DataFr
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals, documents = Counter(), 0
-        for batch in batches:
+        for batch in slices(batches):
             documents += len(batch)
             for _, _, _, places in shared.value.hits(*word_hashes(batch.column(1), lower=True)):
                 totals.update(set(places.tolist()))
@@ -167,7 +168,7 @@ def _leaks_of(spark: SparkSession, texts: DataFrame, items: Benchmark) -> DataFr
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = weighed.value
-        for batch in batches:
+        for batch in slices(batches):
             words, edges = word_hashes(batch.column(1), lower=True)
             rows = [
                 (batch.column(0)[text].as_py(), own.ids[item], start, int(own.length[item]), similarity)

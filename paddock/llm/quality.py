@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from paddock.llm.shared import slices
 from paddock.llm.words import bytes_of, word_hashes
 
 SAMPLE_LABELLED = 20_000
@@ -174,7 +175,7 @@ def _sample(documents: DataFrame) -> tuple[list[np.ndarray], np.ndarray, np.ndar
     """Words, metadata and the column ``good`` of a bounded number of documents, on the driver."""
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             words, rows = describe(batch)
             columns = [batch["doc_id"], batch["good"], pa.array([w.tobytes() for w in words], pa.binary()), pa.array([r.tobytes() for r in rows], pa.binary())]
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "good", "words", "row"])
@@ -218,11 +219,9 @@ def score_quality(spark: SparkSession, documents: DataFrame, labels: DataFrame)
     shared = spark.sparkContext.broadcast(model)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for whole in batches:
-            for start in range(0, len(whole), 1000):
-                batch = whole.slice(start, 1000)
-                chance = shared.value.chance(*describe(batch))
-                yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(chance), pa.array(chance >= KEEP)], [*batch.schema.names, "quality_score", "keep"])
+        for batch in slices(batches):
+            chance = shared.value.chance(*describe(batch))
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(chance), pa.array(chance >= KEEP)], [*batch.schema.names, "quality_score", "keep"])
 
     kinds = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in plain.schema)
     return plain.mapInArrow(score, f"{kinds}, quality_score double, keep boolean")

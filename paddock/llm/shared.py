@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
 
 import pyarrow as pa
 from pyarrow import fs
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 
 from paddock.config import new_workspace
 
-__all__ = ["as_uri", "new_workspace", "read_table", "text_bytes", "text_or_empty", "texts_of", "write_file"]
+__all__ = ["as_uri", "new_workspace", "read_table", "slices", "text_bytes", "text_or_empty", "texts_of", "write_file"]
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -36,6 +37,13 @@ def text_or_empty(column: str = "text") -> Column:
     return F.coalesce(F.col(column), F.lit(""))
 
 
+def slices(batches: Iterator[pa.RecordBatch], rows: int = 1000) -> Iterator[pa.RecordBatch]:
+    """The batches in smaller ones, so that what is made from one stays small."""
+    for batch in batches:
+        for start in range(0, len(batch), rows):
+            yield batch.slice(start, rows)
+
+
 def texts_of(column: pa.Array) -> list[str]:
     """The texts of a column, with nulls as empty texts."""
     return [t or "" for t in column.to_pylist()]

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from paddock.llm.shared import text_bytes
 
-CHUNK_BYTES = 16_000_000
+CHUNK_BYTES = 8_000_000
 COUNTER_BITS = 27  # counters of a range
 SENT = "chunk int, part int, counters binary, sizes binary"
 
