@@ -4,7 +4,8 @@ Windows of a document, each as long as an item, get a 64-bit SimHash of their wo
 An index of the items' SimHashes in eight blocks finds all within RADIUS bits: two numbers
 that differ in no more bits differ in at most RADIUS // 8 bits of some block. What it finds is
 compared exactly by the weighted Jaccard similarity of shingles. A shingle weighs less the
-more documents have it, so stock phrases make no leak.
+more items have it, so stock phrases make no leak, and weights don't depend on how many
+documents an item leaked into.
 
 A similar window shares a shingle with its item, so only windows around such shingles are
 hashed; that skips nothing that could match.
@@ -68,16 +69,22 @@ class Benchmark:
         self._owners = np.split(owner[order], first[1:]) if len(first) else []
         self._maybe = np.zeros(1 << 20, bool)
         self._maybe[self.known >> np.uint64(44)] = True
-        self.weights = np.full(len(self.known) + 1, WEIGHT_STEPS)
 
-    def weigh(self, counts: dict[int, int], documents: int) -> None:
-        """Set weights from the number of documents that have each shingle; one that no item has weighs most."""
-        have = np.array([counts.get(h, 0) for h in self.known.view(np.int64).tolist()] + [0])
-        self.weights = np.maximum(1, WEIGHT_STEPS * np.log1p(documents / (1 + have)) / np.log1p(max(documents, 1))).astype(np.int64)
-        self.indexes = {}
-        for length in np.unique(self.length).tolist():
-            members = np.flatnonzero(self.length == length)
-            self.indexes[length] = members, HammingIndex(np.concatenate([self.simhash(self.shingles[m], np.zeros(1, int), len(self.shingles[m])) for m in members]))
+    def counts(self) -> list[int]:
+        """How many items have each shingle of ``known``."""
+        return [len(np.unique(owners)) for owners in self._owners]
+
+    def weigh(self, shared: dict[int, int], items: int) -> None:
+        """Set weights from the number of items that have each shingle, of ``items`` in all; those not in ``shared`` have one."""
+        have = np.array([shared.get(h, 1) for h in self.known.view(np.int64).tolist()], np.int64)
+        self.weights = np.maximum(1, WEIGHT_STEPS * np.log1p(items / have) / np.log1p(max(items, 1))).astype(np.int64)
+        # Shingles that an item lacks weigh as much as its own do on average, so an edit never outweighs what it replaced.
+        self.stray = np.array([round(self.weights[self.place(s)].mean()) for s in self.shingles], np.int64)
+        self.indexes: dict[int, list[tuple[int, np.ndarray, HammingIndex]]] = {}
+        for length, stray in np.unique(np.column_stack([self.length, self.stray]), axis=0).tolist():
+            members = np.flatnonzero((self.length == length) & (self.stray == stray))
+            prints = [self.simhash(self.shingles[m], np.zeros(1, int), len(self.shingles[m]), stray) for m in members]
+            self.indexes.setdefault(length, []).append((stray, members, HammingIndex(np.concatenate(prints))))
 
     def place(self, shingles: np.ndarray) -> np.ndarray:
         """Where each shingle stands in ``known``; its length for those that no item has."""
@@ -88,17 +95,22 @@ class Benchmark:
         places[maybe[same]] = at[same]
         return places
 
-    def simhash(self, shingles: np.ndarray, starts: np.ndarray, count: int) -> np.ndarray:
-        """The fingerprints of windows of ``count`` shingles."""
+    def simhash(self, shingles: np.ndarray, starts: np.ndarray, count: int, stray: int) -> np.ndarray:
+        """The fingerprints of windows of ``count`` shingles; those that no item has weigh ``stray``."""
         bits = np.unpackbits(shingles[:, None].view(np.uint8), axis=1).astype(np.int64) * 2 - 1
-        sums = np.concatenate([np.zeros((1, 64), np.int64), (bits * self.weights[self.place(shingles)][:, None]).cumsum(axis=0)])
+        weights = np.append(self.weights, stray)[self.place(shingles)]
+        sums = np.concatenate([np.zeros((1, 64), np.int64), (bits * weights[:, None]).cumsum(axis=0)])
         return np.packbits(sums[starts + count] > sums[starts], axis=1).view(np.uint64).ravel()
 
     def similarity(self, item: int, shingles: np.ndarray) -> float:
-        """The weighted Jaccard similarity of an item and a window, with repeated shingles counted."""
-        left, right = Counter(self.shingles[item].tolist()), Counter(shingles.tolist())
-        weight = dict(zip(both := list(left | right), self.weights[self.place(np.array(both, np.uint64))].tolist()))
-        return sum(n * weight[s] for s, n in (left & right).items()) / sum(n * weight[s] for s, n in (left | right).items())
+        """The weighted Jaccard similarity of an item and a window, with repeated shingles counted.
+
+        What only the window has weighs the mean of the item's shingles.
+        """
+        own, window = Counter(self.shingles[item].tolist()), Counter(shingles.tolist())
+        weight = dict(zip(own, self.weights[self.place(np.array(list(own), np.uint64))].tolist()))
+        both, size = own & window, own.total()
+        return sum(n * weight[s] for s, n in both.items()) * size / (sum(n * weight[s] for s, n in own.items()) * (size + window.total() - both.total()))
 
     def hits(self, words: np.ndarray, edges: np.ndarray) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
         """For each text that shares shingles with items: its number, the shingles' width, where and which they are."""
@@ -123,12 +135,12 @@ class Benchmark:
             some, count = np.unique(np.concatenate(ranges)), length - width + 1
             if not len(some):  # the text is shorter than the item
                 continue
-            members, index = self.indexes[length]
-            for query, item in zip(*index.search(self.simhash(shingles[some[0] : some[-1] + count], some - some[0], count))):
-                start, item = int(some[query]), int(members[item])
-                similarity = self.similarity(item, shingles[start : start + count])
-                if similarity >= SIMILARITY and similarity > best.get(item, (0, 0))[1]:
-                    best[item] = start, similarity
+            for stray, members, index in self.indexes[length]:
+                for query, item in zip(*index.search(self.simhash(shingles[some[0] : some[-1] + count], some - some[0], count, stray))):
+                    start, item = int(some[query]), int(members[item])
+                    similarity = self.similarity(item, shingles[start : start + count])
+                    if similarity >= SIMILARITY and similarity > best.get(item, (0, 0))[1]:
+                        best[item] = start, similarity
         yield from ((item, start, similarity) for item, (start, similarity) in best.items())
 
 
@@ -142,28 +154,29 @@ def find_leaks(spark: SparkSession, documents: DataFrame, benchmark: DataFrame)
     """
     texts = documents.select(F.col("doc_id").cast("long"), "text")
     rows = benchmark.select(F.col("item_id").cast("long"), "text").toLocalIterator()
-    found = [_leaks_of(spark, texts, Benchmark([r[0] for r in some], [r[1] for r in some])) for some in batched(rows, ITEMS_AT_ONCE)]
+    shared = _shared_shingles(benchmark)
+    found = [_leaks_of(spark, texts, Benchmark([r[0] for r in some], [r[1] for r in some]), shared) for some in batched(rows, ITEMS_AT_ONCE)]
     result = spark.createDataFrame([], "doc_id long, item_id long, first_word long, n_words long, similarity double")
     for part in found:
         result = part if len(found) == 1 else result.unionByName(part)
     return result
 
 
-def _leaks_of(spark: SparkSession, texts: DataFrame, items: Benchmark) -> DataFrame:
-    shared = spark.sparkContext.broadcast(items)
+def _shared_shingles(benchmark: DataFrame) -> dict[int | None, int]:
+    """The number of items that have each shingle, for those of several items; None has the number of all items."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals, documents = Counter(), 0
         for batch in slices(batches):
-            documents += len(batch)
-            for _, _, _, places in shared.value.hits(*word_hashes(batch.column(1), lower=True)):
-                totals.update(set(places.tolist()))
-        known = shared.value.known.view(np.int64)
-        yield pa.record_batch({"shingle": pa.array([None, *(int(known[p]) for p in totals)], pa.int64()), "n": pa.array([documents, *totals.values()], pa.int64())})
-
-    # One row for each shingle of the items at most.
-    counts = {r.shingle: r.n for r in texts.mapInArrow(count, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n")).collect()}
-    items.weigh(counts, counts.get(None, 0))
+            texts = batch.column(0).to_pylist()
+            items = Benchmark(texts, texts)
+            yield pa.record_batch({"shingle": pa.array([None, *items.known.view(np.int64).tolist()], pa.int64()), "n": pa.array([len(items.ids), *items.counts()], pa.int64())})
+
+    totals = benchmark.select("text").mapInArrow(count, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
+    return {r.shingle: r.n for r in totals.where("shingle is null or n > 1").collect()}
+
+
+def _leaks_of(spark: SparkSession, texts: DataFrame, items: Benchmark, shared: dict[int | None, int]) -> DataFrame:
+    items.weigh(shared, shared.get(None, 0))
     weighed = spark.sparkContext.broadcast(items)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -95,6 +95,17 @@ def test_leaks_are_found_where_they_stand(spark):
     assert find_leaks(spark, table(spark, rows), benchmark.limit(0)).count() == 0
 
 
+def test_edited_copies_of_widespread_items_are_leaks(spark):
+    item, stock = words(70, 60), words(71, 45)
+    edited = item.split()
+    edited[30] = "other"
+    rows = [(i, item if i % 3 == 0 else words(100 + i, 80)) for i in range(60)] + [(60, " ".join(edited)), (61, f"{stock} {words(72, 5)}")]
+    benchmark = spark.createDataFrame([(1, item), (2, item), *((i, f"{stock} {words(200 + i, 5)}") for i in range(3, 40))], "item_id long, text string")
+    found = {(r.doc_id, r.item_id): r.similarity for r in find_leaks(spark, table(spark, rows), benchmark).collect()}
+    assert set(found) == {(i, item_id) for i in [*range(0, 60, 3), 60] for item_id in (1, 2)}
+    assert 0.8 < found[60, 1] < 0.9
+
+
 def test_pipeline_keeps_clean_documents(spark, tmp_path):
     texts, labels = labelled(spark)
     item, passage = words(60, 30), words(61, 60)
