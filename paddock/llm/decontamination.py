@@ -1,6 +1,7 @@
 """Find benchmark items that leaked into documents.
 
 Windows of a document, each as long as an item, get a 64-bit SimHash of their word shingles.
+A document shorter than the item is one window.
 An index of the items' SimHashes in eight blocks finds all within RADIUS bits: two numbers
 that differ in no more bits differ in at most RADIUS // 8 bits of some block. What it finds is
 compared exactly by the weighted Jaccard similarity of shingles. A shingle weighs less the
@@ -130,11 +131,10 @@ class Benchmark:
         starts: dict[int, list[np.ndarray]] = {}
         for where, place in zip(at.tolist(), places.tolist()):
             for length in {int(self.length[i]) for i in self._owners[place] if self.width[i] == width}:
-                starts.setdefault(length, []).append(np.arange(max(0, where + width - length), min(where, len(words) - length) + 1))
+                size = min(length, len(words))
+                starts.setdefault(length, []).append(np.arange(max(0, where + width - size), min(where, len(words) - size) + 1))
         for length, ranges in starts.items():
-            some, count = np.unique(np.concatenate(ranges)), length - width + 1
-            if not len(some):  # the text is shorter than the item
-                continue
+            some, count = np.unique(np.concatenate(ranges)), min(length, len(words)) - width + 1
             for stray, members, index in self.indexes[length]:
                 for query, item in zip(*index.search(self.simhash(shingles[some[0] : some[-1] + count], some - some[0], count, stray))):
                     start, item = int(some[query]), int(members[item])
@@ -184,7 +184,7 @@ def _leaks_of(spark: SparkSession, texts: DataFrame, items: Benchmark, shared: d
         for batch in slices(batches):
             words, edges = word_hashes(batch.column(1), lower=True)
             rows = [
-                (batch.column(0)[text].as_py(), own.ids[item], start, int(own.length[item]), similarity)
+                (batch.column(0)[text].as_py(), own.ids[item], start, min(int(own.length[item]), int(edges[text + 1] - edges[text])), similarity)
                 for text, width, at, places in own.hits(words, edges)
                 for item, start, similarity in own.leaks(words[edges[text] : edges[text + 1]], width, at, places)
             ]

@@ -106,6 +106,14 @@ def test_edited_copies_of_widespread_items_are_leaks(spark):
     assert 0.8 < found[60, 1] < 0.9
 
 
+def test_cut_items_are_leaks(spark):
+    item = words(80, 50).split()
+    rows = [(1, " ".join(item[:-1])), (2, " ".join(item[3:])), (3, " ".join(item[:30]))]
+    benchmark = spark.createDataFrame([(1, " ".join(item))], "item_id long, text string")
+    found = {r.doc_id: (r.first_word, r.n_words, round(r.similarity, 6)) for r in find_leaks(spark, table(spark, rows), benchmark).collect()}
+    assert found == {1: (0, 49, round(45 / 46, 6)), 2: (0, 47, round(43 / 46, 6))}
+
+
 def test_pipeline_keeps_clean_documents(spark, tmp_path):
     texts, labels = labelled(spark)
     item, passage = words(60, 30), words(61, 60)
