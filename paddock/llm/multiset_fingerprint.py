@@ -7,7 +7,7 @@ fingerprints in whatever order their paragraphs come, and adding or removing a p
 or subtracts its vector without reading the rest (``combine``).
 
 The vector has WIDE full 64-bit numbers, which tell different multisets apart, and 128
-single bits, whose sums are kept four to a number. Seen as +1 and -1, those sums keep angles:
+single bits, whose sums are kept two to a number. Seen as +1 and -1, those sums keep angles:
 the cosine of two fingerprints estimates that of the multisets, to about 0.09.
 """
 
@@ -22,8 +22,8 @@ from paddock.llm.shared import new_workspace
 
 PASSAGE = 32
 WIDE = 2
-SHIFTS = 16  # bits of a hash that share the place of a counter
-COUNTERS = 0x0001000100010001  # four counters of 16 bits in a number
+SHIFTS = 32  # bits of a hash that share the place of a counter
+COUNTERS = 0x0000000100000001  # two counters of 32 bits in a number, more than a text can have passages
 ID_BLOCK = 8192
 NULL_ID = -(1 << 63)
 
@@ -52,7 +52,7 @@ def as_text(sums: Column) -> Column:
 def directions(sums: Column) -> Column:
     """The 128 sums of +1 and -1."""
     packed = F.slice(sums, WIDE + 2, 2 * SHIFTS)
-    counts = F.flatten(F.transform(packed, lambda x: F.array(*(F.shiftrightunsigned(x, 16 * i).bitwiseAND(F.lit(0xFFFF)) for i in range(4)))))
+    counts = F.flatten(F.transform(packed, lambda x: F.array(*(F.shiftrightunsigned(x, 32 * i).bitwiseAND(F.lit(0xFFFFFFFF)) for i in range(2)))))
     return F.transform(counts, lambda c: (2 * c - sums[0]).cast("double"))
 
 
@@ -104,7 +104,9 @@ def fingerprint_edits(spark: SparkSession, documents: DataFrame) -> DataFrame:
         both = (
             keyed.join(heads, "key").withColumn("row", F.monotonically_increasing_id())
             .select("key", "next_key", "row", size.cast("long").alias("n_chars"), F.explode(versions).alias("version"))
-            .select("key", "next_key", "row", "n_chars", "version.edit", F.when(F.col("version.edit") == 1, F.sha2("version.text", 256)).alias("sha256"), F.explode_outer(passages(F.col("version.text"))).alias("passage"))
+            .select("key", "next_key", "row", "n_chars", "version.edit", "version.text", F.when(F.col("version.edit") == 1, F.sha2("version.text", 256)).alias("sha256"))
+            # In a step of its own: beside an explode, a text would be hashed again for each of its passages.
+            .select("key", "next_key", "row", "n_chars", "edit", "sha256", F.explode_outer(passages(F.col("text"))).alias("passage"))
         )
         sums = both.groupBy("key", "next_key", "row", "n_chars", "edit", "sha256").agg(F.array(*(F.coalesce(s, F.lit(0)) for s in passage_sums(F.col("passage")))).alias("sums"))
         folder = new_workspace(spark, "fingerprints")

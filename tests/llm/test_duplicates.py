@@ -90,3 +90,10 @@ def test_fingerprints_of_edits(spark):
     assert found[-3].near_edited > 0.6 > 0.4 > found[-3].near_next
     assert len(fingerprint_edits(spark, table(spark, [r for r in odd_rows() if r[0] in (None, 10)])).collect()) == 5
     assert fingerprint_edits(spark, table(spark, [])).count() == 0
+
+
+def test_fingerprints_of_many_passages(spark):
+    rows = [(1, "a\n" * 70_000), *((i, "\n".join(f"{i}{n:x}" for n in range(140_000))) for i in (2, 3))]
+    found = {r.doc_id: r for r in fingerprint_edits(spark, table(spark, rows)).collect()}
+    assert found[1].near_edited > 0.9
+    assert found[2].near_edited > 0.6 and found[2].near_next < 0.4
