@@ -24,7 +24,6 @@ PASSAGE = 32
 WIDE = 2
 SHIFTS = 32  # bits of a hash that share the place of a counter
 COUNTERS = 0x0000000100000001  # two counters of 32 bits in a number, more than a text can have passages
-ID_BLOCK = 8192
 NULL_ID = -(1 << 63)
 
 
@@ -66,12 +65,19 @@ def likeness(left: Column, right: Column) -> Column:
     return F.when(left == right, 1.0).otherwise(F.greatest(F.lit(0.0), F.least(F.lit(1.0), cosine)))
 
 
-def next_ids(sizes: DataFrame) -> DataFrame:
+def key_ranges(spark: SparkSession, sizes: DataFrame) -> DataFrame:
+    """``sizes`` with block, the number of the range of keys that a row is in. Ranges have about as many rows each."""
+    folder = new_workspace(spark, "ranges")  # written, as the ranges' ends are drawn anew each time
+    sizes.repartitionByRange("key").withColumn("block", F.spark_partition_id()).write.parquet(folder)
+    return spark.read.parquet(folder)
+
+
+def next_ids(spark: SparkSession, sizes: DataFrame) -> DataFrame:
     """``sizes`` (distinct key, n_chars) with next_key: the next larger key, after the last the first.
 
-    Keys are ordered within blocks of ID_BLOCK; only the blocks' first keys are ordered as a whole.
+    Keys are ordered within ranges; only the ranges' first keys are ordered as a whole.
     """
-    blocks = sizes.withColumn("block", F.floor(F.col("key") / ID_BLOCK))
+    blocks = key_ranges(spark, sizes)
     firsts = blocks.groupBy("block").agg(F.min("key").alias("first_key"))
     follows = firsts.select("block", F.lead("first_key").over(Window.orderBy("block")).alias("next_first"))
     start = firsts.agg(F.min("first_key").alias("start_key"))
@@ -95,7 +101,7 @@ def fingerprint_edits(spark: SparkSession, documents: DataFrame) -> DataFrame:
     """
     with session_conf(spark, "spark.sql.ansi.enabled", "false"):  # sums wrap around
         keyed = documents.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(NULL_ID)).alias("key"), F.coalesce("text", F.lit("")).alias("text"))
-        links = next_ids(keyed.groupBy("key").agg(F.max(F.char_length("text")).alias("n_chars")))
+        links = next_ids(spark, keyed.groupBy("key").agg(F.max(F.char_length("text")).alias("n_chars")))
         wanted = links.select(F.col("next_key").alias("key"), F.col("key").alias("reader"), F.floor(F.col("n_chars") / 4).cast("int").alias("n_head"))
         heads = keyed.join(wanted, "key").groupBy(F.col("reader").alias("key")).agg(F.min(F.expr("substring(text, 1, n_head)")).alias("head"), F.min("key").alias("next_key"))
         size = F.char_length("text")

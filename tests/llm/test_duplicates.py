@@ -9,7 +9,7 @@ from collections import Counter
 from odd_documents import odd_rows, table, words
 
 from paddock.llm.components import components
-from paddock.llm.multiset_fingerprint import fingerprint_edits
+from paddock.llm.multiset_fingerprint import fingerprint_edits, key_ranges, next_ids
 from paddock.llm.near_duplicates import near_duplicate_groups
 from paddock.llm.repeated_windows import remove_repeats
 
@@ -97,3 +97,10 @@ def test_fingerprints_of_many_passages(spark):
     found = {r.doc_id: r for r in fingerprint_edits(spark, table(spark, rows)).collect()}
     assert found[1].near_edited > 0.9
     assert found[2].near_edited > 0.6 and found[2].near_next < 0.4
+
+
+def test_sparse_ids_are_ordered_in_few_ranges(spark):
+    keys = sorted(i * 0x9E3779B97F4A7C15 % (1 << 64) - (1 << 63) for i in range(2000))
+    sizes = spark.createDataFrame([(k, 1) for k in keys], "key long, n_chars int")
+    assert key_ranges(spark, sizes).select("block").distinct().count() <= 8
+    assert {r.key: r.next_key for r in next_ids(spark, sizes).collect()} == dict(zip(keys, keys[1:] + keys[:1]))
