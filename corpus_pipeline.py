@@ -36,10 +36,16 @@ def remove_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold a benchmark item."""
-    folder = new_workspace(spark, "leaks")
-    decontamination.find_leaks(spark, docs, read_table(spark, sf_dir, "benchmark")).select("doc_id").distinct().write.parquet(folder)
-    return docs.join(spark.read.parquet(folder), "doc_id", "left_anti").select(docs.columns)
+    """Drop documents that hold a benchmark item; of rows without a doc_id, each is a document."""
+    folder, benchmark = new_workspace(spark, "leaks"), read_table(spark, sf_dir, "benchmark")
+    # Written, so that the numbers of rows without an id stay the same.
+    docs.where("doc_id is null").withColumn("leak_row", F.monotonically_increasing_id()).write.parquet(f"{folder}/unnamed")
+    kept = []
+    for rows, key in ((docs.where("doc_id is not null"), "doc_id"), (spark.read.parquet(f"{folder}/unnamed"), "leak_row")):
+        leaks = decontamination.find_leaks(spark, rows.select(F.col(key).alias("doc_id"), "text"), benchmark)
+        leaks.select(F.col("doc_id").alias(key)).distinct().write.parquet(f"{folder}/{key}")
+        kept.append(rows.join(spark.read.parquet(f"{folder}/{key}"), key, "left_anti").select(docs.columns))
+    return kept[0].unionByName(kept[1])
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

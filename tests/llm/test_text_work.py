@@ -114,6 +114,14 @@ def test_cut_items_are_leaks(spark):
     assert found == {1: (0, 49, round(45 / 46, 6)), 2: (0, 47, round(43 / 46, 6))}
 
 
+def test_leaks_without_an_id_are_dropped(spark, tmp_path):
+    item, clean = words(90, 30), words(91, 30)
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    docs = table(spark, [(None, item), (None, clean), (0, clean), (1, item)])
+    left = corpus_pipeline.drop_leaks(spark, docs, str(tmp_path))
+    assert sorted((r.doc_id is None, r.text) for r in left.collect()) == [(False, clean), (True, clean)]
+
+
 def test_pipeline_keeps_clean_documents(spark, tmp_path):
     texts, labels = labelled(spark)
     item, passage = words(60, 30), words(61, 60)
