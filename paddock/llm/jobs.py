@@ -10,7 +10,18 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paddock.llm import decontamination, lexicon, multiset_fingerprint, near_duplicates, prefix_counts, quality, repeated_windows, token_files
+from paddock.llm import (
+    alignment,
+    decontamination,
+    lexicon,
+    multiset_fingerprint,
+    near_duplicates,
+    prefix_counts,
+    quality,
+    repeated_windows,
+    simhash,
+    token_files,
+)
 from paddock.llm.shared import read_table
 
 TOKEN_LIMIT = 512
@@ -74,3 +85,16 @@ def scored_documents(spark: SparkSession, root: str) -> DataFrame:
 def leaked_benchmark_items(spark: SparkSession, root: str) -> DataFrame:
     """The benchmark items that documents hold, with where they stand."""
     return decontamination.find_leaks(spark, read_table(spark, root, "documents"), read_table(spark, root, "benchmark"))
+
+
+def fingerprint_groups(spark: SparkSession, root: str) -> DataFrame:
+    """The SimHash fingerprint of every document and the group that close fingerprints link it to."""
+    return simhash.similar_fingerprints(spark, read_table(spark, root, "documents"))
+
+
+def aligned_documents(spark: SparkSession, root: str) -> DataFrame:
+    """How the tokens of a byte-level and a piece tokenizer align in every document, with a digest of the groups."""
+    documents = read_table(spark, root, "documents")
+    aligned = alignment.align_tokens(spark, documents, tokenizer_file(), tokenizer_file("piece_bpe_32k.model"))
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    return aligned.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", digest.alias("groups_sha256"))

@@ -26,16 +26,20 @@ from paddock.llm.shared import as_uri, new_workspace, texts_of, write_file
 from paddock.llm.tokenizer import ByteLevelTokenizer, share_tokenizer, tokenizer_of
 
 LEXICON_WORDS = 65_536
+# Longer words are merged each time, which bounds the lexicon's size.
+WORD_LETTERS = 64
 # Distinct words that a task counts before it hands them on.
 COUNTED_WORDS = 150_000
 PARTS = ("edges", "targets", "skips", "final", "starts", "ids")
 
 
 def count_words(documents: DataFrame, text: str = "text") -> DataFrame:
-    """How often each word between white space occurs in all texts: word, count."""
+    """How often each word of up to WORD_LETTERS between white space occurs in all texts: word, count."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def counted() -> pa.RecordBatch:
+            for word in [w for w in counts if len(w) > WORD_LETTERS]:
+                del counts[word]
             return pa.record_batch({"word": pa.array(counts.keys(), pa.string()), "count": pa.array(counts.values(), pa.int64())})
 
         counts: Counter[str] = Counter()

@@ -25,6 +25,8 @@ WHITE_SPACE = (*range(9, 14), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B),
 SPAN_CHARS = 500_000
 # Cells of the table in which pieces are merged together, which bounds its memory.
 MERGE_CELLS = 1_000_000
+# Pieces of more bytes are merged by the library, whose queue of pairs suits long ones.
+LONG_PIECE = 256
 NO_MERGE = np.iinfo(np.int32).max
 _SAFE_CUT = re.compile(r"[A-Za-z0-9](?=[ \n])")
 
@@ -54,10 +56,16 @@ def spans(text: str) -> Iterator[str]:
 
 
 class ByteLevelTokenizer:
-    """The vocabulary, merges and splitting rule of a ``tokenizers`` JSON file with a byte-level BPE model."""
+    """The vocabulary, merges and splitting rule of a ``tokenizers`` JSON file with a byte-level BPE model.
 
-    def __init__(self, model_json: str):
+    Without ``special``, special tokens written in a text are plain text.
+    """
+
+    def __init__(self, model_json: str, special: bool = True):
         model = json.loads(model_json)
+        if not special:
+            model["added_tokens"] = []
+            model_json = json.dumps(model)
         splitter = model["pre_tokenizer"]
         if model["model"]["type"] != "BPE" or splitter["type"] != "ByteLevel" or splitter["add_prefix_space"]:
             raise ValueError("only byte-level BPE models that add no leading space are supported")
@@ -90,6 +98,10 @@ class ByteLevelTokenizer:
         others = [b for b in range(256) if b not in printable]
         return {chr(b): b for b in printable} | {chr(0x100 + i): b for i, b in enumerate(others)}
 
+    @functools.cached_property
+    def _character_of(self) -> dict[int, str]:
+        return {byte: character for character, byte in self.byte_of.items()}
+
     @functools.cached_property
     def bytes_of_id(self) -> list[bytes]:
         """The bytes of each token, by id."""
@@ -137,7 +149,10 @@ class ByteLevelTokenizer:
         sizes = np.array([len(p) for p in encoded], np.int64)
         by_size = np.argsort(sizes, kind="stable")
         merged: list = [None] * len(pieces)
-        start = 0
+        start, short = 0, int(np.searchsorted(sizes[by_size], LONG_PIECE, "right"))
+        for i in by_size[short:].tolist():
+            merged[i] = self._merge_long(encoded[i])
+        by_size = by_size[:short]
         while start < len(by_size):
             width = int(sizes[by_size[start]]) * 5 // 4 + 1
             end = int(np.searchsorted(sizes[by_size], width, "right"))
@@ -151,6 +166,10 @@ class ByteLevelTokenizer:
                 merged[i] = self.special[piece].to_bytes(4, "little")
         return merged
 
+    def _merge_long(self, piece: bytes) -> bytes:
+        tokens = self.library.model.tokenize("".join(map(self._character_of.__getitem__, piece)))
+        return np.array([t.id for t in tokens], "<u4").tobytes()
+
     def _merge_rows(self, pieces: list[bytes]) -> list[bytes]:
         lengths = np.array([len(p) for p in pieces])
         width = int(lengths.max(initial=0))
