@@ -64,8 +64,8 @@ class PieceTokenizer:
             self._known = {}
         unseen = list({s for own in stretches for s in own if s not in self._known})
         new = dict(zip(unseen, (np.array(i, "<u4").tobytes() for i in self._model.encode([s[1:] for s in unseen], num_threads=1))))
-        if self._in_stretches:
-            self._known[" "] = self._space  # the model puts no space before an empty text
+        if " " in new:
+            new[" "] = self._space  # the model puts no space before an empty text
         self._known.update(new)
         ids = [np.frombuffer(b"".join(map(self._known.__getitem__, own)), "<u4") for own in stretches]
         for stretch in [s for s in new if len(s) > KNOWN_LETTERS]:
