@@ -21,10 +21,10 @@ from pyspark import SparkFiles, TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paddock.llm.encoder import TextEncoder
+from paddock.llm.encoder import SLOT_BITS, TextEncoder
 from paddock.llm.pair_table import pair_table, share_pair_table, share_pieces
 from paddock.llm.shared import new_workspace, slices, texts_of
-from paddock.llm.tokenizer import ByteLevelTokenizer, share_tokenizer, tokenizer_of
+from paddock.llm.tokenizer import BREAK, ByteLevelTokenizer, share_tokenizer, tokenizer_of
 
 # Links held at once. A single group of more is taken by its distinct ids.
 HELD_LINKS = 1_000_000
@@ -33,55 +33,53 @@ HELD_PAIRS = 2_000_000
 # Counters that are sent together.
 BLOCK = 1 << 16
 BRANCHES = 16
-# Stretches of text whose ids are remembered, and the characters of the longest.
-KNOWN_STRETCHES = 500_000
-KNOWN_LETTERS = 64
-_STRETCH = re.compile(" +[^ ]*")
 _BYTE_PIECE = re.compile("<0x([0-9A-F]{2})>")
 
 
 class PieceTokenizer:
-    """A ``sentencepiece`` model that remembers the ids of stretches of text.
+    """A ``sentencepiece`` model that puts a space before each text.
 
-    If no piece of the model goes on after a space that follows other characters, the ids of a
-    text are those of its stretches, each some spaces and what follows up to the next.
+    No piece goes on after a space that follows other characters. So the ids of a text are
+    those of its stretches, each some spaces and what follows up to the next.
     """
 
+    safe_cut = re.compile("[^ ](?= )")
+
     def __init__(self, model: bytes):
         from sentencepiece import SentencePieceProcessor
 
         self._model = SentencePieceProcessor(model_proto=model)
         pieces = [self._model.id_to_piece(i) for i in range(self._model.vocab_size())]
+        if "▁" not in pieces or any("▁" in p.lstrip("▁") for p in pieces):
+            raise ValueError("only models whose pieces have spaces at their start alone are supported")
         self.bytes_of_id = [bytes([int(m[1], 16)]) if (m := _BYTE_PIECE.fullmatch(p)) else p.replace("▁", " ").encode() for p in pieces]
-        self._in_stretches = "▁" in pieces and not any("▁" in p.lstrip("▁") for p in pieces)
-        self._space = np.array([self._model.piece_to_id("▁")], "<u4").tobytes()
-        self._known: dict[str, bytes] = {}
 
-    def encode(self, texts: list[str]) -> list[np.ndarray]:
-        """The ids of each text, with the space that the model puts before it."""
-        stretches = [_STRETCH.findall(f" {t}") if self._in_stretches else [f" {t}"] for t in texts]
-        if len(self._known) > KNOWN_STRETCHES:
-            self._known = {}
-        unseen = list({s for own in stretches for s in own if s not in self._known})
-        new = dict(zip(unseen, (np.array(i, "<u4").tobytes() for i in self._model.encode([s[1:] for s in unseen], num_threads=1))))
-        if " " in new:
-            new[" "] = self._space  # the model puts no space before an empty text
-        self._known.update(new)
-        ids = [np.frombuffer(b"".join(map(self._known.__getitem__, own)), "<u4") for own in stretches]
-        for stretch in [s for s in new if len(s) > KNOWN_LETTERS]:
-            del self._known[stretch]
-        return ids
+    def merge(self, stretches: list[str]) -> list[bytes]:
+        """The ids of stretches, as little-endian unsigned 32-bit integers."""
+        space = np.array([self._model.piece_to_id("▁")], "<u4").tobytes()  # the model puts none before an empty text
+        ids = self._model.encode([s[1:] for s in stretches], num_threads=1)
+        return [space if s == " " else np.array(i, "<u4").tobytes() for s, i in zip(stretches, ids)]
+
+    def has_special(self, text: str) -> bool:
+        return False
 
+    def pieces(self, text: str) -> list[str]:
+        return re.findall(" +[^ ]*", text)
 
-@functools.lru_cache(maxsize=2)
-def _plain_encoder(model_json: str) -> TextEncoder:
-    """An encoder for which special tokens in a text are plain text."""
-    return TextEncoder(ByteLevelTokenizer(model_json, special=False))
 
+def stretch_starts(codes: np.ndarray, kinds: np.ndarray) -> np.ndarray:
+    """Where stretches start in texts that begin with a space each."""
+    blank = codes == 0x20
+    start = blank | (kinds == BREAK)
+    start[1:] &= ~blank[:-1] | ~blank[1:]
+    return np.flatnonzero(start)
 
-@functools.lru_cache(maxsize=2)
-def _piece_tokenizer(model: bytes) -> PieceTokenizer:
-    return PieceTokenizer(model)
+
+@functools.lru_cache(maxsize=1)
+def _encoders(left_json: str, right_model: bytes) -> tuple[TextEncoder, TextEncoder]:
+    """Encoders for which special tokens in a text are plain text; they share the memory that one takes elsewhere."""
+    left, right = ByteLevelTokenizer(left_json, special=False), PieceTokenizer(right_model)
+    return TextEncoder(left, slot_bits=SLOT_BITS - 1), TextEncoder(right, right.merge, stretch_starts, SLOT_BITS - 1)
 
 
 class Aligned:
@@ -149,12 +147,12 @@ def store_tokens(spark: SparkSession, documents: DataFrame, left_path: str, righ
         right_model = spark.sparkContext.broadcast(file.read())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        left, right = _plain_encoder(left_model.value), _piece_tokenizer(right_model.value)
+        encoders = _encoders(left_model.value, right_model.value)
         for batch in slices(batches, 200):
-            texts, columns = texts_of(batch.column(1)), ([], [])
-            for text, *both in zip(texts, left.encode([f" {t}" for t in texts]), right.encode(texts)):
-                whole = f" {text}".encode()
-                fits = text and all(b"".join(map(side.bytes_of_id.__getitem__, ids.tolist())) == whole for side, ids in zip((left.tokenizer, right), both))
+            texts, columns = [f" {t}" for t in texts_of(batch.column(1))], ([], [])
+            for text, *both in zip(texts, *(encoder.encode(texts) for encoder in encoders)):
+                whole = text.encode()
+                fits = text != " " and all(b"".join(map(e.tokenizer.bytes_of_id.__getitem__, ids.tolist())) == whole for e, ids in zip(encoders, both))
                 for column, ids in zip(columns, both):
                     column.append(ids.astype("<u4").tobytes() if fits else b"")
             yield pa.RecordBatch.from_arrays([batch.column(0), *(pa.array(c, pa.binary()) for c in columns)], ["doc_id", "left", "right"])

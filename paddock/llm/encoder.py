@@ -24,19 +24,26 @@ class TextEncoder:
 
     The memory is a table with one slot for each hash: a piece takes the slot of an
     earlier one, and a hit compares all bytes, so what is forgotten costs time and
-    never changes an id.
+    never changes an id. It has 2 ** ``slot_bits`` slots. ``starts`` finds where pieces start.
     """
 
-    def __init__(self, tokenizer: ByteLevelTokenizer, merge: Callable[[list[str]], list[bytes]] | None = None):
+    def __init__(
+        self,
+        tokenizer: ByteLevelTokenizer,
+        merge: Callable[[list[str]], list[bytes]] | None = None,
+        starts: Callable[[np.ndarray, np.ndarray], np.ndarray] = piece_starts,
+        slot_bits: int = SLOT_BITS,
+    ):
         self.tokenizer = tokenizer
+        self._starts, self._slot_bits = starts, slot_bits
         self._merge = merge or tokenizer.merge
-        self._keys = np.zeros((3, 1 << SLOT_BITS), np.uint64)
+        self._keys = np.zeros((3, 1 << self._slot_bits), np.uint64)
         self._forget()
 
     def _forget(self) -> None:
-        self._place = np.zeros(1 << SLOT_BITS, np.int64)
-        self._count = np.zeros(1 << SLOT_BITS, np.int32)
-        self._size = np.zeros(1 << SLOT_BITS, np.int8)  # bytes of the piece; 0: nothing remembered
+        self._place = np.zeros(1 << self._slot_bits, np.int64)
+        self._count = np.zeros(1 << self._slot_bits, np.int32)
+        self._size = np.zeros(1 << self._slot_bits, np.int8)  # bytes of the piece; 0: nothing remembered
         self._pool = np.zeros(1 << 16, np.uint32)
         self._used = 0
 
@@ -61,7 +68,7 @@ class TextEncoder:
             keys[i] &= LOW_BYTES[np.clip(size - 8 * i, 0, 8)]
         mixed = keys[0] * SPREAD[0] ^ keys[1] * SPREAD[1] ^ keys[2] * SPREAD[2]
         mixed ^= mixed >> np.uint64(29)
-        return keys, (mixed * SPREAD[0] >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
+        return keys, (mixed * SPREAD[0] >> np.uint64(64 - self._slot_bits)).astype(np.int64)
 
     def _encode_span(self, texts: list[str]) -> list[np.ndarray]:
         """The ids of texts that hold no special token and no character of class UNKNOWN."""
@@ -73,7 +80,7 @@ class TextEncoder:
         kinds[breaks] = BREAK
         if kinds.max() == UNKNOWN:
             return [self._encode_plainly(t) for t in texts]
-        cuts = piece_starts(codes, kinds)
+        cuts = self._starts(codes, kinds)
         real = kinds[cuts] != BREAK
         utf8 = joined.encode() + bytes(KEY_BYTES)
         if len(utf8) - KEY_BYTES > len(codes):
@@ -123,7 +130,7 @@ class TextEncoder:
             elif len(text) > SPAN_CHARS:
                 yield from self._encode_span(waiting) if waiting else ()
                 waiting, size = [], 0
-                yield np.concatenate([self._encode_span([s])[0] for s in spans(text)])
+                yield np.concatenate([self._encode_span([s])[0] for s in spans(text, self.tokenizer.safe_cut)])
             else:
                 waiting.append(text)
                 size += len(text)

@@ -1,10 +1,11 @@
 """Spelling variants of words, found by walking all words through a trie at once.
 
-The trie is a table of edges (node, letter), where a node is the beginning of a word. A walk is
-a row: a word, how many of its letters are used, the node reached and the edits made. Each level
-joins all walks with the edges and moves them by one letter, with at most one letter added,
-left out or replaced. Walks that use up their word with one edit at a node where a word ends
-have found a neighbour.
+The trie is a table of edges (node, letter, child), where a node is the beginning of a word and
+the end of a word counts as a letter. A walk is a row: a word, its letters still to be used, the
+node reached and the edits made. Each level joins all walks with the edges and moves them by one
+edge, with at most one letter added, left out or replaced in all. Walks that use up their word
+with one edit have found a neighbour. An edge lists the letters that follow it, so that walks
+which can't go on are not kept.
 
 An edit near the start of a word would open many walks. So each word is walked in both
 directions, from its middle on: an edit in the first half is one in the second half of the word
@@ -31,6 +32,7 @@ LEAST_COUNT = 5
 TIMES_AS_FREQUENT = 5
 # Words of more letters are compared by what is left without one letter, as each level of the trie is a job.
 TRIE_LETTERS = 32
+END = "."
 # Distinct words that a task counts before it hands them on.
 COUNTED_WORDS = 200_000
 
@@ -60,45 +62,48 @@ def count_words(documents: DataFrame, least_letters: int = LEAST_LETTERS) -> Dat
 def _trie_neighbours(spark: SparkSession, words: DataFrame) -> DataFrame:
     """word and near: each two words that differ by one edit."""
     folder = new_workspace(spark, "trie")
-    sides = F.explode(F.array(*(F.struct(F.lit(back).alias("back"), letters.alias("letters")) for back, letters in ((False, F.col("word")), (True, F.reverse("word"))))))
-    spelled = words.select("word", sides.alias("side")).select("word", "side.back", "side.letters")
-    spelled.write.parquet(f"{folder}/words")
-    spelled = spark.read.parquet(f"{folder}/words")
-
-    size = F.length("letters")
-    ends = F.explode(F.sequence(F.lit(1), size))
-    edges = spelled.select("back", "letters", ends.alias("end")).select(
-        "back", F.expr("left(letters, end - 1)").alias("node"), F.expr("substring(letters, end, 1)").alias("letter")
-    )
-    edges.distinct().write.parquet(f"{folder}/edges")
+    ways = F.explode(F.array(F.struct(F.lit(False).alias("back"), F.col("word").alias("letters")), F.struct(F.lit(True).alias("back"), F.reverse("word").alias("letters"))))
+    spelled = words.select("word", ways.alias("way")).select("word", "way.back", F.concat("way.letters", F.lit(END)).alias("letters"), F.length("word").alias("size"))
+
+    def node(depth: str) -> Column:
+        return F.xxhash64("back", F.expr(f"left(letters, {depth})"))
+
+    # A walk of a word starts at its middle, so nodes nearer the root than that of any neighbour are not needed.
+    steps = spelled.withColumn("depth", F.explode(F.expr("sequence((size - 1) div 2, size)")))
+    steps = steps.select(node("depth").alias("node"), F.expr("substring(letters, depth + 1, 1)").alias("letter"), node("depth + 1").alias("child")).distinct()
+    steps.write.parquet(f"{folder}/steps")
+    steps = spark.read.parquet(f"{folder}/steps")
+    onward = steps.groupBy(F.col("node").alias("child")).agg(F.concat_ws("", F.collect_set("letter")).alias("onward"))
+    steps.join(onward, "child", "left").write.parquet(f"{folder}/edges")
     edges = spark.read.parquet(f"{folder}/edges")
 
-    middle = F.floor(size / 2).cast("int")
-    walks = spelled.select("word", "back", "letters", middle.alias("used"), F.expr("left(letters, cast(length(letters) / 2 as int))").alias("node"), F.lit(0).alias("edits"))
-    letter = F.expr("substring(letters, used + 1, 1)")  # empty at the end of the word
-
-    def walk(used: Column, node: Column, edits: int) -> Column:
-        return F.struct(used.cast("int").alias("used"), node.alias("node"), F.lit(edits).alias("edits"))
-
-    used, node, reached = F.col("used"), F.col("node"), F.concat("node", "letter")
-    # What needs no edge: to follow the word exactly, on its own path, or to leave out a letter.
-    own = F.array(walk(used + 1, F.concat(node, letter), 0), walk(used + 1, node, 1))
-    # Along an edge a letter is replaced or added. After an edit only the word's own letter is followed.
-    replaced, added = walk(used + 1, reached, 1), walk(used, reached, 1)
-    moves = F.when(F.col("edits") == 1, F.array(replaced)).when(used == size, F.array(added)).otherwise(F.array(replaced, added))
-    level = 0
+    first, second, letter, edited = F.expr("substring(rest, 1, 1)"), F.expr("substring(rest, 2, 1)"), F.col("letter"), F.col("edits") == 1
+
+    def move(allowed: Column, used: int, edits: Column | int) -> Column:
+        """A walk on along the edge with ``used`` more letters of the word, unless no edge goes on from there."""
+        rest = F.expr(f"substring(rest, {used + 1})")
+        goes_on = (rest == "") | F.contains("onward", F.substring(rest, 1, 1))
+        return F.when(allowed & goes_on, F.struct(rest.alias("rest"), F.col("child").alias("node"), F.lit(edits).cast("int").alias("edits")))
+
+    other = ~edited & (letter != first) & (letter != END)
+    moves = F.array_compact(F.array(
+        move(letter == first, 1, F.col("edits")),
+        move(other & (first != END), 1, 1),  # replaced
+        move(other, 0, 1),  # added
+        move(~edited & (letter == second) & (letter != first), 2, 1),  # left out
+    ))
+    walks, level = spelled.select(node("size + 1").alias("id"), F.expr("substring(letters, size div 2 + 1)").alias("rest"), node("size div 2").alias("node"), F.lit(0).alias("edits")), 0
     while True:
-        unedited = walks.where("edits = 0 and used < length(letters)").select("word", "back", "letters", F.explode(own).alias("to"))
-        along = walks.where("edits = 0 or used < length(letters)").join(edges, ["back", "node"]).where((F.col("edits") == 1) == (F.col("letter") == letter))
-        moved = unedited.unionByName(along.select("word", "back", "letters", F.explode(moves).alias("to")))
-        moved.select("word", "back", "letters", "to.*").distinct().write.parquet(f"{folder}/walks/level={level}")
+        moved = walks.where("rest != ''").join(edges, "node").select("id", F.explode(moves).alias("to")).select("id", "to.*")
+        moved.where("rest != '' or edits = 1").write.parquet(f"{folder}/walks/level={level}")
         walks = spark.read.parquet(f"{folder}/walks/level={level}")
-        if walks.where("edits = 0 or used < length(letters)").isEmpty():
+        if walks.where("rest != ''").isEmpty():
             break
         level += 1
-    done = spark.read.parquet(f"{folder}/walks").where("edits = 1 and used = length(letters)")
-    near = done.select("word", F.when(F.col("back"), F.reverse("node")).otherwise(F.col("node")).alias("near")).distinct()
-    return near.join(words.select(F.col("word").alias("near")), "near", "left_semi").where("word != near")
+    done = spark.read.parquet(f"{folder}/walks").where("rest = ''").select("id", F.col("node").alias("near_id")).distinct()
+    ends = spelled.select(node("size + 1").alias("id"), "word")
+    near = done.join(ends, "id").join(ends.toDF("near_id", "near"), "near_id")
+    return near.where(F.levenshtein("word", "near", 1) == 1).select("word", "near").distinct()
 
 
 def _hashes_without_a_letter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -28,7 +28,6 @@ MERGE_CELLS = 1_000_000
 # Pieces of more bytes are merged by the library, whose queue of pairs suits long ones.
 LONG_PIECE = 256
 NO_MERGE = np.iinfo(np.int32).max
-_SAFE_CUT = re.compile(r"[A-Za-z0-9](?=[ \n])")
 
 
 @functools.cache
@@ -43,11 +42,11 @@ def character_classes() -> np.ndarray:
     return classes
 
 
-def spans(text: str) -> Iterator[str]:
-    """The text in parts of about SPAN_CHARS, cut only where a piece ends in any case."""
+def spans(text: str, safe_cut: re.Pattern) -> Iterator[str]:
+    """The text in parts of about SPAN_CHARS, cut only after ``safe_cut``, where a piece ends in any case."""
     start = 0
     while len(text) - start > SPAN_CHARS:
-        cut = _SAFE_CUT.search(text, start + SPAN_CHARS)
+        cut = safe_cut.search(text, start + SPAN_CHARS)
         if cut is None:
             break
         yield text[start : cut.end()]
@@ -61,6 +60,8 @@ class ByteLevelTokenizer:
     Without ``special``, special tokens written in a text are plain text.
     """
 
+    safe_cut = re.compile(r"[A-Za-z0-9](?=[ \n])")
+
     def __init__(self, model_json: str, special: bool = True):
         model = json.loads(model_json)
         if not special:

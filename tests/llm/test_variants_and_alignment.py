@@ -69,7 +69,7 @@ def one_edit(a: str, b: str) -> bool:
     return len(b) == len(a) + 1 and any(b[:i] + b[i + 1 :] == a for i in range(len(b)))
 
 
-@pytest.mark.parametrize("trie_letters", [spelling.TRIE_LETTERS, 8])
+@pytest.mark.parametrize("trie_letters", [12, 8])
 def test_spelling_variants(spark, trie_letters):
     counts = {
         "station": 500, "statiom": 9, "sttion": 100, "statioon": 100, "xstation": 7, "stations": 20, "ztation": 499, "abcdef": 30, "abcdeg": 30, "abcdxx": 6,
