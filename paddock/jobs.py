@@ -23,7 +23,7 @@ from .config import Batch, Lake, new_lake, new_workspace
 from .operators import aggregates
 from .functions.columns import rescore
 from .operators.changes import delete_where, update_where
-from .plans import analytics, driver_master, publishing, quality, race_pace, reporting
+from .plans import analytics, championship, driver_links, driver_master, pace_phases, publishing, quality, race_pace, reporting
 from .plans import ingest as ing
 from .plans.backfill import rebuild_lake, shared_lake
 from .sinks import tables
@@ -497,6 +497,49 @@ def constructor_reliability(spark: SparkSession, root: str) -> DataFrame:
     return race_pace.constructor_reliability(_t(spark, root, "results"), _t(spark, root, "races"))
 
 
+def safety_car_gains(spark: SparkSession, root: str) -> DataFrame:
+    """Places won and lost over stops under a flag and over the others."""
+    return race_pace.safety_car_gains(_t(spark, root, "pit_stops"), _t(spark, root, "lap_times"), _t(spark, root, "flag_periods"))
+
+
+def fastest_lap_against_record(spark: SparkSession, root: str) -> DataFrame:
+    """Each race's best lap against the circuit record of its day."""
+    return race_pace.fastest_lap_against_record(_t(spark, root, "lap_times"), _t(spark, root, "races"))
+
+
+def qualifying_session_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Gaps to the fastest time of every qualifying session."""
+    return race_pace.qualifying_session_gaps(_t(spark, root, "qualifying"))
+
+
+def lap_pace_shifts(spark: SparkSession, root: str) -> DataFrame:
+    """Phases of steady pace in every driver's race."""
+    return pace_phases.lap_pace_shifts(_t(spark, root, "lap_times"))
+
+
+def driver_separation(spark: SparkSession, root: str) -> DataFrame:
+    """Team-mate steps from the driver of least id to every other."""
+    return driver_links.driver_separation(spark, _t(spark, root, "results"), new_workspace(spark, "separation"))
+
+
+# --- championships ------------------------------------------------------------------
+
+
+def season_points_rollup(spark: SparkSession, root: str) -> DataFrame:
+    """Points by season, team and driver with all subtotals."""
+    return championship.season_points_rollup(_t(spark, root, "results"), _t(spark, root, "races"))
+
+
+def title_decided_race(spark: SparkSession, root: str) -> DataFrame:
+    """The race that decided each finished season."""
+    return championship.title_decided_race(_t(spark, root, "results"), _t(spark, root, "races"))
+
+
+def standings_from_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Whose season totals each results delivery changed."""
+    return championship.standings_from_changes(spark, _t(spark, root, "results"), _t(spark, root, "races"), new_workspace(spark, "season-totals"))
+
+
 # --- the driver master table --------------------------------------------------------
 
 

@@ -28,15 +28,18 @@ def rebuild_lake(
     load_time: datetime | None = None,
     before: str | None = None,
     full_loads: bool = True,
-) -> DataFrame:
+) -> DataFrame | None:
     """Replay every delivery into empty layers; returns the final race_results table.
 
-    ``before`` stops ahead of that delivery. The undated datasets are always whole, so they
+    Without a delivery the layers stay empty and there is no table to return. ``before``
+    stops ahead of that delivery. The undated datasets are always whole, so they
     are loaded once, with the last delivery, or not at all without ``full_loads``.
     """
     spark = deliveries.spark
     lake.create_layers(spark, replace=True)
     dates = [d for d in deliveries.file_dates("results") if before is None or d < before]
+    if not dates:
+        return None
     for file_date in dates:
         batch, first = Batch(data_source, file_date, load_time), file_date == dates[0]
         datasets = DATED_ORDER + (FULL_LOAD_ORDER if full_loads and file_date == dates[-1] else ())

@@ -173,8 +173,8 @@ def reload_partitions(
 
     Ends in the same state as ``replace_partitions`` but is not atomic: a failure
     between the two steps leaves the delivered partitions missing. Dropping a partition
-    of a table over an outside folder keeps its files, so the rows are written in
-    dynamic overwrite mode, which replaces whatever a delivered partition's folder holds.
+    of a managed table deletes its files. A table over an outside folder keeps them, so
+    there the rows replace whatever a delivered partition's folder holds.
     The partition values to drop are distinct keys of the delivery (one per race); they
     reach the driver in turn and are dropped many at a time.
     """
@@ -186,9 +186,9 @@ def reload_partitions(
         literals = ("NULL" if v is None else f"'{v}'" if isinstance(v, str) else str(v) for (v,) in some)
         specs = ", ".join(f"PARTITION ({by} = {literal})" for literal in literals)
         spark.sql(f"ALTER TABLE {name} DROP IF EXISTS {specs}")
-    target = spark.table(name).columns
+    target, managed = spark.table(name).columns, spark.catalog.getTable(name).tableType == "MANAGED"
     with session_conf(spark, OVERWRITE_MODE, "dynamic"):
-        _balanced(align_columns(df, [by], order=target), [by], True).write.insertInto(name, overwrite=True)
+        _balanced(align_columns(df, [by], order=target), [by], True).write.insertInto(name, overwrite=not managed)
     spark.catalog.refreshTable(name)
 
 
