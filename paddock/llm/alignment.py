@@ -17,10 +17,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import SparkFiles, TaskContext
+from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from paddock.llm.dense_sums import BLOCKS, blocks_of, numbers_of, sum_blocks
 from paddock.llm.encoder import SLOT_BITS, TextEncoder
 from paddock.llm.pair_table import pair_table, share_pair_table, share_pieces
 from paddock.llm.shared import new_workspace, slices, texts_of
@@ -30,9 +31,6 @@ from paddock.llm.tokenizer import BREAK, ByteLevelTokenizer, share_tokenizer, to
 HELD_LINKS = 1_000_000
 # Distinct links that a task collects before it hands them on.
 HELD_PAIRS = 2_000_000
-# Counters that are sent together.
-BLOCK = 1 << 16
-BRANCHES = 16
 _BYTE_PIECE = re.compile("<0x([0-9A-F]{2})>")
 
 
@@ -190,35 +188,19 @@ def count_links(spark: SparkSession, tokens: DataFrame, left_sizes: np.ndarray,
                 seen = np.union1d(seen, text * size + numbers.numbers(pairs))
             number, times = np.unique(seen % max(size, 1), return_counts=True)
             counts[number] += times.astype(np.uint32)
-        branch = TaskContext.get().partitionId() % BRANCHES
-        for start in range(0, size, BLOCK):
-            some = counts[start : start + BLOCK]
-            if some.any():
-                yield pa.record_batch({"block": pa.array([start // BLOCK]), "branch": pa.array([branch]), "counts": pa.array([_packed(some)], pa.binary())})
-
-    def add(key: tuple, table: pa.Table) -> pa.Table:
-        length = min(BLOCK, size - key[0].as_py() * BLOCK)
-        total = sum(np.frombuffer(v.as_buffer(), f"<u{v.as_buffer().size // length}").astype(np.int64) for v in table["counts"])
-        return pa.table({"block": [key[0].as_py()], "branch": [key[1].as_py() if len(key) > 1 else 0], "counts": pa.array([_packed(total)], pa.binary())})
-
-    kind, folder = "block long, branch long, counts binary", new_workspace(spark, "link-counts")
-    summed = tokens.select("left", "right").mapInArrow(count, kind).groupBy("block", "branch").applyInArrow(add, kind).groupBy("block").applyInArrow(add, kind)
-    summed.write.parquet(folder)
+        yield from blocks_of(counts)
+
+    folder = new_workspace(spark, "link-counts")
+    sum_blocks(tokens.select("left", "right").mapInArrow(count, BLOCKS)).write.parquet(folder)
     blocks = spark.read.parquet(folder).orderBy("block").toLocalIterator()
 
     def pieces() -> Iterator[bytes]:
         for row in blocks:
-            length = min(BLOCK, size - row.block * BLOCK)
-            yield np.frombuffer(row.counts, f"<u{len(row.counts) // length}").astype("<u4").tobytes()
+            yield numbers_of(row.numbers).astype("<u4").tobytes()
 
     return table, share_pieces(spark, "link-counts", pieces())
 
 
-def _packed(counts: np.ndarray) -> bytes:
-    """Counts in as few bytes each as the largest needs."""
-    return counts.astype(np.min_scalar_type(int(counts.max()))).tobytes()
-
-
 def _ids_of(batch: pa.RecordBatch) -> Iterator[list[np.ndarray]]:
     return ([np.frombuffer(v, "<u4") for v in batch.column(side).to_pylist()] for side in ("left", "right"))
 

@@ -66,7 +66,7 @@ def pack(keys: list[int | None], documents: list[np.ndarray], id_type: str) -> b
     head = [len(documents), starts[-1], np.dtype(id_type).itemsize, bounds.low_bits, len(bounds.low), len(bounds.high), 1, 0]
     parts = [
         np.array(head, "<u8"), np.array([k or 0 for k in keys], "<i8"), np.array([k is None for k in keys], np.uint8),
-        bounds.low, bounds.high, np.concatenate(documents).astype(id_type),
+        bounds.low, bounds.high, np.concatenate([np.zeros(0, id_type), *documents]).astype(id_type),
     ]
     return MAGIC + b"".join(part.tobytes() for part in parts)
 
@@ -133,7 +133,7 @@ def write_token_files(
 
     ordered = documents.select(F.col(key).cast("long"), text).repartitionByRange(tasks, key).sortWithinPartitions(key)
     if not ordered.mapInArrow(write, "file string").count():
-        write_file(f"{folder}/tokens-000000-000000.bin", pack([], [np.zeros(0, "<u2")], "<u2"))
+        write_file(f"{folder}/tokens-000000-000000.bin", pack([], [], "<u2"))
     return folder
 
 

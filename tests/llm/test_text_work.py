@@ -126,7 +126,9 @@ def test_pipeline_keeps_clean_documents(spark, tmp_path):
     texts, labels = labelled(spark)
     item, passage = words(60, 30), words(61, 60)
     added = [(500, texts[2][1]), (501, words(62, 50) + " " + item), (502, words(63, 50) + " " + passage), (503, passage + " " + words(64, 50)), (504, None)]
-    documents = table(spark, texts + added).select("doc_id", "text", "lang", "source", "n_chars")
+    # A copy without an id, and two different documents of one id.
+    added += [(None, texts[2][1]), (505, words(65, 50)), (505, words(66, 50))]
+    documents = table(spark, texts + added).withColumn("keep", F.lit("z")).withColumn("n_words", F.lit(7))
     documents.write.parquet(f"{tmp_path}/documents.parquet")
     labels.write.parquet(f"{tmp_path}/labels.parquet")
     spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
@@ -134,9 +136,26 @@ def test_pipeline_keeps_clean_documents(spark, tmp_path):
     for _, stage in corpus_pipeline.STAGES[1:4]:
         docs = stage(spark, docs, str(tmp_path))
         assert docs.columns == documents.columns
+        assert {(r["keep"], r.n_words, r["kept"], r["chunk"]) for r in docs.collect()} == {("z", 7, "y", "x")}
     left = {r.doc_id: r.text for r in docs.collect()}
-    assert set(left) == {i for i, _ in texts + added} - {500, 501}
+    assert set(left) == {i for i, _ in texts + added} - {500, 501, None} and docs.where("doc_id = 505").count() == 2
     assert left[502].endswith(passage) and left[503] == words(64, 50)
     encoded = {r.doc_id: r.n_tokens for r in corpus_pipeline.run(spark, str(tmp_path)).collect()}
     good = {i for i, _ in texts if i % 5 > 1}
-    assert len(good & set(encoded)) >= 0.95 * len(good) and len(set(encoded) - good - {502, 503, 504}) <= 0.05 * len(good)
+    assert len(good & set(encoded)) >= 0.95 * len(good) and len(set(encoded) - good - {502, 503, 504, 505}) <= 0.05 * len(good)
+
+
+def test_pipeline_of_no_documents(spark, tmp_path):
+    _, labels = labelled(spark)
+    labels.write.parquet(f"{tmp_path}/labels.parquet")
+    table(spark, []).write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([(1, words(60, 30))], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
+
+
+def test_few_labels_train_a_classifier(spark):
+    texts, labels = labelled(spark)
+    few = labels.where("doc_id < 35")
+    scores = {r.doc_id: r.quality_score for r in quality.score_quality(spark, table(spark, texts), few).collect()}
+    good, bad = ([scores[i] for i, _ in texts if (i % 5 > 1) == kind] for kind in (True, False))
+    assert sum(good) / len(good) > sum(bad) / len(bad) + 0.2
