@@ -15,41 +15,56 @@ from paddock.llm import decontamination, lexicon, near_duplicates, quality, repe
 from paddock.llm.jobs import tokenizer_file
 from paddock.llm.shared import new_workspace, read_table
 
+ROW = "pipeline_row"
+
+
+def _numbered(spark: SparkSession, docs: DataFrame, name: str) -> DataFrame:
+    """``docs`` with a number of its own for each row in ROW, written so that the numbers stay the same."""
+    path = f"{new_workspace(spark, name)}/rows"
+    docs.withColumn(ROW, F.monotonically_increasing_id()).write.parquet(path)
+    return spark.read.parquet(path)
+
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents of low quality and toxic ones."""
-    return quality.score_quality(spark, docs, read_table(spark, sf_dir, "labels")).where("keep").select(docs.columns)
+    """Drop documents of low quality and toxic ones; repeated rows are judged alike, null texts as empty ones."""
+    # The classifier sees its own columns only, so columns of any name pass through.
+    rows = _numbered(spark, docs, "quality")
+    scored = quality.score_quality(spark, rows.select(ROW, "doc_id", "text", "source", "lang"), read_table(spark, sf_dir, "labels"))
+    return rows.join(scored.where("not keep").select(ROW), ROW, "left_anti").select(docs.columns)
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document of smallest doc_id of each group of near-duplicates, once."""
-    groups = near_duplicates.near_duplicate_groups(spark, docs)
-    first = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("kept_id"))
-    return docs.join(first, docs["doc_id"].eqNullSafe(first["kept_id"]), "left_semi").distinct()
+    """Keep one document of each group of near-duplicates: that of smallest doc_id, rows without one last.
+
+    Rows that share a doc_id or have none are documents of their own. Texts without words are
+    near-duplicates of nothing and stay.
+    """
+    rows = _numbered(spark, docs, "one-of-each")
+    groups = near_duplicates.near_duplicate_groups(spark, rows.select(F.col(ROW).alias("doc_id"), "text"))
+    grouped = rows.select(ROW, "doc_id").join(groups.select(F.col("doc_id").alias(ROW), "component_id"), ROW)
+    first = grouped.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", ROW))[ROW].alias(ROW))
+    return rows.join(first.select(ROW), ROW, "left_semi").select(docs.columns)
 
 
 def remove_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut passages that stand in an earlier document too; documents of nothing else go."""
+    """Cut passages that stand in an earlier document too; documents of nothing else go, those without words stay."""
     others = [c for c in docs.columns if c not in ("doc_id", "text", "n_chars")]
-    cut = repeated_windows.remove_repeats(spark, docs, carried=others).where("n_removed = 0 or n_removed < n_words")
-    return cut.withColumns({"text": F.col("kept"), "n_chars": F.char_length("kept").cast("long")}).select(docs.columns)
+    numbered = docs.select("doc_id", "text", *(F.col(c).alias(f"{ROW}_{i}") for i, c in enumerate(others)))
+    cut = repeated_windows.remove_repeats(spark, numbered, carried=numbered.columns[2:]).where("n_removed = 0 or n_removed < n_words")
+    new = {"doc_id": F.col("doc_id"), "text": F.col("kept"), "n_chars": F.char_length("kept").cast("long")}
+    new |= {c: F.col(f"{ROW}_{i}") for i, c in enumerate(others)}
+    return cut.select(*(new[c].alias(c) for c in docs.columns))
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold a benchmark item; of rows without a doc_id, each is a document."""
-    folder, benchmark = new_workspace(spark, "leaks"), read_table(spark, sf_dir, "benchmark")
-    # Written, so that the numbers of rows without an id stay the same.
-    docs.where("doc_id is null").withColumn("leak_row", F.monotonically_increasing_id()).write.parquet(f"{folder}/unnamed")
-    kept = []
-    for rows, key in ((docs.where("doc_id is not null"), "doc_id"), (spark.read.parquet(f"{folder}/unnamed"), "leak_row")):
-        leaks = decontamination.find_leaks(spark, rows.select(F.col(key).alias("doc_id"), "text"), benchmark)
-        leaks.select(F.col("doc_id").alias(key)).distinct().write.parquet(f"{folder}/{key}")
-        kept.append(rows.join(spark.read.parquet(f"{folder}/{key}"), key, "left_anti").select(docs.columns))
-    return kept[0].unionByName(kept[1])
+    """Drop documents that hold a benchmark item; of rows that share a doc_id or have none, each is a document."""
+    rows = _numbered(spark, docs, "leaks")
+    leaks = decontamination.find_leaks(spark, rows.select(F.col(ROW).alias("doc_id"), "text"), read_table(spark, sf_dir, "benchmark"))
+    return rows.join(leaks.select(F.col("doc_id").alias(ROW)).distinct(), ROW, "left_anti").select(docs.columns)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The token ids of each document."""
+    """The token ids of each row; a null or empty text has none."""
     return lexicon.encode_texts(spark, docs, tokenizer_file()).select("doc_id", "n_tokens", "token_ids")
 
 
