@@ -77,7 +77,9 @@ def _trie_neighbours(spark: SparkSession, words: DataFrame) -> DataFrame:
     steps.join(onward, "child", "left").write.parquet(f"{folder}/edges")
     edges = spark.read.parquet(f"{folder}/edges")
 
-    first, second, letter, edited = F.expr("substring(rest, 1, 1)"), F.expr("substring(rest, 2, 1)"), F.col("letter"), F.col("edits") == 1
+    first, second, letter, edited = F.col("first"), F.col("second"), F.col("letter"), F.col("edits") == 1
+    # Most edges lead nowhere for a walk; they go before its moves are made.
+    may_move = (letter == first) | (~edited & ((letter == second) | F.contains("onward", first) | F.contains("onward", second)))
 
     def move(allowed: Column, used: int, edits: Column | int) -> Column:
         """A walk on along the edge with ``used`` more letters of the word, unless no edge goes on from there."""
@@ -94,7 +96,8 @@ def _trie_neighbours(spark: SparkSession, words: DataFrame) -> DataFrame:
     ))
     walks, level = spelled.select(node("size + 1").alias("id"), F.expr("substring(letters, size div 2 + 1)").alias("rest"), node("size div 2").alias("node"), F.lit(0).alias("edits")), 0
     while True:
-        moved = walks.where("rest != ''").join(edges, "node").select("id", F.explode(moves).alias("to")).select("id", "to.*")
+        heads = {"first": F.substring("rest", 1, 1), "second": F.substring("rest", 2, 1)}
+        moved = walks.where("rest != ''").withColumns(heads).join(edges, "node").where(may_move).select("id", F.explode(moves).alias("to")).select("id", "to.*")
         moved.where("rest != '' or edits = 1").write.parquet(f"{folder}/walks/level={level}")
         walks = spark.read.parquet(f"{folder}/walks/level={level}")
         if walks.where("rest != ''").isEmpty():
