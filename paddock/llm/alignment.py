@@ -209,7 +209,7 @@ def _ids_of(batch: pa.RecordBatch) -> Iterator[list[np.ndarray]]:
 def _link_counts(table: str, counts: str) -> tuple[np.ndarray, np.ndarray]:
     """The count of each pair by its number, and the highest of each left id."""
     pairs = pair_table(table).pairs
-    found = np.memmap(SparkFiles.get(counts), "<u4", "r") if len(pairs) else np.zeros(0, np.uint32)
+    found = np.memmap(SparkFiles.get(counts), "<u4", "r", shape=len(pairs)) if len(pairs) else np.zeros(0, np.uint32)
     highest = np.zeros(int(pairs.max(initial=0) >> 32) + 1, np.uint32)
     for start in range(0, len(pairs), HELD_LINKS):
         np.maximum.at(highest, pairs[start : start + HELD_LINKS] >> 32, found[start : start + HELD_LINKS])
