@@ -23,7 +23,7 @@ from .config import Batch, Lake, new_lake, new_workspace
 from .operators import aggregates
 from .functions.columns import rescore
 from .operators.changes import delete_where, update_where
-from .plans import analytics, championship, driver_links, driver_master, pace_phases, publishing, quality, race_pace, reporting
+from .plans import analytics, championship, driver_links, driver_master, effects, pace_phases, publishing, quality, quarantine, race_pace, reporting
 from .plans import ingest as ing
 from .plans.backfill import rebuild_lake, shared_lake
 from .sinks import tables
@@ -117,6 +117,12 @@ def _results_through(spark: SparkSession, root: str, file_date: str | None, by_d
 _LOADED_RESULTS: dict[str, Lake] = {}
 
 
+def load_results_with_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """Load all results deliveries, holding back rows until their race, driver and team are listed."""
+    names = ("results", "races", "drivers", "constructors")
+    return quarantine.load_results_with_quarantine(spark, *(_t(spark, root, name) for name in names), new_workspace(spark, "quarantine"))
+
+
 def _loaded_results(spark: SparkSession, root: str) -> Lake:
     """A lake with every results delivery loaded, shared by the jobs that only read it.
 
@@ -517,6 +523,11 @@ def lap_pace_shifts(spark: SparkSession, root: str) -> DataFrame:
     return pace_phases.lap_pace_shifts(_t(spark, root, "lap_times"))
 
 
+def driver_car_effects(spark: SparkSession, root: str) -> DataFrame:
+    """How much of the finishing order is due to each driver and to each season's cars."""
+    return effects.driver_car_effects(_t(spark, root, "results"), _t(spark, root, "races"))
+
+
 def driver_separation(spark: SparkSession, root: str) -> DataFrame:
     """Team-mate steps from the driver of least id to every other."""
     return driver_links.driver_separation(spark, _t(spark, root, "results"), new_workspace(spark, "separation"))
