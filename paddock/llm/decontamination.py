@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
-from itertools import batched
+from itertools import batched, product
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +32,10 @@ RADIUS = 18
 # Items that are searched for at once. More are taken in several passes, so what executors get stays bounded.
 ITEMS_AT_ONCE = 20_000
 WEIGHT_STEPS = 64  # of a weight of 1
+# Windows of a text that are hashed together start within so many words, and so many pairs of
+# fingerprints are compared at once. Both bound the memory for long texts.
+STRETCH_WORDS = 10_000
+PAIRS_AT_ONCE = 4_000_000
 
 
 class HammingIndex:
@@ -44,6 +48,12 @@ class HammingIndex:
 
     def search(self, prints: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Pairs of places in ``prints`` and in the index."""
+        some = max(1, PAIRS_AT_ONCE // max(1, len(self.prints)))
+        parts = [self._search(prints[start : start + some]) for start in range(0, len(prints), some)]
+        queries = [query + i * some for i, (query, _) in enumerate(parts)]
+        return np.concatenate(queries), np.concatenate([item for _, item in parts])
+
+    def _search(self, prints: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         found = np.zeros((len(prints), len(self.prints)), bool)
         for near, block in zip(self._near, prints[:, None].view(np.uint8).T):
             found |= near[block]
@@ -134,8 +144,9 @@ class Benchmark:
                 size = min(length, len(words))
                 starts.setdefault(length, []).append(np.arange(max(0, where + width - size), min(where, len(words) - size) + 1))
         for length, ranges in starts.items():
-            some, count = np.unique(np.concatenate(ranges)), min(length, len(words)) - width + 1
-            for stray, members, index in self.indexes[length]:
+            every, count = np.unique(np.concatenate(ranges)), min(length, len(words)) - width + 1
+            stretches = np.split(every, np.flatnonzero(np.diff(every // STRETCH_WORDS)) + 1)
+            for some, (stray, members, index) in product(stretches, self.indexes[length]):
                 for query, item in zip(*index.search(self.simhash(shingles[some[0] : some[-1] + count], some - some[0], count, stray))):
                     start, item = int(some[query]), int(members[item])
                     similarity = self.similarity(item, shingles[start : start + count])

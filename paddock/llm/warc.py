@@ -21,14 +21,17 @@ from pyspark.sql import DataFrame
 
 ID_SPACE = uuid.UUID("6ba7b811-9dad-11d1-80b4-00c04fd430c8")  # the standard namespace for URLs
 KEPT_HEADERS = ("content-type", "content-language", "last-modified", "server", "etag")
-# What holds no text, and the tags that end a line.
-UNSEEN = re.compile(r"<!--.*?-->|<(script|style|noscript|template)\b[^>]*>.*?</\1\s*>", re.DOTALL | re.IGNORECASE)
+# Where parts without text begin and end, and the tags that end a line.
+UNSEEN = re.compile(r"<(?:(!--)|(script|style|noscript|template)\b[^>]*>)", re.IGNORECASE)
+UNSEEN_ENDS = {"!--": re.compile("-->")} | {tag: re.compile(rf"</{tag}\s*>", re.IGNORECASE) for tag in ("script", "style", "noscript", "template")}
 LINE_END = re.compile(r"</?(?:p|div|br|h[1-6]|li|ul|ol|tr|table|article|section|header|footer|nav|title|blockquote|pre)\b[^>]*>", re.IGNORECASE)
 TAG = re.compile(r"<[/!?a-zA-Z][^>]*>")
 BLANKS = re.compile(r"[^\S\n]+")
 LINES = re.compile(r" ?\n[ \n]*")
-TITLE = re.compile(r"<title\b[^>]*>(.*?)</title", re.DOTALL | re.IGNORECASE)
-LINK = re.compile(r"""<a\b[^>]*?\bhref\s*=\s*["']?([^"'\s>]+)""", re.IGNORECASE)
+TITLE = re.compile(r"<title\b[^>]*>", re.IGNORECASE)
+TITLE_END = re.compile("</title", re.IGNORECASE)
+ANCHOR = re.compile(r"<a\b([^>]*)", re.IGNORECASE)
+HREF = re.compile(r"""\bhref\s*=\s*["']?([^"'\s>]+)""", re.IGNORECASE)
 CHARSET = re.compile(r"charset=[\"']?([\w-]+)", re.IGNORECASE)
 RECORD = "page_id long, record_id string, type string, refers_to string, target_uri string, headers map<string,string>, block binary"
 
@@ -37,9 +40,44 @@ def digest(data: bytes) -> str:
     return "sha1:" + base64.b32encode(hashlib.sha1(data).digest()).decode()
 
 
+def last_tag_end(markup: str) -> int:
+    """Where the last tag ends at the latest. Looking for tags up to here only, none is followed to the end in vain."""
+    return markup.rfind(">") + 1
+
+
+def without_unseen(markup: str) -> str:
+    """The page without comments, scripts and the like, each replaced by a blank; what is never closed stays.
+
+    This is one pass: once a kind has no end ahead, none is looked for again.
+    """
+    end, seen, kept, at, unclosed = last_tag_end(markup), [], 0, 0, set()
+    while opening := UNSEEN.search(markup, at, end):
+        kind, at = (opening[1] or opening[2]).lower(), opening.end()
+        closing = None if kind in unclosed else UNSEEN_ENDS[kind].search(markup, at, end)
+        if closing:
+            seen += markup[kept : opening.start()], " "
+            kept = at = closing.end()
+        else:
+            unclosed.add(kind)
+    return "".join([*seen, markup[kept:]])
+
+
+def title_of(markup: str) -> str:
+    opening = TITLE.search(markup, 0, last_tag_end(markup))
+    closing = TITLE_END.search(markup, opening.end()) if opening else None
+    return plain_text(markup[opening.end() : closing.start()]).replace("\n", " ") if closing else ""
+
+
+def links_of(markup: str) -> list[str]:
+    """The targets of a page's links in order."""
+    return [html.unescape(target[1]) for anchor in ANCHOR.finditer(markup) if (target := HREF.search(anchor[1]))]
+
+
 def plain_text(markup: str) -> str:
     """The visible text of an HTML page, a line for each block."""
-    text = TAG.sub("", LINE_END.sub("\n", UNSEEN.sub(" ", markup)))
+    text = without_unseen(markup)
+    end = last_tag_end(text)
+    text = TAG.sub("", LINE_END.sub("\n", text[:end])) + text[end:]
     return LINES.sub("\n", BLANKS.sub(" ", html.unescape(text))).strip()
 
 
@@ -77,9 +115,8 @@ def derive(page_id: int | None, record_id: str, target: str, date: str, block: b
         "WARC-Target-URI": target, "WARC-Date": date, "WARC-Source-Payload-Digest": digest(payload), "WARC-Source-Block-Digest": digest(block),
     }
     markup = decoded(payload, headers) if kind.startswith("text/") or "html" in kind else None
-    title = TITLE.search(markup) if markup else None
-    fields = {"source-status": status, **kept, "title": plain_text(title[1]).replace("\n", " ") if title else ""}
-    lines = [f"{k}: {v}" for k, v in fields.items()] + [f"outlink: {html.unescape(u)}" for u in LINK.findall(markup or "")]
+    fields = {"source-status": status, **kept, "title": title_of(markup or "")}
+    lines = [f"{k}: {v}" for k, v in fields.items()] + [f"outlink: {target}" for target in links_of(markup or "")]
     blocks = {"metadata": ("application/warc-fields", "\r\n".join(lines).encode())}
     if markup is not None:
         blocks["conversion"] = "text/plain; charset=utf-8", (plain_text(markup) if "html" in kind else markup.strip()).encode()
@@ -103,7 +140,8 @@ def derive_records(responses: DataFrame) -> DataFrame:
     record and, unless its content is of another kind than text, one conversion record:
     page_id, record_id, type, refers_to, target_uri, headers, block. A null block counts as
     empty and gives an empty text; other null fields count as empty too. Repeated responses
-    give repeated records.
+    give repeated records. Time grows in step with a page's length, also where its markup is
+    broken.
     """
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
