@@ -9,55 +9,63 @@ A versioned table is kept as two ordinary tables:
 
 Reading version ``v`` keeps the history rows valid at ``v``. Recording a new
 version compares the open rows with the new state and closes or opens rows, so
-the history grows with the changes, not with the number of versions.
+the history grows with the changes, not with the number of versions. Only those
+rows need writing: ``settle`` makes the history from a log of them.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import datetime, timedelta
+from functools import reduce
+from operator import and_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 FROM, TO = "valid_from_version", "valid_to_version"
 BATCHES_DDL = "version INT, applied_at TIMESTAMP, operation STRING, readable BOOLEAN"
 
 
-def record_version(history: DataFrame, snapshot: DataFrame, keys: Sequence[str], version: int) -> DataFrame:
-    """The history after ``snapshot`` became version ``version``.
+def row_changes(open_rows: DataFrame, snapshot: DataFrame, keys: Sequence[str], version: int) -> DataFrame:
+    """The row states that ``version`` closes and opens when ``open_rows`` become ``snapshot``.
 
-    Open rows whose values changed (NULLs equal) or whose key is gone get
-    ``valid_to_version = version``; new or changed rows open at ``version``. Closed
-    rows are carried over as they are. One full outer join of the open rows with
-    the snapshot, on the keys.
+    Open rows whose values changed (NULLs equal) or whose key is gone come back with
+    ``valid_to_version = version``; new or changed rows open at ``version``. Unchanged
+    rows give nothing. One full outer join on the keys; NULL keys never match.
     """
-    cols = [c for c in snapshot.columns]
-    closed = history.where(F.col(TO).isNotNull())
-    open_rows = history.where(F.col(TO).isNull())
-    o = open_rows.select(*[F.col(c).alias(f"_o_{c}") for c in cols], F.col(FROM).alias("_o_from"), F.lit(True).alias("_o"))
-    s = snapshot.select(*[F.col(c).alias(f"_s_{c}") for c in cols], F.lit(True).alias("_s"))
-    cond = None
-    for k in keys:
-        c = F.col(f"_o_{k}") == F.col(f"_s_{k}")
-        cond = c if cond is None else cond & c
-    j = o.join(s, cond, "full_outer")
-    same = F.lit(True)
-    for c in cols:
-        same = same & F.col(f"_o_{c}").eqNullSafe(F.col(f"_s_{c}"))
-    unchanged = F.col("_o").isNotNull() & F.col("_s").isNotNull() & same
-    j = j.withColumn("_unchanged", unchanged)
-    kept = j.where(F.col("_o").isNotNull()).select(
-        *[F.col(f"_o_{c}").alias(c) for c in cols],
-        F.col("_o_from").alias(FROM),
-        F.when(F.col("_unchanged"), F.lit(None).cast("int")).otherwise(F.lit(version)).alias(TO),
-    )
-    opened = j.where(F.col("_s").isNotNull() & ~F.col("_unchanged")).select(
-        *[F.col(f"_s_{c}").alias(c) for c in cols],
-        F.lit(version).cast("int").alias(FROM),
-        F.lit(None).cast("int").alias(TO),
-    )
-    return closed.select(*cols, FROM, TO).unionByName(kept).unionByName(opened)
+    cols = snapshot.columns
+    was = open_rows.select(F.struct(*cols).alias("_was"), F.col(FROM).alias("_since"))
+    now = snapshot.select(F.struct(*cols).alias("_now"))
+    match = reduce(and_, (F.col(f"_was.{k}") == F.col(f"_now.{k}") for k in keys))
+    both = F.col("_was").isNotNull() & F.col("_now").isNotNull()
+    changed = was.join(now, match, "full_outer").where(~(both & F.col("_was").eqNullSafe(F.col("_now"))))
+
+    def state(side: str, since: Column, until: Column) -> Column:
+        values = [F.col(f"{side}.{c}").alias(c) for c in cols]
+        return F.when(F.col(side).isNotNull(), F.struct(*values, since.alias(FROM), until.cast("int").alias(TO)))
+
+    closed = state("_was", F.col("_since"), F.lit(version))
+    opened = state("_now", F.lit(version), F.lit(None))
+    return changed.select(F.inline(F.array_compact(F.array(closed, opened))))
+
+
+def settle(log: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The history that a log of ``row_changes`` adds up to.
+
+    A row state is logged when it opens and again, with its end, when it closes; the
+    closed one replaces the open one. A history is itself such a log.
+    """
+    closed = log.where(F.col(TO).isNotNull())
+    ended = closed.select(*[F.col(k).alias(f"_{k}") for k in keys], F.col(FROM).alias("_since"))
+    same = reduce(and_, (F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys)) & (F.col(FROM) == F.col("_since"))
+    return log.where(F.col(TO).isNull()).join(ended, same, "left_anti").unionByName(closed)
+
+
+def record_version(history: DataFrame, snapshot: DataFrame, keys: Sequence[str], version: int) -> DataFrame:
+    """The history after ``snapshot`` became version ``version``; closed rows stay as they are."""
+    changes = row_changes(history.where(F.col(TO).isNull()), snapshot, keys, version)
+    return settle(history.unionByName(changes), keys)
 
 
 def empty_history(schema_df: DataFrame) -> DataFrame:

@@ -6,22 +6,21 @@ version. Alongside the table the job keeps a history of row states with the
 versions over which each was valid, and one batch row per version, so the table
 can be read as of any version or time until old states are expired.
 
-Each version's table and history are written to a new folder under the job's
-workspace and read back, which cuts the lineage of the day-by-day loop and lets a
-lost executor be recovered from files rather than by replaying every day. The
-catalog table is re-pointed at the newest version's folder; older folders are
-never overwritten.
+A day writes only the row states that it closes or opens, to a folder of its own, and
+reads only the states of the drivers it names. The table itself is a view of the states
+still open. Folders are never overwritten, and a lost executor is recovered from files
+rather than by replaying every day.
 """
 
 from __future__ import annotations
 
 import threading
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import DateType, IntegerType, LongType, StringType, StructField, StructType
 
 from ..operators import history as hist
 from ..operators.changes import upsert
@@ -82,25 +81,76 @@ def apply_day(master: DataFrame, day_rows: DataFrame, day: date) -> DataFrame:
     )
 
 
+KEYS = ["driverId"]
+HISTORY_SCHEMA = StructType([*MASTER_SCHEMA, StructField(hist.FROM, IntegerType()), StructField(hist.TO, IntegerType())])
+
+
 @dataclass(frozen=True)
 class DriverMaster:
-    """Where a replayed driver master lives: table name, history and batches folders."""
+    """Where a driver master lives: its name in the catalog, and the folders that hold one
+    folder of changed row states and one of batch rows for each load."""
 
     table: str
     history_path: str
     batches_path: str
     versions: int
 
+    def changes(self, spark: SparkSession) -> DataFrame:
+        """Every row state as it opened and, once closed, as it closed."""
+        return spark.read.schema(HISTORY_SCHEMA).parquet(f"{self.history_path}/*")
+
     def history(self, spark: SparkSession) -> DataFrame:
-        return spark.read.parquet(self.history_path)
+        return hist.settle(self.changes(spark), KEYS)
 
     def batches(self, spark: SparkSession) -> DataFrame:
-        return spark.read.parquet(self.batches_path)
+        return spark.read.schema(hist.BATCHES_DDL).parquet(f"{self.batches_path}/*")
 
     def current(self, spark: SparkSession) -> DataFrame:
         return spark.table(self.table)
 
 
+def _declare(spark: SparkSession, workspace: str, table: str) -> DriverMaster:
+    """An empty master table at version 0."""
+    master = DriverMaster(table, f"{workspace}/history", f"{workspace}/batches", 0)
+    spark.createDataFrame([], HISTORY_SCHEMA).write.mode("errorifexists").parquet(f"{master.history_path}/v0")
+    _add_batches(spark, master, "v0", [(0, None, "CREATE TABLE", True)])
+    spark.sql(
+        f"""
+        CREATE VIEW {table} AS
+        WITH changes AS (SELECT * FROM parquet.`{master.history_path}/*`)
+        SELECT {", ".join(MASTER_SCHEMA.fieldNames())} FROM changes AS opened
+        WHERE {hist.TO} IS NULL AND NOT EXISTS (
+            SELECT 1 FROM changes AS closed
+            WHERE closed.{hist.TO} IS NOT NULL AND closed.driverId <=> opened.driverId AND closed.{hist.FROM} = opened.{hist.FROM}
+        )
+        """
+    )
+    return master
+
+
+def _add_batches(spark: SparkSession, master: DriverMaster, folder: str, rows: list[tuple]) -> None:
+    spark.createDataFrame(rows, hist.BATCHES_DDL).coalesce(1).write.mode("errorifexists").parquet(f"{master.batches_path}/{folder}")
+
+
+def _merged_at(day: date) -> datetime:
+    return datetime(day.year, day.month, day.day, tzinfo=timezone.utc)
+
+
+def merge_day(spark: SparkSession, master: DriverMaster, day_rows: DataFrame, day: date) -> DriverMaster:
+    """Apply one more day of changes as the next version; the master with that version.
+
+    ``day_rows`` has driverId, dob, forename and surname. Days must come in date order.
+    """
+    version = master.versions + 1
+    touched = master.changes(spark).join(day_rows.select(*KEYS), KEYS, "left_semi")
+    before = hist.settle(touched, KEYS).where(F.col(hist.TO).isNull())
+    after = apply_day(before.select(*MASTER_SCHEMA.fieldNames()), day_rows, day)
+    changes = hist.row_changes(before, after, KEYS, version)
+    changes.write.mode("errorifexists").parquet(f"{master.history_path}/v{version}")
+    _add_batches(spark, master, f"v{version}", [(version, _merged_at(day), "MERGE", True)])
+    return replace(master, versions=version)
+
+
 def build_driver_master(
     spark: SparkSession, driver_updates: DataFrame, workspace: str, table: str
 ) -> DriverMaster:
@@ -115,31 +165,10 @@ def build_driver_master(
     feed = spark.read.schema(rows.schema).parquet(feed_path)
     # One value per day of the feed reaches the driver.
     days = [r.update_date for r in feed.select("update_date").distinct().orderBy("update_date").collect()]
-    v0 = f"{workspace}/table/v0"
-    spark.createDataFrame([], MASTER_SCHEMA).write.mode("errorifexists").parquet(v0)
-    spark.catalog.createTable(table, path=v0, source="parquet", schema=MASTER_SCHEMA)
-    master = spark.table(table)
-    history = hist.empty_history(master)
-    batches = [(0, None, "CREATE TABLE", True)]
-    for v, day in enumerate(days, start=1):
-        master = apply_day(master, feed.where(F.col("update_date") == F.lit(day)), day)
-        path = f"{workspace}/table/v{v}"
-        master.write.mode("errorifexists").parquet(path)
-        spark.sql(f"ALTER TABLE {table} SET LOCATION '{path}'")
-        spark.catalog.refreshTable(table)
-        master = spark.table(table)
-        history = hist.record_version(history, master, ["driverId"], v)
-        hpath = f"{workspace}/history/v{v}"
-        history.write.mode("errorifexists").parquet(hpath)
-        history = spark.read.parquet(hpath)
-        applied = datetime(day.year, day.month, day.day, tzinfo=timezone.utc)
-        batches.append((v, applied, "MERGE", True))
-    history_path = f"{workspace}/history/v{len(days)}" if days else f"{workspace}/history/v0"
-    if not days:
-        history.write.mode("errorifexists").parquet(history_path)
-    batches_path = f"{workspace}/batches"
-    spark.createDataFrame(batches, hist.BATCHES_DDL).write.mode("errorifexists").parquet(batches_path)
-    return DriverMaster(table, history_path, batches_path, len(days))
+    master = _declare(spark, workspace, table)
+    for day in days:
+        master = merge_day(spark, master, feed.where(F.col("update_date") == F.lit(day)).drop("update_date"), day)
+    return master
 
 
 def backfill_driver_master(
@@ -180,31 +209,21 @@ def backfill_driver_master(
         F.col("_v").cast("int").alias(hist.FROM),
         F.lead("_v").over(w).cast("int").alias(hist.TO),
     )
-    history_path = f"{workspace}/history/backfill"
-    hist_rows.write.mode("errorifexists").parquet(history_path)
-    history = spark.read.parquet(history_path)
-    current = history.where(F.col(hist.TO).isNull()).select(*MASTER_SCHEMA.fieldNames())
-    table_path = f"{workspace}/table/backfill"
-    current.write.mode("errorifexists").parquet(table_path)
-    spark.catalog.createTable(table, path=table_path, source="parquet", schema=MASTER_SCHEMA)
+    master = _declare(spark, workspace, table)
+    hist_rows.write.mode("errorifexists").parquet(f"{master.history_path}/backfill")
     # One row per day of the feed reaches the driver to list the versions.
-    applied = [
-        (int(r["_v"]), datetime(r.update_date.year, r.update_date.month, r.update_date.day, tzinfo=timezone.utc))
-        for r in numbered.orderBy("_v").collect()
-    ]
-    batches = [(0, None, "CREATE TABLE", True)] + [(v, t, "MERGE", True) for v, t in applied]
-    batches_path = f"{workspace}/batches"
-    spark.createDataFrame(batches, hist.BATCHES_DDL).write.mode("errorifexists").parquet(batches_path)
-    return DriverMaster(table, history_path, batches_path, len(applied))
+    merged = [(int(r["_v"]), _merged_at(r.update_date), "MERGE", True) for r in numbered.orderBy("_v").collect()]
+    _add_batches(spark, master, "backfill", merged)
+    return replace(master, versions=len(merged))
 
 
 def expire(spark: SparkSession, master: DriverMaster, retain_hours: float, now: datetime, workspace: str) -> DriverMaster:
     """Remove superseded row states older than the retention; writes new folders."""
     kept, marked = hist.expire_history(master.history(spark), master.batches(spark), retain_hours, now)
-    hpath, bpath = f"{workspace}/history", f"{workspace}/batches"
-    kept.write.mode("errorifexists").parquet(hpath)
-    marked.write.mode("errorifexists").parquet(bpath)
-    return DriverMaster(master.table, hpath, bpath, master.versions)
+    expired = replace(master, history_path=f"{workspace}/history", batches_path=f"{workspace}/batches")
+    kept.write.mode("errorifexists").parquet(f"{expired.history_path}/kept")
+    marked.write.mode("errorifexists").parquet(f"{expired.batches_path}/kept")
+    return expired
 
 
 _BUILT: dict[str, DriverMaster] = {}
