@@ -172,3 +172,21 @@ def test_expired_versions_fail_through_the_jobs(spark):
     with pytest.raises(ValueError):
         jobs.drivers_as_of_version(spark, folder, 1, expired)
     assert jobs.drivers_as_of_version(spark, folder, 1).count() > 0
+
+
+def test_a_new_day_after_a_backfill_writes_only_the_rows_it_changes(spark, master, tmp_path):
+    feed, day = _feed(spark), date(2024, 5, 3)
+    before = driver_master.backfill_driver_master(spark, feed.where(F.col("update_date") < day), str(tmp_path), "drivers_merge_new_day")
+    rows = driver_master.feed_rows(feed).where(F.col("update_date") == day).drop("update_date")
+    after = driver_master.merge_day(spark, before, rows, day)
+    assert spark.read.parquet(f"{after.history_path}/v3").count() == 15  # 10 opened, 5 closed
+    assert sorted(after.history(spark).collect()) == sorted(master.history(spark).collect())
+    assert sorted(after.current(spark).collect()) == sorted(master.current(spark).collect())
+
+
+def test_rows_without_a_key_stay_as_they_were_inserted(spark, tmp_path):
+    schema = "driverId BIGINT, dob DATE, forename STRING, surname STRING"
+    master = driver_master.backfill_driver_master(spark, _feed(spark).where("false"), str(tmp_path), "drivers_merge_no_key")
+    for day in (date(2024, 5, 1), date(2024, 5, 2)):
+        master = driver_master.merge_day(spark, master, spark.createDataFrame([(None, None, None, None)], schema), day)
+    assert [r.createdDate for r in master.current(spark).orderBy("createdDate").collect()] == [date(2024, 5, 1), date(2024, 5, 2)]

@@ -111,3 +111,19 @@ def test_lap_time_percentiles_within_rank_tolerance(spark, store):
             lo = max(1, math.floor(target - 0.01 * n))
             hi = min(n, math.ceil(target + 0.01 * n))
             assert values[lo - 1] <= v <= values[hi - 1]
+
+
+def test_results_batches_without_a_touched_race_are_not_read_again(spark, tmp_path):
+    season, schema = golden_season("2021-03-21")["results"], schemas.with_file_date(schemas.RESULTS)
+    lake, staging = new_lake(spark), tmp_path / "staging"
+    lake.create_layers(spark)
+    for number, race in enumerate((1, 2)):
+        batch = spark.createDataFrame([r for r in season if r[1] == race], schema)
+        streams.apply_results_batch(batch, number, str(staging), lake, "s")
+    for part in (staging / "0").glob("*.parquet"):
+        part.write_bytes(b"unreadable on purpose")
+        part.with_name(f".{part.name}.crc").unlink()
+    later = spark.createDataFrame([r[:-1] + ("2021-03-28",) for r in season if r[0] in (5, 6, 10)], schema)
+    streams.apply_results_batch(later, 2, str(staging), lake, "s")
+    got = {(r.race_id, r.result_id) for r in streams.fresh_table(spark, lake.processed("results")).collect()}
+    assert got == {(1, 1), (1, 2), (1, 3), (1, 4), (2, 5), (2, 6), (3, 10)}
