@@ -3,7 +3,7 @@
 Both new records name the response that they come from (WARC-Refers-To with its target and
 date) and carry its digests and chosen HTTP headers on, so a text can always be traced to
 the capture. Ids are derived from the response's id, so building twice gives the same
-records.
+records. ``read_warc`` and ``write_warc`` exchange records with WARC files.
 """
 
 from __future__ import annotations
@@ -17,7 +17,8 @@ import uuid
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 ID_SPACE = uuid.UUID("6ba7b811-9dad-11d1-80b4-00c04fd430c8")  # the standard namespace for URLs
 KEPT_HEADERS = ("content-type", "content-language", "last-modified", "server", "etag")
@@ -33,6 +34,9 @@ TITLE_END = re.compile("</title", re.IGNORECASE)
 ANCHOR = re.compile(r"<a\b([^>]*)", re.IGNORECASE)
 HREF = re.compile(r"""\bhref\s*=\s*["']?([^"'\s>]+)""", re.IGNORECASE)
 CHARSET = re.compile(r"charset=[\"']?([\w-]+)", re.IGNORECASE)
+RECORD_END = "\r\n\r\n"
+VERSION = "WARC/"
+NAMED = {"record_id": "warc-record-id", "type": "warc-type", "refers_to": "warc-refers-to", "target_uri": "warc-target-uri", "date": "warc-date"}
 RECORD = "page_id long, record_id string, type string, refers_to string, target_uri string, headers map<string,string>, block binary"
 
 
@@ -126,12 +130,6 @@ def derive(page_id: int | None, record_id: str, target: str, date: str, block: b
         yield {"page_id": page_id, "record_id": own, "type": record, "refers_to": record_id, "target_uri": target, "headers": list(named.items()), "block": content}
 
 
-def record_bytes(headers: dict[str, str], block: bytes) -> bytes:
-    """One record as it stands in a WARC file."""
-    head = "".join(f"{name}: {' '.join(value.split())}\r\n" for name, value in headers.items())
-    return b"WARC/1.1\r\n" + head.encode() + b"\r\n" + block + b"\r\n\r\n"
-
-
 def derive_records(responses: DataFrame) -> DataFrame:
     """Metadata and conversion records of HTTP responses.
 
@@ -154,3 +152,66 @@ def derive_records(responses: DataFrame) -> DataFrame:
                 yield pa.RecordBatch.from_pylist(found, schema)
 
     return responses.select("page_id", "record_id", "target_uri", "date", "block").mapInArrow(build, RECORD)
+
+
+def write_warc(records: DataFrame, folder: str, compression: str = "gzip") -> None:
+    """Write records to WARC files in a new folder, one for each partition.
+
+    ``records`` has headers and block; other columns are left out. Line breaks within a header
+    become blanks, and a null counts as empty. Repeated records are written each time.
+    """
+    values = F.transform(F.map_entries("headers"), lambda h: F.concat(h["key"], F.lit(": "), F.regexp_replace(F.coalesce(h["value"], F.lit("")), r"\s+", " "), F.lit("\r\n")))
+    head = F.concat(F.lit(f"{VERSION}1.1\r\n"), F.coalesce(F.array_join(values, ""), F.lit("")), F.lit("\r\n"))
+    record = F.concat(head.cast("binary"), F.coalesce("block", F.lit(b""))).cast("string")
+    # The text writer ends each row as WARC ends a record.
+    records.select(record).write.option("lineSep", RECORD_END).option("compression", compression).text(folder)
+
+
+def records_in(pieces: Iterator[tuple[str, bytes]]) -> Iterator[tuple[dict[str, str], bytes]]:
+    """Headers and block of each record, from pieces of files cut wherever a record seems to begin.
+
+    Content-Length tells where a record really ends, so a block may hold records itself.
+    """
+    cut, data, current = (RECORD_END + VERSION).encode(), bytearray(), None
+    for path, piece in pieces:
+        if data and path != current:
+            break
+        current = path
+        data += cut + piece if data else piece if piece.startswith(VERSION.encode()) else VERSION.encode() + piece
+        while (blank := data.find(b"\r\n\r\n")) >= 0:
+            headers: dict[str, str] = {}
+            for line in data[:blank].decode("utf-8", "replace").split("\r\n")[1:]:
+                name, _, value = line.partition(":")
+                headers[name.strip()] = f"{headers[name.strip()]}, {value.strip()}" if name.strip() in headers else value.strip()
+            length = next((value for name, value in headers.items() if name.lower() == "content-length"), "")
+            if not length.isdecimal():
+                raise ValueError(f"{path}: a record without Content-Length")
+            end = blank + 4 + int(length)
+            if len(data) < end:
+                break
+            yield headers, bytes(data[blank + 4 : end])
+            data = data[end:].lstrip(b"\r\n")
+    if data:
+        raise ValueError(f"{current}: the last record is cut off")
+
+
+def read_warc(spark: SparkSession, path: str) -> DataFrame:
+    """The records of WARC files: record_id, type, refers_to, target_uri, date, headers and block.
+
+    Files may be compressed with gzip, whole or record by record; one task then reads each. Others are
+    split, and a record that holds records and crosses a split fails the job, as does a file
+    that is cut off. Fields that a record lacks are null; repeated ones are joined by commas.
+    Files without records give no rows. Responses, with a page_id added, suit ``derive_records``.
+    """
+    schema = pa.schema([*((name, pa.string()) for name in NAMED), ("headers", pa.map_(pa.string(), pa.string())), ("block", pa.binary())])
+
+    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pieces = ((path.as_py(), piece.as_py()) for batch in batches for path, piece in zip(*batch.columns) if piece.as_py().strip())
+        for headers, block in records_in(pieces):
+            lower = {name.lower(): value for name, value in headers.items()}
+            row = {column: lower.get(field) for column, field in NAMED.items()}
+            yield pa.RecordBatch.from_pylist([row | {"headers": list(headers.items()), "block": block}], schema)
+
+    pieces = spark.read.option("lineSep", RECORD_END + VERSION).text(path).select("_metadata.file_path", F.col("value").cast("binary"))
+    columns = ", ".join(f"{name} string" for name in NAMED)
+    return pieces.mapInArrow(parse, f"{columns}, headers map<string,string>, block binary")

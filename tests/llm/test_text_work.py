@@ -56,7 +56,6 @@ def test_derived_records_refer_to_their_response(spark):
     assert record.headers["WARC-Refers-To"] == "<urn:r:0>"
     assert record.headers["WARC-Source-Payload-Digest"] == warc.digest(page.encode())
     assert "outlink: /x" in bytes(found[0, "metadata"].block).decode()
-    assert warc.record_bytes(record.headers, bytes(record.block)).endswith(b"\r\n\r\n" + bytes(record.block) + b"\r\n\r\n")
     assert warc.derive_records(responses.limit(0)).count() == 0
 
 
