@@ -4,7 +4,7 @@ A text is taken as the multiset of its paragraphs, long ones in passages of PASS
 characters from the paragraph's start. Each passage is hashed to a wide vector, and the
 fingerprint is the sum of these vectors modulo powers of two. So equal texts have equal
 fingerprints in whatever order their paragraphs come, and adding or removing a passage adds
-or subtracts its vector without reading the rest (``combine``).
+or subtracts its vector without reading the rest (``update_fingerprints``).
 
 The vector has WIDE full 64-bit numbers, which tell different multisets apart, and 128
 single bits, whose sums are kept two to a number. Seen as +1 and -1, those sums keep angles:
@@ -25,6 +25,7 @@ WIDE = 2
 SHIFTS = 32  # bits of a hash that share the place of a counter
 COUNTERS = 0x0000000100000001  # two counters of 32 bits in a number, more than a text can have passages
 NULL_ID = -(1 << 63)
+NOTHING = [0] * (1 + WIDE + 2 * SHIFTS)  # the sums of an empty text
 
 
 def passages(text: Column) -> Column:
@@ -44,6 +45,43 @@ def combine(left: Column, right: Column, sign: int = 1) -> Column:
     return F.zip_with(left, right, lambda a, b: a + sign * b)
 
 
+def _summed(texts: DataFrame) -> DataFrame:
+    ids = texts.select(F.col("doc_id").cast("long"), passages(F.col("text")).alias("passages"))
+    # Texts without passages are kept apart, as a null would be hashed too.
+    sums = ids.select("doc_id", F.explode("passages").alias("passage")).groupBy("doc_id").agg(F.array(*passage_sums(F.col("passage"))).alias("sums"))
+    empty = ids.groupBy("doc_id").agg(F.lit(NOTHING).cast("array<long>").alias("sums"))
+    return sums.unionByName(empty).groupBy("doc_id").agg(F.max_by("sums", F.element_at("sums", 1)).alias("sums"))
+
+
+def text_sums(texts: DataFrame) -> DataFrame:
+    """doc_id and sums, the fingerprint sums over all texts of each doc_id.
+
+    Null and empty texts have no passages and give sums of zero; rows without a doc_id form
+    one document. Long and frequent texts are added up in parts. Other columns are left out.
+    """
+    with session_conf(texts.sparkSession, "spark.sql.ansi.enabled", "false"):  # sums wrap around
+        return _summed(texts)
+
+
+def update_fingerprints(stored: DataFrame, added: DataFrame, removed: DataFrame) -> DataFrame:
+    """The sums of documents after whole paragraphs were added to and removed from them.
+
+    ``stored`` is a result of ``text_sums`` or of this function; ``added`` and ``removed`` have
+    doc_id and text. The result equals ``text_sums`` of the changed documents, whose other
+    paragraphs are not read. A document that is not stored yet starts out empty, and one that
+    loses everything stays with sums of zero. Only paragraphs that a document has may be removed.
+    """
+    with session_conf(stored.sparkSession, "spark.sql.ansi.enabled", "false"):
+        result = stored.select("doc_id", "sums")
+        for texts, sign in ((added, 1), (removed, -1)):
+            change = _summed(texts).select(F.col("doc_id").alias("changed_id"), F.col("sums").alias("change"))
+            none = F.lit(NOTHING).cast("array<long>")
+            sums = combine(F.coalesce("sums", none), F.coalesce("change", none), sign).alias("sums")
+            both = result.join(change, F.col("doc_id").eqNullSafe(F.col("changed_id")), "full_outer")
+            result = both.select(F.coalesce("doc_id", "changed_id").alias("doc_id"), sums)
+        return result
+
+
 def as_text(sums: Column) -> Column:
     return F.array_join(F.transform(sums, lambda x: F.lpad(F.hex(x), 16, "0")), "")
 
