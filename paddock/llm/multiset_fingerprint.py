@@ -152,7 +152,7 @@ def fingerprint_edits(spark: SparkSession, documents: DataFrame) -> DataFrame:
             # In a step of its own: beside an explode, a text would be hashed again for each of its passages.
             .select("key", "next_key", "row", "n_chars", "edit", "sha256", F.explode_outer(passages(F.col("text"))).alias("passage"))
         )
-        sums = both.groupBy("key", "next_key", "row", "n_chars", "edit", "sha256").agg(F.array(*(F.coalesce(s, F.lit(0)) for s in passage_sums(F.col("passage")))).alias("sums"))
+        sums = both.groupBy("key", "next_key", "row", "n_chars", "edit", "sha256").agg(F.array(*(F.when(F.count("passage") > 0, s).otherwise(0) for s in passage_sums(F.col("passage")))).alias("sums"))
         folder = new_workspace(spark, "fingerprints")
 
         def of(edit: int, column: str) -> Column:

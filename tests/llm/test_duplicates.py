@@ -92,6 +92,12 @@ def test_fingerprints_of_edits(spark):
     assert fingerprint_edits(spark, table(spark, [])).count() == 0
 
 
+def test_an_empty_text_is_like_another_empty_one_only(spark):
+    found = {r.doc_id: r for r in fingerprint_edits(spark, table(spark, [(1, ""), (2, None), (3, words(3, 50))])).collect()}
+    assert set(found[1].fingerprint) == {"0"} and found[1].fingerprint == found[2].fingerprint
+    assert (found[1].near_next, found[2].near_next, found[3].near_next) == (1, 0, 0)
+
+
 def test_fingerprints_of_many_passages(spark):
     rows = [(1, "a\n" * 70_000), *((i, "\n".join(f"{i}{n:x}" for n in range(140_000))) for i in (2, 3))]
     found = {r.doc_id: r for r in fingerprint_edits(spark, table(spark, rows)).collect()}
