@@ -15,7 +15,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..config import Batch, Lake, checkpoint_root
+from ..config import RACES_TOGETHER, Batch, Lake, checkpoint_root
 from ..sources.deliveries import DeliveryStore
 from .ingest import DATED_ORDER, FULL_LOAD_ORDER, ingest_delivery
 from .reporting import race_results_for_delivery, write_standings
@@ -80,7 +80,8 @@ def shared_lake(
 
     Reporting jobs that only read race_results or the standings share one backfill
     instead of each replaying every delivery. A new or rewritten delivery gives a new
-    lake. The undated datasets, which no report reads, are left out.
+    lake. The undated datasets, which no report reads, are left out. The reports read
+    all races, so these are stored many to a partition.
     """
     spark: SparkSession = deliveries.spark
     version = deliveries.version(*DATED_ORDER)
@@ -94,6 +95,7 @@ def shared_lake(
             f"{checkpoint_root(spark)}/shared-lake-{tag}",
             processed_db=f"processed_{tag}",
             presentation_db=f"presentation_{tag}",
+            races_per_partition=RACES_TOGETHER,
         )
         rebuild_lake(deliveries, lake, data_source, load_time, full_loads=False)
         _BUILT[tag] = lake

@@ -118,10 +118,9 @@ def race_results_for_delivery(
     name = lake.presentation("race_results")
     path = lake.presentation_folder("race_results")
     if afresh:
-        tables.write_partitioned(out, name, "race_id", path, small_groups=True)
+        tables.write_partitioned(out, name, "race_id", path, small_groups=True, span=lake.races_per_partition)
         return spark.table(name)
-    tables.register_existing(out, name, "race_id", path)
-    tables.replace_partitions(out, name, "race_id", path, register=False)
+    tables.replace_partitions(out, name, "race_id", path, span=lake.races_per_partition)
     return spark.table(name)
 
 
@@ -198,8 +197,9 @@ def race_results_all(
     spark = results.sparkSession
     out = race_results_from_raw(results, races, circuits, drivers, constructors, created)
     path = lake.presentation_folder("race_results")
-    tables.write_partitioned(out, lake.presentation("race_results"), "race_id", path, small_groups=True)
-    return spark.table(lake.presentation("race_results"))
+    name, span = lake.presentation("race_results"), lake.races_per_partition
+    tables.write_partitioned(out, name, "race_id", path, small_groups=True, span=span)
+    return spark.table(name)
 
 
 def driver_standings(race_results: DataFrame, keys: Sequence[str] = DRIVER_STANDING_KEYS) -> DataFrame:

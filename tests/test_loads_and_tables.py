@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from conftest import data_dir
 from fixtures import golden_season, write_tables
+from paddock import jobs
 from paddock.config import Batch, new_lake, utc
 from paddock.plans import ingest as ing
 from paddock.plans.backfill import load_new_delivery, rebuild_lake
@@ -41,6 +42,33 @@ def test_replace_partitions_is_idempotent_and_leaves_other_races(spark):
     assert spark.conf.get(tables.OVERWRITE_MODE).lower() == "static"
 
 
+def test_ranges_of_races_are_stored_together_and_replaced_race_by_race(spark):
+    lake = new_lake(spark)
+    lake.create_layers(spark)
+    name, path = lake.processed("r"), lake.processed_folder("r")
+    first = spark.createDataFrame([(1, 1), (2, 1), (3, 2), (4, None), (6, 25)], "v INT, race_id BIGINT")
+    tables.replace_partitions(first, name, "race_id", path, span=10)
+    untouched = {r.file for r in spark.table(name).where("v = 6").select(F.input_file_name().alias("file")).collect()}
+    redelivery = spark.createDataFrame([(5, 1), (5, 1), (7, None)], "v INT, race_id BIGINT")
+    for _ in range(2):
+        tables.replace_partitions(redelivery, name, "race_id", path, span=10)
+        assert sorted(tuple(r) for r in spark.table(name).collect()) == [(3, 2), (5, 1), (5, 1), (6, 25), (7, None)]
+    assert {r.file for r in spark.table(name).where("v = 6").select(F.input_file_name().alias("file")).collect()} == untouched
+    # A later process finds the files by their folder.
+    other = lake.processed("r_next")
+    tables.replace_partitions(spark.createDataFrame([(8, 2)], "v INT, race_id BIGINT"), other, "race_id", path, span=10)
+    assert sorted(r.v for r in spark.table(other).collect()) == [5, 5, 6, 7, 8]
+    assert spark.table(other).columns == ["v", "race_id"]
+
+
+def test_reports_share_a_lake_with_few_files(spark, tmp_path):
+    root = write_tables(spark, str(tmp_path), golden_season())
+    lake = jobs._reporting(spark, root)
+    for table in (lake.processed("results"), lake.presentation("race_results")):
+        rows = spark.table(table)
+        assert rows.select("race_id").distinct().count() > rows.select(F.input_file_name()).distinct().count()
+
+
 def test_new_process_registers_existing_files(spark):
     lake = new_lake(spark)
     lake.create_layers(spark)
