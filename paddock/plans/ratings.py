@@ -5,7 +5,8 @@ per driver and race, the smallest positionOrder of the driver's rows there.
 
 **Elo.** Ratings change race by race in date order, and every race depends on the
 ones before it, so the work is a sequential chain. The chain is cut into chunks of
-consecutive race dates holding at most ``chunk_races`` races. For each chunk one
+consecutive race dates holding at most ``chunk_races`` races. The places are written
+once in order of date, so a chunk reads its own dates only. For each chunk one
 task receives only that chunk's results and the current ratings of the drivers in
 it, replays the chunk race by race, and returns the drivers' new ratings, which are
 merged into the ratings table and written to the checkpoint folder. No task ever
@@ -114,7 +115,9 @@ def elo_ratings(results: DataFrame, races: DataFrame, chunk_races: int = 5000, k
     spark: SparkSession = results.sparkSession
     ensure_checkpoint_dir(spark)
     workspace = new_workspace(spark, "elo")
-    places = race_places(results, races)
+    ordered = race_places(results, races).repartitionByRange("date").sortWithinPartitions("date")
+    ordered.write.parquet(f"{workspace}/places")
+    places = spark.read.parquet(f"{workspace}/places")
     # One row per race date reaches the driver: the calendar, not the data, sets its size.
     per_date = [
         (r["date"], r["n"])
