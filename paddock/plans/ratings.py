@@ -17,7 +17,8 @@ every driver who finished ahead of them in a race (weight: number of such races)
 The edges are never built: in one iteration a driver's incoming score is the sum,
 over the races they ran, of ``score / out-weight`` of the drivers who finished
 behind them, which is a suffix sum over places within the race, computed with a
-window over the race's distinct places. Ranks are checkpointed every iteration
+window over the race. Places are dealt out by race once; in each iteration only the
+scores, one row per driver, travel to them and back. Ranks are checkpointed every iteration
 to keep the plan and the lineage short.
 """
 
@@ -156,44 +157,23 @@ def head_to_head_rank(
     spark: SparkSession = results.sparkSession
     ensure_checkpoint_dir(spark)
     cores = spark.sparkContext.defaultParallelism
-    places = race_places(results).repartition(cores, "raceId").cache()
+    partitions = max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    places = race_places(results).where("pos is not null").repartition(partitions, "raceId").cache()
     # Out-weight of a driver: over their races, how many drivers finished strictly ahead.
-    ahead = (
-        places.groupBy("raceId", "pos")
-        .agg(F.count(F.lit(1)).alias("at_pos"))
-        .withColumn(
-            "ahead",
-            F.coalesce(
-                F.sum("at_pos").over(
-                    Window.partitionBy("raceId").orderBy("pos").rowsBetween(Window.unboundedPreceding, -1)
-                ),
-                F.lit(0),
-            ),
-        )
-    )
-    out_weight = (
-        places.join(ahead.select("raceId", "pos", "ahead"), ["raceId", "pos"])
-        .groupBy("driverId")
-        .agg(F.sum("ahead").cast("double").alias("w"))
-    ).cache()
+    faster = Window.partitionBy("raceId").orderBy("pos").rangeBetween(Window.unboundedPreceding, -1)
+    ahead = places.select("driverId", F.count(F.lit(1)).over(faster).alias("ahead"))
+    out_weight = ahead.groupBy("driverId").agg(F.sum("ahead").cast("double").alias("w")).cache()
     n = out_weight.count()
     if n == 0:
         return spark.createDataFrame([], "driver_id BIGINT, score DOUBLE")
     ranks = out_weight.select("driverId", "w", F.lit(1.0 / n).alias("r"))
     dangling = ranks.where(F.col("w") == 0).agg(F.sum("r")).first()[0] or 0.0
-    suffix = Window.partitionBy("raceId").orderBy(F.col("pos").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    slower = Window.partitionBy("raceId").orderBy(F.col("pos").desc()).rangeBetween(Window.unboundedPreceding, -1)
     for _ in range(max_iter):
         share = ranks.where(F.col("w") > 0).select("driverId", (F.col("r") / F.col("w")).alias("x"))
-        behind = places.join(share, "driverId", "inner").groupBy("raceId", "pos").agg(F.sum("x").alias("x"))
-        # For each place that has a driver: the shares of every place strictly behind it.
-        at = places.select("raceId", "pos").distinct().join(behind, ["raceId", "pos"], "left")
-        at = at.withColumn("x", F.coalesce("x", F.lit(0.0)))
-        incoming_at = at.withColumn("inc", F.coalesce(F.sum("x").over(suffix), F.lit(0.0)))
-        incoming = (
-            places.join(incoming_at.select("raceId", "pos", "inc"), ["raceId", "pos"])
-            .groupBy("driverId")
-            .agg(F.sum("inc").alias("inc"))
-        )
+        # Two numbers per driver: small enough for every task, so the places stay where they are.
+        shared = places.join(F.broadcast(share), "driverId", "left")
+        incoming = shared.select("driverId", F.sum("x").over(slower).alias("inc")).groupBy("driverId").agg(F.sum("inc").alias("inc"))
         base = (1.0 - damping) / n + damping * dangling / n
         new = ranks.select("driverId", "w").join(incoming, "driverId", "left").select(
             "driverId", "w", (F.lit(base) + damping * F.coalesce("inc", F.lit(0.0))).alias("r")
