@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import re
 from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
 
+from paddock.config import session_conf
 from paddock.plans import analytics, race_pace
 from paddock.sources import schemas
 
@@ -82,3 +84,14 @@ def test_one_shuffle_for_repeats_and_groups(laps):
         plan = query(laps)._jdf.queryExecution().executedPlan().toString()
         assert plan.count("Exchange hashpartitioning") == 1
     assert analytics.fastest_laps_per_race(laps).where(F.col("race_id") == 7).count() == 1
+
+
+def test_green_laps_are_not_dealt_out_again_for_stops_and_flags(spark):
+    laps = spark.createDataFrame([], "raceId long, driverId long, lap int, position int, time string, milliseconds int")
+    stops = spark.createDataFrame([], "raceId long, driverId long, lap int")
+    flags = spark.createDataFrame([], "raceId long, startLap int, endLap int")
+    with session_conf(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        rows = race_pace.lap_time_consistency(laps, stops, flags)
+        plan = rows._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(raceId" in plan
+    assert not re.search(r"hashpartitioning\(raceId#\d+L, (driverId#\d+L, )?lap#", plan)
