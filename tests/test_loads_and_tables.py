@@ -266,3 +266,8 @@ def test_rows_without_a_race_are_spread_over_tasks(spark):
     unkeyed = [r["count"] for r in parts.where("race_id is null").groupBy("task").count().collect()]
     assert len(unkeyed) > 4 and max(unkeyed) < 2 * 4000 / len(unkeyed)
     assert parts.where("race_id is not null").groupBy("race_id").agg(F.countDistinct("task").alias("n")).where("n > 1").count() == 0
+
+
+def test_a_backfill_keeps_many_races_in_a_file(spark, tmp_path):
+    found = jobs.rebuild_lake_job(spark, write_tables(spark, str(tmp_path), golden_season()))
+    assert found.select("race_id").distinct().count() == 3 and len(found.inputFiles()) == 1
