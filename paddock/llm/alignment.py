@@ -29,6 +29,8 @@ from paddock.llm.tokenizer import BREAK, ByteLevelTokenizer, share_tokenizer, to
 
 # Links held at once. A single group of more is taken by its distinct ids.
 HELD_LINKS = 1_000_000
+# Lists of ids hardly repeat, so a dictionary of them and large row groups would only take memory.
+TOKEN_FILES = {"parquet.enable.dictionary": "false", "parquet.block.size": 16 << 20}
 # Distinct links that a task collects before it hands them on.
 HELD_PAIRS = 2_000_000
 _BYTE_PIECE = re.compile("<0x([0-9A-F]{2})>")
@@ -75,9 +77,9 @@ def stretch_starts(codes: np.ndarray, kinds: np.ndarray) -> np.ndarray:
 
 @functools.lru_cache(maxsize=1)
 def _encoders(left_json: str, right_model: bytes) -> tuple[TextEncoder, TextEncoder]:
-    """Encoders for which special tokens in a text are plain text; they share the memory that one takes elsewhere."""
+    """Encoders for which special tokens in a text are plain text; the two take half the memory that one takes elsewhere."""
     left, right = ByteLevelTokenizer(left_json, special=False), PieceTokenizer(right_model)
-    return TextEncoder(left, slot_bits=SLOT_BITS - 1), TextEncoder(right, right.merge, stretch_starts, SLOT_BITS - 1)
+    return TextEncoder(left, slot_bits=SLOT_BITS - 2), TextEncoder(right, right.merge, stretch_starts, SLOT_BITS - 2)
 
 
 class Aligned:
@@ -146,7 +148,7 @@ def store_tokens(spark: SparkSession, documents: DataFrame, left_path: str, righ
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoders = _encoders(left_model.value, right_model.value)
-        for batch in slices(batches, 200):
+        for batch in slices(batches, 100):
             texts, columns = [f" {t}" for t in texts_of(batch.column(1))], ([], [])
             for text, *both in zip(texts, *(encoder.encode(texts) for encoder in encoders)):
                 whole = text.encode()
@@ -156,7 +158,7 @@ def store_tokens(spark: SparkSession, documents: DataFrame, left_path: str, righ
             yield pa.RecordBatch.from_arrays([batch.column(0), *(pa.array(c, pa.binary()) for c in columns)], ["doc_id", "left", "right"])
 
     folder, kind = new_workspace(spark, "aligned-tokens"), documents.schema["doc_id"].dataType.simpleString()
-    documents.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, left binary, right binary").write.parquet(folder)
+    documents.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, left binary, right binary").write.options(**TOKEN_FILES).parquet(folder)
     sizes = _token_sizes(tokenizer_of(left_model.value).bytes_of_id), _token_sizes(PieceTokenizer(right_model.value).bytes_of_id)
     return spark.read.parquet(folder), *sizes
 

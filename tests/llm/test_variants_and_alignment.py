@@ -15,6 +15,7 @@ import xxhash
 from odd_documents import odd_rows, table, words
 
 from paddock.llm import alignment, simhash, spelling
+from paddock.llm.encoder import SLOT_BITS
 from paddock.llm.pair_table import hash_levels, pair_table, share_pair_table
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -167,3 +168,10 @@ def test_pairs_have_numbers_without_gaps(spark):
     numbers = pair_table(name)
     assert size == 5000 and sorted(numbers.numbers(pairs[:5000])) == list(range(5000))
     assert set(numbers.numbers(pairs[5000:])) == {-1}
+
+
+def test_two_encoders_take_half_the_memory_of_one():
+    folder = os.environ["TOKENIZER_DIR"]
+    with open(f"{folder}/byte_bpe_50k.json") as left, open(f"{folder}/piece_bpe_32k.model", "rb") as right:
+        both = alignment._encoders(left.read(), right.read())
+    assert sum(e._keys.nbytes for e in both) * 2 <= 3 * 8 << SLOT_BITS
