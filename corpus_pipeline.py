@@ -19,9 +19,12 @@ ROW = "pipeline_row"
 
 
 def _numbered(spark: SparkSession, docs: DataFrame, name: str) -> DataFrame:
-    """``docs`` with a number of its own for each row in ROW, written so that the numbers stay the same."""
+    """``docs`` with a number of its own for each row in ROW, written so that the numbers stay the same.
+
+    The copy stays while later stages run, so it is packed more tightly than Spark does by default.
+    """
     path = f"{new_workspace(spark, name)}/rows"
-    docs.withColumn(ROW, F.monotonically_increasing_id()).write.parquet(path)
+    docs.withColumn(ROW, F.monotonically_increasing_id()).write.option("compression", "zstd").parquet(path)
     return spark.read.parquet(path)
 
 

@@ -158,3 +158,10 @@ def test_few_labels_train_a_classifier(spark):
     scores = {r.doc_id: r.quality_score for r in quality.score_quality(spark, table(spark, texts), few).collect()}
     good, bad = ([scores[i] for i, _ in texts if (i % 5 > 1) == kind] for kind in (True, False))
     assert sum(good) / len(good) > sum(bad) / len(bad) + 0.2
+
+
+def test_numbered_copies_are_packed_tightly(spark):
+    docs = table(spark, [(i, words(i, 40)) for i in range(200)])
+    rows = corpus_pipeline._numbered(spark, docs, "packed")
+    assert all(f.endswith(".zstd.parquet") for f in rows.inputFiles())
+    assert rows.select(corpus_pipeline.ROW).distinct().count() == 200
