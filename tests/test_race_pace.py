@@ -95,3 +95,10 @@ def test_green_laps_are_not_dealt_out_again_for_stops_and_flags(spark):
         plan = rows._jdf.queryExecution().executedPlan().toString()
     assert "hashpartitioning(raceId" in plan
     assert not re.search(r"hashpartitioning\(raceId#\d+L, (driverId#\d+L, )?lap#", plan)
+
+
+def test_stints_deal_laps_out_once(laps, stops, flags):
+    with session_conf(laps.sparkSession, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        plan = race_pace.stint_pace(laps, stops, flags)._jdf.queryExecution().executedPlan().toString()
+    # One for the laps, one for the flags and two for the stops.
+    assert plan.count("Exchange hashpartitioning") == 4
