@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import dataclasses
+import json
 import os
 import uuid
 from collections import Counter
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from conftest import data_dir
 from fixtures import golden_season, write_tables
 from paddock import jobs
-from paddock.config import Batch, new_lake, utc
+from paddock.config import Batch, new_lake, session_conf, utc
 from paddock.plans import ingest as ing
 from paddock.plans.backfill import load_new_delivery, rebuild_lake
 from paddock.plans import publishing
@@ -114,6 +115,30 @@ def test_file_deliveries_read_the_landing_layout(spark, tmp_path):
     assert files.read("pit_stops").first().milliseconds == 22100
 
 
+def test_many_tasks_read_one_json_document(spark, tmp_path):
+    # Texts made up for the test that look like the ends of objects.
+    texts = ["},", "},\n{", '"', "\\", "[]", "}]", "\\N", " é"]
+    stops = [{"raceId": i % 7, "driverId": i, "stop": texts[i % 8], "duration": texts[i % 5]} for i in range(2000)]
+    stops += [stops[0], {}, {"raceId": "no number", "driverId": 1}]
+    documents = {
+        "many": json.dumps(stops, indent=2),
+        "rows": "[\n" + ",\n".join(map(json.dumps, stops)) + "\n]",
+        "line": json.dumps(stops),
+        "empty": "[\n]",
+        "object": json.dumps(stops[1], indent=2),
+    }
+    with session_conf(spark, "spark.sql.files.maxPartitionBytes", "20000"):
+        for name, text in documents.items():
+            path = tmp_path / f"{name}.json"
+            path.write_text(text)
+            found = raw_scans.pit_stops_document(spark, str(path))
+            whole = spark.read.schema(schemas.PIT_STOPS).option("multiLine", True).json(str(path))
+            assert found.schema == whole.schema and Counter(found.collect()) == Counter(whole.collect())
+            if name in ("many", "rows"):
+                tasks = found.groupBy(F.spark_partition_id()).count().collect()
+                assert len(tasks) > 4 and max(r["count"] for r in tasks) < 500
+
+
 def test_dirty_values_keep_rows(spark, tmp_path):
     path = str(tmp_path / "dirty.json")
     # Deliberately malformed lines, made up for the test.
