@@ -89,19 +89,31 @@ def _logistic(features: np.ndarray, good: np.ndarray, learned: Learned | None =
     """Weights of a logistic regression, the last for a constant, by Newton's method.
 
     The fewer rows, the closer the weights stay to ``towards``, or to zero. ``learned`` adds other documents by their
-    slope and curvature at the weights of the round before.
+    slope and curvature at the weights of the round before. Steps that would make the fit worse are shortened: where
+    the start is far too sure, whole steps would run away.
     """
     expected = np.pad(np.array(towards, float), (0, features.shape[1] + 1 - len(towards)))
     weights = expected.copy()
     ridge = (1 + 40 / len(features)) * np.eye(len(weights))
     ridge[-1, -1] = 1e-3 + 1 / len(features)
     share = _share(len(features), learned.labelled) if learned else 0
-    for _ in range(25):
+
+    def misfit(at: np.ndarray) -> float:
+        total = np.logaddexp(0, np.where(good, -1, 1) * (features @ at[:-1] + at[-1])).sum() + (at - expected) @ ridge @ (at - expected) / 2
+        if share:
+            moved = at - learned.at
+            total += share * (moved @ learned.curvature @ moved / 2 - learned.slope @ moved)
+        return total
+
+    for _ in range(50):
         slope, curvature = _slope_and_curvature(features, good, weights)
         if share:
             slope += share * (learned.slope - learned.curvature @ (weights - learned.at))
             curvature += share * learned.curvature
         step = np.linalg.solve(curvature + ridge, slope - ridge @ (weights - expected))
+        reached = misfit(weights)
+        while np.abs(step).max() >= 1e-6 and misfit(weights + step) > reached + 1e-9 * abs(reached):
+            step /= 2
         weights += step
         if np.abs(step).max() < 1e-6:
             break

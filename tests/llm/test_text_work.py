@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import gzip
 
+import numpy as np
 import pytest
 from odd_documents import odd_rows, table, words
 from pyspark.sql import functions as F
@@ -70,6 +71,13 @@ def labelled(spark):
     return texts, spark.createDataFrame([*labels, (None, 1, 1), (5000, None, None)], "doc_id long, quality int, toxic int")
 
 
+def test_a_fit_that_starts_far_too_sure_settles():
+    odds, good = np.array([[-30.0], [-28.0], [25.0], [30.0], [29.0], [-29.0]] * 20), np.array([0, 0, 0, 1, 1, 1] * 20)
+    slope, constant = quality._logistic(odds, good, towards=[1])
+    # Of either sign, two in three are right: odds of two to one.
+    assert 28 * slope == pytest.approx(np.log(2), abs=0.1) and abs(constant) < 0.1
+
+
 def test_quality_on_documents_without_labels(spark):
     texts, labels = labelled(spark)
     found = {r.doc_id: r.keep for r in quality.score_quality(spark, table(spark, texts), labels).collect()}
